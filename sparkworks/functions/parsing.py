@@ -47,7 +47,7 @@ def parse_dmy_date(text) -> Column:
     (``31-02-1991``)."""
     t = as_col(text)
     return F.when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"),
-                  F.try_to_date(t, F.lit("dd-MM-yyyy")))
+                  F.try_to_date(t, "dd-MM-yyyy"))
 
 
 def parse_timestamp_exact(text, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
