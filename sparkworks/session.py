@@ -18,7 +18,8 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def build_session(app_name: str = "sparkworks", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings every job here assumes: UTC clock, AQE on
     (runtime coalescing and skew-join splitting), ANSI on and no web UI."""
     builder = SparkSession.builder.appName(app_name)
@@ -31,8 +32,11 @@ def build_session(app_name: str = "sparkworks", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:

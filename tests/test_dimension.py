@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.operators import scd2
 from sparkworks.plans import dimension as dm
-from tests.conftest import assert_same_rows, duck_for
+from tests.conftest import assert_same_rows, duck_for, rows_of_spark
 
 D = dt.date
 OPEN = scd2.OPEN_END
@@ -96,10 +96,10 @@ def test_replay_laws(spark, sf_dir):
     out = dm.scd2_replay_rounds(spark, sf_dir)
     changes = dm.load_changes(spark, sf_dir)
     again = dm.replay_rounds(spark, out, changes, dm.fresh_dir(spark, "test-replay-again"))
-    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
+    assert rows_of_spark(out) == rows_of_spark(again)
     before = dm.history_problems(dm.load_dimension(spark, sf_dir)).select("cust_id")
     after = dm.history_problems(out).select("cust_id")
     assert after.join(before, "cust_id", "left_anti").count() == 0
     shuffled = dm.replay_rounds(spark, dm.load_dimension(spark, sf_dir), changes.orderBy(F.rand(7)),
                                 dm.fresh_dir(spark, "test-replay-shuffled"))
-    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, shuffled.collect()))
+    assert rows_of_spark(out) == rows_of_spark(shuffled)
