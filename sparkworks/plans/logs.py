@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sparkworks.functions.timeofday import hour_bucket, hour_from_line
 from sparkworks.session import fresh_dir
 from sparkworks.sources.tables import read_table
+from sparkworks.streaming import sinks, sources
 
 # The header line that starts every log file (and reappears mid-file).
 LOG_HEADER = "date,time,user_id,action,path,status,bytes"
@@ -93,6 +94,34 @@ def log_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return malformed_lines(lines)
 
 
+def run_histogram_stream(lines: DataFrame, out_dir: str, timeout_s: float | None = None) -> None:
+    """Keep the bucket counts of a stream of log lines up to date.
+
+    After each micro-batch the buckets whose counts changed are written to
+    ``<out_dir>/updates/batch_id=<n>``; progress and the running counts live in
+    ``<out_dir>/checkpoint``, so a restart resumes without losing or repeating
+    lines. State is one row per bucket, whatever the stream's volume.
+    """
+    counts = hour_bucket_counts(lines)
+    writer = sinks.batch_log(counts, f"{out_dir}/updates", f"{out_dir}/checkpoint", "update")
+    sinks.run_available(writer, timeout_s)
+
+
+def current_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest count of every bucket from a histogram stream's update log."""
+    return sinks.latest_per_key(spark.read.parquet(f"{out_dir}/updates"), ["bucket"])
+
+
+def log_histogram_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``access_log`` table consumed as a stream of lines; returns the
+    bucket counts after everything available has been consumed."""
+    out = out_dir or fresh_dir(spark, "log-histogram-stream")
+    lines = sources.table_stream(spark, data_dir, "access_log", max_files_per_trigger)
+    run_histogram_stream(lines, out)
+    return current_histogram(spark, out)
+
+
 # DuckDB statements stating what the log queries return, over the stored tables.
 _LOG_HOURS_CTE = """
 WITH body AS (

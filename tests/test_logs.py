@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.timeofday import hour_bucket, hour_from_line
 from sparkworks.plans import logs
+from sparkworks.streaming import sources
 from tests.conftest import assert_same_rows, duck_for
 
 
@@ -60,3 +61,28 @@ def test_text_output_shape(spark, tmp_path):
     logs.log_histogram_job(spark, str(src), dst)
     lines = sorted(r[0] for r in spark.read.text(dst).collect())
     assert lines == ["('0-6', 1)", "('12-18', 1)", "(None, 1)"]
+
+
+def test_histogram_stream_restarts_without_double_counting(spark, tmp_path, sf_dir):
+    src = tmp_path / "lines"
+    src.mkdir()
+    header = logs.LOG_HEADER
+    schema = "line_id bigint, line string"
+    spark.createDataFrame([(1, header), (2, "2024-01-01,01:00"), (3, "x")], schema) \
+        .coalesce(1).write.mode("append").parquet(str(src / "access_log.parquet"))
+    out = str(tmp_path / "out")
+    stream = lambda: sources.table_stream(spark, str(src), "access_log")
+    logs.run_histogram_stream(stream(), out)
+    spark.createDataFrame([(4, "2024-01-01,02:00"), (5, "2024-01-01,13:00"), (6, header)], schema) \
+        .coalesce(1).write.mode("append").parquet(str(src / "access_log.parquet"))
+    logs.run_histogram_stream(stream(), out)
+    logs.run_histogram_stream(stream(), out)
+    got = {r["bucket"]: r["n"] for r in logs.current_histogram(spark, out).collect()}
+    assert got == {"0-6": 2, "12-18": 1, None: 1}
+    batches = spark.read.parquet(f"{out}/updates").select("batch_id").distinct().count()
+    assert batches == 2
+
+
+def test_histogram_stream_matches_sql(spark, sf_dir, odd_dir):
+    for d in (sf_dir, odd_dir):
+        assert_same_rows(logs.log_histogram_stream(spark, d), duck_for(d), logs.LOG_HOUR_HISTOGRAM_SQL)
