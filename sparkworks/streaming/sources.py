@@ -79,3 +79,12 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str,
     return raw.selectExpr("offset AS msg_offset", "partition AS msg_partition",
                           "CAST(timestamp AS TIMESTAMP_NTZ) AS msg_timestamp",
                           "key AS msg_key", "value AS msg_value")
+
+
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet folder another query writes to, read as a stream with the
+    schema of what is already there."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).format("parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(path)
