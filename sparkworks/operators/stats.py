@@ -93,3 +93,21 @@ def pearson_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Every ordered pair of ``cols``, the diagonal included."""
     return pearson_pairs(df, [(a, b) for a in cols for b in cols])
+
+
+def pearson_sql(pairs: list[tuple[str, str]], source: str) -> str:
+    """DuckDB text of ``pearson_pairs`` over the relation ``source``: a CTE
+    named ``m`` (to follow a WITH list) and the pair rows."""
+    cols = sorted({c for p in pairs for c in p})
+    aggs = [f"stddev_samp(CAST({c} AS DOUBLE)) AS sd_{c}" for c in cols]
+    aggs += [f"covar_samp(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) AS cov_{a}_{b}"
+             for a in cols for b in cols if a < b]
+    rows = []
+    for a, b in pairs:
+        if a == b:
+            expr = f"CASE WHEN sd_{a} > 0 THEN 1.0 END"
+        else:
+            x, y = sorted((a, b))
+            expr = f"CASE WHEN sd_{a} > 0 AND sd_{b} > 0 THEN cov_{x}_{y} / (sd_{a} * sd_{b}) END"
+        rows.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {expr} AS corr FROM m")
+    return f", m AS (SELECT {', '.join(aggs)} FROM {source})\n" + "\nUNION ALL\n".join(rows)

@@ -331,22 +331,6 @@ WITH typed AS (
 """
 
 
-def _corr_sql(pairs: list[tuple[str, str]]) -> str:
-    cols = sorted({c for p in pairs for c in p})
-    aggs = [f"stddev_samp(CAST({c} AS DOUBLE)) AS sd_{c}" for c in cols]
-    aggs += [f"covar_samp(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) AS cov_{a}_{b}"
-             for a in cols for b in cols if a < b]
-    rows = []
-    for a, b in pairs:
-        if a == b:
-            expr = f"CASE WHEN sd_{a} > 0 THEN 1.0 END"
-        else:
-            x, y = sorted((a, b))
-            expr = f"CASE WHEN sd_{a} > 0 AND sd_{b} > 0 THEN cov_{x}_{y} / (sd_{a} * sd_{b}) END"
-        rows.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {expr} AS corr FROM m")
-    return f", m AS (SELECT {', '.join(aggs)} FROM final)\n" + "\nUNION ALL\n".join(rows)
-
-
 REVIEW_TYPED_SQL = _TYPED_CTE + "SELECT _c0, _c1, review_time, _c3, _c4, rating, review, _c7, _c8 FROM typed"
 REVIEW_CALENDAR_FEATURES_SQL = _TYPED_CTE + """
 SELECT DISTINCT ON (_c0) _c0, hour, year, month, day_of_week, category, is_weekend FROM feats
@@ -363,8 +347,8 @@ REVIEW_CLASS_COUNTS_SQL = _TYPED_CTE + "SELECT rating, CAST(count(*) AS BIGINT)
 REVIEW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n_null, "
     f"CAST(count(*) AS BIGINT) AS n_rows FROM reviews_raw" for c in RAW_COLUMNS)
-REVIEW_FEATURE_CORRELATION_SQL = _TYPED_CTE + _corr_sql([(a, b) for a in FEATURE_COLUMNS for b in FEATURE_COLUMNS])
-REVIEW_PAIR_CORRELATION_SQL = _TYPED_CTE + _corr_sql(DEFAULT_PAIRS)
+REVIEW_FEATURE_CORRELATION_SQL = _TYPED_CTE + stats.pearson_sql([(a, b) for a in FEATURE_COLUMNS for b in FEATURE_COLUMNS], "final")
+REVIEW_PAIR_CORRELATION_SQL = _TYPED_CTE + stats.pearson_sql(DEFAULT_PAIRS, "final")
 REVIEW_TOKENS_SQL = _TYPED_CTE + "SELECT * FROM tokens"
 REVIEW_TERM_COUNTS_SQL = _TYPED_CTE + "SELECT * FROM term_counts"
 REVIEW_DOCUMENT_FREQUENCY_SQL = _TYPED_CTE + "SELECT * FROM doc_freq"
