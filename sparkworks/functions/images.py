@@ -66,11 +66,15 @@ def bytes_as_ints(content) -> Column:
     return F.transform(F.split(latin, "", -1), lambda ch: F.ascii(ch))
 
 
-def channels_last(values, channels: int, height: int, width: int) -> Column:
-    """Reorder a flat channel-first array to channel-last:
-    ``out[i] = in[(i mod c) * h * w + i div c]``."""
-    v = as_col(values)
+def channels_last_bytes(content, channels: int, height: int, width: int) -> Column:
+    """Flat channel-first bytes as channel-last ``array<int>``:
+    ``out[i] = in[(i mod c) * h * w + i div c]``.
+
+    The bytes are cut into their ``c`` planes, the planes are zipped pixel by
+    pixel and the zipped values flattened, so the work is linear in the size.
+    """
     plane = height * width
-    idx = F.sequence(F.lit(0), F.lit(channels * plane - 1))
-    return F.transform(idx, lambda i: F.element_at(
-        v, ((i % channels) * plane + F.floor(i / channels) + 1).cast("int")))
+    latin = F.decode(as_col(content), "ISO-8859-1")
+    planes = [F.split(F.substring(latin, k * plane + 1, plane), "", -1).alias(f"p{k}") for k in range(channels)]
+    zipped = F.arrays_zip(*planes)
+    return F.flatten(F.transform(zipped, lambda px: F.array(*[F.ascii(px[f"p{k}"]) for k in range(channels)])))

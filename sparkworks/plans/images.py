@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.functions.images import (bytes_as_ints, channels_last, label_below, name_matches,
-                                         png_size)
+from sparkworks.functions.images import channels_last_bytes, label_below, name_matches, png_size
 from sparkworks.operators.metrics import classification_metrics, metrics_from_confusion
 from sparkworks.session import fresh_dir
 from sparkworks.sources.tables import read_table
@@ -158,7 +157,7 @@ def tensors_channels_last(tensors: DataFrame, shape=TENSOR_SHAPE) -> DataFrame:
     """``(tensor_id, label, pixels)`` with pixels as channel-last byte values."""
     c, h, w = shape
     return tensors.select("tensor_id", "label",
-                          channels_last(bytes_as_ints("pixels"), c, h, w).alias("pixels"))
+                          channels_last_bytes("pixels", c, h, w).alias("pixels"))
 
 
 def write_by_label(tensors: DataFrame, dst: str, names: list[str] | None = None,
@@ -172,7 +171,7 @@ def write_by_label(tensors: DataFrame, dst: str, names: list[str] | None = None,
     good = rows.where(ok).select(
         "tensor_id", "batch_name", "label",
         F.get(F.array(*[F.lit(n) for n in names]), F.col("label")).alias("label_name"),
-        channels_last(bytes_as_ints("pixels"), *shape).alias("pixels"))
+        channels_last_bytes("pixels", *shape).alias("pixels"))
     good.write.mode("errorifexists").partitionBy("label_name").parquet(dst)
     if quarantine:
         rows.where(~ok | F.col("label").isNull()).write.mode("errorifexists").parquet(quarantine)

@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
-from sparkworks.functions.images import bytes_as_ints, channels_last, png_size
+from sparkworks.functions.images import channels_last_bytes, png_size
 from sparkworks.plans import images as im
 from tests.conftest import assert_same_rows, duck_for
 
@@ -43,10 +43,10 @@ def test_channels_last_matches_numpy(spark):
     rng = np.random.default_rng(5)
     raw = rng.integers(0, 256, 3 * 4 * 2, dtype=np.uint8)
     df = spark.createDataFrame([(bytes(raw),)], "p binary")
-    got = df.select(channels_last(bytes_as_ints("p"), 3, 4, 2)).first()[0]
+    got = df.select(channels_last_bytes("p", 3, 4, 2)).first()[0]
     assert got == raw.reshape(3, 8).T.ravel().tolist()
     small = spark.createDataFrame([(bytes(range(12)),)], "p binary")
-    assert small.select(channels_last(bytes_as_ints("p"), 3, 2, 2)).first()[0] == [0, 4, 8, 1, 5, 9, 2, 6, 10, 3, 7, 11]
+    assert small.select(channels_last_bytes("p", 3, 2, 2)).first()[0] == [0, 4, 8, 1, 5, 9, 2, 6, 10, 3, 7, 11]
 
 
 def test_read_image_tree(spark, tmp_path):
