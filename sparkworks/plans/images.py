@@ -150,7 +150,9 @@ def image_model_running_metrics(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def distinct_tensors(tensors: DataFrame) -> DataFrame:
-    return tensors.dropDuplicates(["tensor_id"])
+    """One row per tensor id; rows sharing an id are copies, so a whole-row
+    distinct (a hash aggregate) is enough."""
+    return tensors.select("tensor_id", "batch_name", "label", "pixels").distinct()
 
 
 def tensors_channels_last(tensors: DataFrame, shape=TENSOR_SHAPE) -> DataFrame:

@@ -41,7 +41,7 @@ def split_part(key: str = "_c0", train_share: int = TRAIN_SHARE):
 
 def model_rows(typed: DataFrame, index: DataFrame, fills: DataFrame) -> DataFrame:
     """Prepared reviews with their id and split part, one row per review id."""
-    prepared = rv.apply_preparation(typed, index, fills, keep=["_c0"]).dropDuplicates(["_c0"])
+    prepared = rv.apply_preparation(typed, index, fills, keep=["_c0"]).distinct()  # copies share an id
     return prepared.withColumn("part", split_part())
 
 

@@ -142,7 +142,9 @@ def review_tokens_of(typed: DataFrame) -> DataFrame:
     stop = F.array(*[F.lit(w) for w in STOP_WORDS])
     pieces = F.split(F.lower(F.col("review")), TOKEN_SEPARATOR)
     tokens = F.filter(pieces, lambda t: (t != F.lit("")) & ~F.array_contains(stop, t))
-    return typed.dropDuplicates(["_c0"]).select("_c0", tokens.alias("tokens"))
+    # Rows sharing a review id are copies, so deduplicating the projected id
+    # and text is a hash aggregate that also drops copies before the shuffle.
+    return typed.select("_c0", "review").distinct().select("_c0", tokens.alias("tokens"))
 
 
 def term_counts_of(tokens: DataFrame) -> DataFrame:
@@ -178,8 +180,8 @@ def review_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar features of each distinct review's time."""
-    feats = calendar_features(_typed(spark, data_dir).dropDuplicates(["_c0"]))
-    return feats.select("_c0", "hour", "year", "month", "day_of_week", "category", "is_weekend")
+    feats = calendar_features(_typed(spark, data_dir))
+    return feats.select("_c0", "hour", "year", "month", "day_of_week", "category", "is_weekend").distinct()
 
 
 def review_part_of_day_index(spark: SparkSession, data_dir: str) -> DataFrame:

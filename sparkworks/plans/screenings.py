@@ -39,7 +39,9 @@ def type_screenings(raw: DataFrame) -> DataFrame:
     cols = [F.col("screening_id")]
     for c in MEASUREMENTS:
         cols.append((parse_int_truncated(c) if c in INT_MEASUREMENTS else parse_decimal(c)).alias(c))
-    return raw.dropDuplicates(["screening_id"]).select(*cols, "outcome")
+    # Rows sharing an id are copies: a whole-row distinct drops them with a hash
+    # aggregate that also removes copies before the shuffle.
+    return raw.select("screening_id", *MEASUREMENTS, "outcome").distinct().select(*cols, "outcome")
 
 
 def split_bucket(key: str) -> Column:
@@ -61,12 +63,12 @@ def usable(typed: DataFrame) -> DataFrame:
 def centered_features(rows: DataFrame) -> DataFrame:
     """``(screening_id, features)``: measurements minus their means over ``rows``.
 
-    The eight means are scalar subqueries, which the optimiser merges into one
-    aggregate; the subtraction is a projection.
+    The eight means come from one aggregate, used as a single scalar subquery;
+    the subtraction is a projection.
     """
-    means = {c: rows.select(F.avg(F.col(c).cast("double"))).scalar() for c in MEASUREMENTS}
-    return rows.select("screening_id", F.array(*[F.col(c).cast("double") - means[c] for c in MEASUREMENTS])
-                       .alias("features"))
+    means = rows.select(F.struct(*[F.avg(F.col(c).cast("double")).alias(c) for c in MEASUREMENTS])).scalar()
+    return rows.select("screening_id", F.array(*[F.col(c).cast("double") - means.getField(c)
+                                                 for c in MEASUREMENTS]).alias("features"))
 
 
 def unit_norm_features(rows: DataFrame) -> DataFrame:
