@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,11 +101,13 @@ def run_parse_stream(messages: DataFrame, out_dir: str, timeout_s: float | None
     writes folders named by its batch id, so a retried batch replaces itself."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read the micro-batch once for both outputs
         parse_messages(batch).write.mode("overwrite").parquet(f"{out_dir}/parsed/batch_id={batch_id}")
         bad = ~F.coalesce(F.json_object_keys(utf8_text("msg_value")).isNotNull(), F.lit(False))
         (batch.where(bad)
          .select("msg_offset", "msg_timestamp", "msg_value", utf8_text("msg_value").alias("raw_text"))
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
+        batch.unpersist()
 
     writer = (messages.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(write))
     sinks.run_available(writer, timeout_s)
@@ -157,13 +160,15 @@ def order_window_counts_watermarked(spark: SparkSession, data_dir: str, out_dir:
 
 
 def number_batches(messages: DataFrame, batch_size: int = 10, max_rows: int | None = None) -> DataFrame:
-    """``(msg_offset, batch_no)``: the k-th message by offset goes to batch
-    ``(k - 1) div batch_size + 1``; the last batch may be partial."""
-    numbered = global_row_number(messages.select("msg_offset"), [F.col("msg_offset").asc()], "k")
+    """Messages with ``batch_no``: the k-th message by offset goes to batch
+    ``(k - 1) div batch_size + 1``; the last batch may be partial. Numbering is
+    distributed (range partitions plus per-partition offsets), and the rows
+    carry their columns along, so nothing is joined back."""
+    numbered = global_row_number(messages, [F.col("msg_offset").asc()], "_k")
     if max_rows is not None:
-        numbered = numbered.where(F.col("k") <= F.lit(max_rows))
-    return numbered.select("msg_offset", (F.floor((F.col("k") - 1) / F.lit(batch_size)) + 1)
-                           .cast("bigint").alias("batch_no"))
+        numbered = numbered.where(F.col("_k") <= F.lit(max_rows))
+    batch_no = (F.floor((F.col("_k") - 1) / F.lit(batch_size)) + 1).cast("bigint")
+    return numbered.withColumn("batch_no", batch_no).drop("_k")
 
 
 def replay_batches(messages: DataFrame, out_dir: str, batch_size: int = 10,
@@ -174,17 +179,25 @@ def replay_batches(messages: DataFrame, out_dir: str, batch_size: int = 10,
     never sent again. Returns the delivered ``(msg_offset, batch_no)``."""
     spark = messages.sparkSession
     dst = f"{out_dir}/batches"
-    try:
-        return spark.read.parquet(dst).select("msg_offset", "batch_no")
-    except Exception:
-        pass
-    numbered = number_batches(messages, batch_size, max_rows).join(messages, "msg_offset")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (numbered.repartitionByRange(parts, "batch_no").sortWithinPartitions("batch_no", "msg_offset")
-     .write.mode("errorifexists").parquet(dst))
+    if not _delivered(spark, dst):
+        numbered = number_batches(messages, batch_size, max_rows)
+        # Numbering already range-partitioned and sorted the rows by offset,
+        # which is batch order; the write keeps that layout.
+        numbered.write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst).select("msg_offset", "batch_no")
 
 
+def _delivered(spark: SparkSession, path: str) -> bool:
+    """Whether a committed dataset exists at ``path``. A Parquet write only
+    moves its files into place when the job commits, so a readable folder is a
+    delivered one."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def order_replay_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          batch_size: int = 10) -> DataFrame:
     """The stored order messages replayed in batches of ten, final partial batch included."""

@@ -106,3 +106,14 @@ def test_watermark_drops_late_messages(spark, tmp_path):
         sources.table_stream(spark, str(src), "order_messages"), out, "1 minute")
     got = spark.read.parquet(f"{out}/windows")
     assert got.agg(F.sum("n")).first()[0] is None or got.agg(F.sum("n")).first()[0] <= 2 * len(rows)
+
+
+def test_replay_delivers_partial_batch_once(spark, tmp_path):
+    base = dt.datetime(2023, 3, 30)
+    msgs = spark.createDataFrame([(o, 0, base, None, b"x") for o in [5, 1, 9, 3, 7, 2, 8]], MSG_SCHEMA)
+    out = str(tmp_path / "replay")
+    got = sorted(tuple(r) for r in od.replay_batches(msgs, out, batch_size=3).collect())
+    assert got == [(1, 1), (2, 1), (3, 1), (5, 2), (7, 2), (8, 2), (9, 3)]
+    more = msgs.union(spark.createDataFrame([(0, 0, base, None, b"y")], MSG_SCHEMA))
+    again = sorted(tuple(r) for r in od.replay_batches(more, out, batch_size=3).collect())
+    assert again == got  # delivered batches are never sent again
