@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkworks.functions.messages import csv_fields, encode_json, json_object_fields, json_string_value
+from sparkworks.functions.messages import csv_fields, encode_json, is_json_object, json_string_value
 from sparkworks.functions.parsing import parse_decimal, parse_dmy_hm
 from sparkworks.functions.text import utf8_text
 from sparkworks.operators.ordering import global_row_number
@@ -28,17 +28,21 @@ from sparkworks.streaming import sinks, sources
 # The eight text fields of an order message, in their CSV order.
 ORDER_FIELDS = ["order_id", "order_product_name", "order_card_type", "order_amount", "order_datetime",
                 "order_country_name", "order_city_name", "order_ecommerce_website_name"]
+ORDER_SCHEMA = ", ".join(f"`{f}` string" for f in ORDER_FIELDS)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Each message as the eight order fields plus offset, record time and a
     ``malformed`` flag: true when the payload is not a UTF-8 JSON object."""
-    text = utf8_text("msg_value")
-    fields = json_object_fields(text, ORDER_FIELDS)
-    malformed = ~F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-    return messages.select("msg_offset", *[fields[f].alias(f) for f in ORDER_FIELDS],
-                           F.col("msg_timestamp").cast("timestamp_ntz").alias("msg_timestamp"),
-                           malformed.alias("malformed"))
+    # The payload is decoded and parsed once per message in its own projection;
+    # the optimiser keeps it separate because the fields reference it many
+    # times, so the JSON text is not re-parsed per field.
+    parsed = messages.select(
+        "msg_offset", F.col("msg_timestamp").cast("timestamp_ntz").alias("msg_timestamp"),
+        F.from_json(utf8_text("msg_value"), ORDER_SCHEMA).alias("_p"),
+        is_json_object(utf8_text("msg_value")).alias("_ok"))
+    return parsed.select("msg_offset", *[F.when(F.col("_ok"), F.col(f"_p.{f}")).alias(f) for f in ORDER_FIELDS],
+                         "msg_timestamp", (~F.col("_ok")).alias("malformed"))
 
 
 def type_orders(parsed: DataFrame) -> DataFrame:
@@ -103,8 +107,7 @@ def run_parse_stream(messages: DataFrame, out_dir: str, timeout_s: float | None
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # read the micro-batch once for both outputs
         parse_messages(batch).write.mode("overwrite").parquet(f"{out_dir}/parsed/batch_id={batch_id}")
-        bad = ~F.coalesce(F.json_object_keys(utf8_text("msg_value")).isNotNull(), F.lit(False))
-        (batch.where(bad)
+        (batch.where(~is_json_object(utf8_text("msg_value")))
          .select("msg_offset", "msg_timestamp", "msg_value", utf8_text("msg_value").alias("raw_text"))
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}"))
         batch.unpersist()
@@ -236,15 +239,29 @@ def generate_orders(categories: DataFrame, n: int = 1000, seed: int = 0,
         "place": ["order_country_name", "order_city_name"],
         "site": ["order_ecommerce_website_name"],
     }
+    # All four lists are numbered in one distributed pass: rows (list, value)
+    # ordered by list then value get global numbers, and a value's index in
+    # its list is its number minus the list's first number plus one.
+    value_type = "struct<a:string, b:string>"
+    tagged = None
+    for name, cols in lists.items():
+        filled = functools.reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        part = categories.where(filled).select(
+            F.lit(name).alias("list"),
+            F.struct(F.col(cols[0]).alias("a"), (F.col(cols[1]) if len(cols) > 1 else F.lit(None))
+                     .cast("string").alias("b")).cast(value_type).alias("value"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    numbered = global_row_number(tagged.distinct(), [F.col("list"), F.col("value")], "k")
+    bounds = numbered.groupBy("list").agg(F.min("k").alias("first"), F.count(F.lit(1)).alias("size"))
+    indexed = numbered.join(bounds, "list").select("list", "value", (F.col("k") - F.col("first") + 1).alias("ix"))
     out = ids
     for name, cols in lists.items():
-        filled = [F.col(c).isNotNull() for c in cols]
-        values = categories.select(*cols).where(functools.reduce(lambda a, b: a & b, filled)).distinct()
-        indexed = global_row_number(values, [F.col(c).asc() for c in cols], f"_{name}_ix")
-        size = indexed.select(F.count(F.lit(1))).scalar()  # the list's length, as a scalar subquery
+        one = indexed.where(F.col("list") == name)
+        size = bounds.where(F.col("list") == name).select(F.max("size")).scalar()
         pick = F.when(size > 0, F.pmod(F.xxhash64(F.lit(seed), F.lit(name), F.col("order_id")), size) + 1)
-        out = (out.withColumn(f"_{name}_ix", pick)
-               .join(indexed, f"_{name}_ix", "left").drop(f"_{name}_ix"))
+        fields = [F.col("value.a").alias(cols[0])] + ([F.col("value.b").alias(cols[1])] if len(cols) > 1 else [])
+        out = out.withColumn(f"_{name}_ix", pick).join(
+            one.select(F.col("ix").alias(f"_{name}_ix"), *fields), f"_{name}_ix", "left").drop(f"_{name}_ix")
     amount_cents = F.pmod(F.xxhash64(F.lit(seed), F.lit("amount"), F.col("order_id")), F.lit(99001)) + 1000
     back = F.pmod(F.xxhash64(F.lit(seed), F.lit("time"), F.col("order_id")), F.lit(9999)) + 1
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")

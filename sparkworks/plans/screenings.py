@@ -10,6 +10,8 @@ model sees the same split on any run or partitioning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Normalizer, StandardScaler, VectorAssembler
@@ -90,7 +92,7 @@ CLASSIFIERS = {
 }
 
 
-def compare_classifiers(rows: DataFrame) -> DataFrame:
+def compare_classifiers(rows: DataFrame, parallelism: int = 6) -> DataFrame:
     """``(scaler, classifier, accuracy)`` for every scaler and classifier, each
     fitted as one pipeline (assemble, scale, classify) on the training part and
     scored on the test part. The split is computed once and cached for the six
@@ -99,14 +101,20 @@ def compare_classifiers(rows: DataFrame) -> DataFrame:
     data = rows.select(*[F.col(c).cast("double") for c in MEASUREMENTS],
                        F.col("outcome").cast("double").alias("label"), "part").persist()
     train, test = data.where(F.col("part") == "train"), data.where(F.col("part") == "test")
-    results = []
-    for s_name, scaler in SCALERS.items():
-        for c_name, classifier in CLASSIFIERS.items():
-            model = Pipeline(stages=[VectorAssembler(inputCols=MEASUREMENTS, outputCol="raw"), scaler(),
-                                     classifier()]).fit(train)
-            scored = model.transform(test)
-            acc = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-            results.append((s_name, c_name, float(acc) if acc is not None else None))
+
+    def evaluate(candidate: tuple[str, str]) -> tuple[str, str, float | None]:
+        s_name, c_name = candidate
+        model = Pipeline(stages=[VectorAssembler(inputCols=MEASUREMENTS, outputCol="raw"), SCALERS[s_name](),
+                                 CLASSIFIERS[c_name]()]).fit(train)
+        acc = model.transform(test).select(
+            F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        return s_name, c_name, float(acc) if acc is not None else None
+
+    # The six fits are independent; like MLlib's tuning ``parallelism`` they
+    # run as concurrent Spark jobs over the one cached split.
+    candidates = [(s_name, c_name) for s_name in SCALERS for c_name in CLASSIFIERS]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(evaluate, candidates))
     data.unpersist()
     return spark.createDataFrame(results, "scaler string, classifier string, accuracy double")
 
