@@ -51,3 +51,32 @@ def csv_fields(line) -> Column:
 def encode_json(cols: list[str]) -> Column:
     """A row's columns as one JSON object text (null members omitted)."""
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
+
+
+def encode_csv(cols: list[str]) -> Column:
+    """A row's columns as one CSV line: comma separated, fields with commas,
+    quotes or line breaks quoted, quotes doubled; ``csv_fields`` reads it back."""
+    return F.to_csv(F.struct(*[F.col(c) for c in cols]), {"escape": '"', "quote": '"'})
+
+
+def encode_payload(cols: list[str], fmt: str = "json") -> Column:
+    """A row as message bytes: ``json`` (an object), ``csv`` (one line) or
+    ``raw`` (the single column's text as it is)."""
+    if fmt == "json":
+        text = encode_json(cols)
+    elif fmt == "csv":
+        text = encode_csv(cols)
+    elif fmt == "raw":
+        if len(cols) != 1:
+            raise ValueError("raw payloads carry exactly one column")
+        text = F.col(cols[0]).cast("string")
+    else:
+        raise ValueError(f"unknown payload format {fmt!r}")
+    return F.encode(text, "UTF-8")
+
+
+def split_field(col, sep: str, names: list[str]) -> list[Column]:
+    """The parts of a composite text such as ``city,country``, one column per
+    name; missing parts are empty strings."""
+    c = as_col(col)
+    return [F.split_part(c, F.lit(sep), F.lit(i + 1)).alias(n) for i, n in enumerate(names)]

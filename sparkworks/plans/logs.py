@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.timeofday import hour_bucket, hour_from_line
 from sparkworks.session import fresh_dir
-from sparkworks.sources.tables import read_table
+from sparkworks.sources.tables import read_lines, read_table
 from sparkworks.streaming import sinks, sources
 
 # The header line that starts every log file (and reappears mid-file).
@@ -61,7 +61,7 @@ def write_histogram(counts: DataFrame, dst: str) -> None:
 def log_histogram_job(spark: SparkSession, src: str, dst: str, header: str = LOG_HEADER) -> DataFrame:
     """Raw log files under ``src`` (read recursively as lines) to bucket counts,
     written as text under ``dst``. Returns the counts."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(src).withColumnRenamed("value", "line")
+    lines = read_lines(spark, src)
     counts = hour_bucket_counts(lines, header=header)
     write_histogram(counts, dst)
     return counts

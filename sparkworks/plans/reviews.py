@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sparkworks.functions.parsing import parse_int_truncated, parse_timestamp_exact
 from sparkworks.functions.timeofday import day_part, is_weekend
 from sparkworks.operators import stats
+from sparkworks.operators.filters import filter_ranges
 from sparkworks.session import fresh_dir
 from sparkworks.sources.tables import read_table
 
@@ -31,6 +32,8 @@ PREPARED_COLUMNS = ["_c1", "_c3", "rating", "review", "_c7", "year", "day_of_wee
                     "part_of_day", "month"]
 # Numeric columns of the prepared table, for profiling and correlation.
 FEATURE_COLUMNS = ["_c1", "_c3", "rating", "_c7", "year", "day_of_week", "is_weekend", "part_of_day", "month"]
+# Inclusive range rules applied after filling: (low, high), None = open.
+DEFAULT_BOUNDS = {"rating": (0, 5), "_c1": (0, None), "_c3": (0, None), "_c7": (0, None)}
 DEFAULT_PAIRS = [("rating", "_c1"), ("rating", "_c3"), ("rating", "_c7"), ("rating", "part_of_day"),
                  ("_c1", "_c7")]
 
@@ -105,7 +108,7 @@ def load_preparation(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
 
 
 def apply_preparation(typed: DataFrame, index: DataFrame, fills: DataFrame,
-                      keep: list[str] | None = None) -> DataFrame:
+                      keep: list[str] | None = None, bounds: dict | None = None) -> DataFrame:
     """Prepared rows: calendar features, part-of-day index, nulls filled, range filters.
 
     The state is at most four categories and seven fill values; it is read to
@@ -121,8 +124,7 @@ def apply_preparation(typed: DataFrame, index: DataFrame, fills: DataFrame,
         **{c: F.coalesce(F.col(c), F.lit(fill.get(c)).cast("int")) for c in FILL_COLUMNS},
         "part_of_day": F.element_at(lookup, F.col("category")) if idx else F.lit(None).cast("double"),
     })
-    kept = filled.where(F.col("rating").between(0, 5) & (F.col("_c1") >= 0) & (F.col("_c3") >= 0)
-                        & (F.col("_c7") >= 0))
+    kept = filter_ranges(filled, DEFAULT_BOUNDS if bounds is None else bounds)
     return kept.select(*(keep or []), *PREPARED_COLUMNS)
 
 

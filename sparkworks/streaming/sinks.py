@@ -55,3 +55,16 @@ def latest_per_key(log: DataFrame, keys: list[str], batch_col: str = "batch_id")
     value_cols = [c for c in log.columns if c not in keys and c != batch_col]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(batch_col)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+
+
+def publish_to_folder(messages: DataFrame, path: str) -> None:
+    """Append messages (``value`` bytes or text, optional ``key``) to a folder
+    that a file stream can subscribe to."""
+    messages.write.mode("append").parquet(path)
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish each row's ``value`` (and ``key`` when present) as one Kafka
+    record. Needs the Spark Kafka connector on the class path."""
+    (messages.write.format("kafka").option("kafka.bootstrap.servers", servers)
+     .option("topic", topic).save())
