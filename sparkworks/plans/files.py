@@ -75,6 +75,21 @@ def text_explode_lines(spark: SparkSession, data_dir: str, keep_empty: bool = Tr
     return explode_lines(_table_files(spark, data_dir), keep_empty)
 
 
+def duplicate_contents(files: DataFrame) -> DataFrame:
+    """``(path, content_md5, n_copies)`` for every file whose exact bytes occur
+    in more than one file. Copies are counted per digest with a partial
+    aggregate and joined back on the digest; the count side has one row per
+    digest, and AQE splits the file side if one content is very common."""
+    digests = files.select("path", F.md5("content").alias("content_md5"))
+    copies = digests.groupBy("content_md5").agg(F.count(F.lit(1)).alias("n_copies")).where("n_copies > 1")
+    return digests.join(copies, "content_md5").select("path", "content_md5", "n_copies")
+
+
+def text_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrived files that repeat another file's content byte for byte."""
+    return duplicate_contents(_table_files(spark, data_dir))
+
+
 def stream_line_counts(arrivals: DataFrame) -> DataFrame:
     """Per arrived file: path, modification time and line count."""
     ts = "modificationTime" if "modificationTime" in arrivals.columns else "modification_time"
@@ -120,3 +135,9 @@ SELECT path, CAST(generate_subscripts(string_split(text, chr(10)), 1) AS INTEGER
        unnest(string_split(text, chr(10))) AS line
 FROM t WHERE text IS NOT NULL
 """
+
+TEXT_DUPLICATE_FILES_SQL = """
+WITH d AS (SELECT path, md5(content) AS content_md5 FROM text_files),
+c AS (SELECT content_md5, CAST(count(*) AS BIGINT) AS n_copies FROM d GROUP BY 1 HAVING count(*) > 1)
+SELECT d.path, d.content_md5, c.n_copies FROM d JOIN c USING (content_md5)
+"""

@@ -122,6 +122,23 @@ def log_histogram_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return current_histogram(spark, out)
 
 
+def action_bucket_counts(lines: DataFrame, header: str = LOG_HEADER, width: int = 6) -> DataFrame:
+    """``(action, bucket, n)``: non-header lines per request action (the fourth
+    comma field, upper-cased, null when missing or empty) and time-of-day
+    bucket. Counts combine inside each task before the shuffle, so a user or
+    action that dominates the log adds no skew."""
+    body = drop_header_lines(lines.select("line"), header)
+    action = F.upper(F.get(F.split("line", ",", -1), F.lit(3)))
+    return (body.select(F.when(action != "", action).alias("action"),
+                        hour_bucket(hour_from_line("line"), width).alias("bucket"))
+            .groupBy("action", "bucket").agg(F.count(F.lit(1)).alias("n")))
+
+
+def log_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines per action and six-hour bucket, actions compared case-insensitively."""
+    return action_bucket_counts(read_table(spark, data_dir, "access_log"))
+
+
 # DuckDB statements stating what the log queries return, over the stored tables.
 _LOG_HOURS_CTE = """
 WITH body AS (
@@ -150,3 +167,9 @@ LOG_MALFORMED_LINES_SQL = _LOG_HOURS_CTE + """
 SELECT CAST(line_id AS BIGINT) AS line_id, source_file, line_no, line
 FROM buckets WHERE bucket IS NULL
 """
+
+LOG_ACTION_COUNTS_SQL = _LOG_HOURS_CTE + """
+SELECT CASE WHEN upper(split_part(line, ',', 4)) <> '' THEN upper(split_part(line, ',', 4)) END AS action,
+       bucket, CAST(count(*) AS BIGINT) AS n
+FROM buckets GROUP BY ALL
+"""

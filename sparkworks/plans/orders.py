@@ -99,6 +99,22 @@ def order_window_counts_by_order_time(spark: SparkSession, data_dir: str) -> Dat
     return sliding_window_counts(orders_typed(spark, data_dir), "order_datetime")
 
 
+def amount_by_product(typed: DataFrame) -> DataFrame:
+    """``(order_product_name, order_card_type, n_orders, total_amount,
+    mean_amount)`` over typed orders with an amount; redelivered copies count.
+    Sums combine per task before the shuffle, so the dominant product is one
+    partial row per task."""
+    return (typed.where(F.col("order_amount").isNotNull())
+            .groupBy("order_product_name", "order_card_type")
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("order_amount").alias("total_amount"),
+                 F.avg("order_amount").alias("mean_amount")))
+
+
+def order_amount_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order count, total and mean amount per product and card type."""
+    return amount_by_product(orders_typed(spark, data_dir))
+
+
 def run_parse_stream(messages: DataFrame, out_dir: str, timeout_s: float | None = None) -> None:
     """Parse a message stream: rows go to ``<out_dir>/parsed`` and malformed
     messages, with their raw text, to ``<out_dir>/quarantine``. Each micro-batch
@@ -327,3 +343,9 @@ ORDER_REPLAY_BATCHES_SQL = """
 SELECT msg_offset, CAST((row_number() OVER (ORDER BY msg_offset) - 1) // 10 + 1 AS BIGINT) AS batch_no
 FROM order_messages
 """
+
+ORDER_AMOUNT_BY_PRODUCT_SQL = _PARSED_CTE + """
+SELECT order_product_name, order_card_type, CAST(count(*) AS BIGINT) AS n_orders,
+       sum(order_amount) AS total_amount, avg(order_amount) AS mean_amount
+FROM typed WHERE order_amount IS NOT NULL GROUP BY ALL
+"""

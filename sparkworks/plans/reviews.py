@@ -266,6 +266,23 @@ def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf_of(review_tokens_of(_typed(spark, data_dir)))
 
 
+def rating_by_business(typed: DataFrame) -> DataFrame:
+    """``(business_id, n_reviews, mean_rating, n_low, n_high)`` over distinct
+    typed reviews: low is rating 1-2, high 4-5. Copies are dropped with a hash
+    aggregate first; the per-business counts then combine inside each task, so
+    a business with a tenth of all reviews adds no skew."""
+    reviews = typed.select("_c0", "_c4", "rating").distinct()
+    return reviews.groupBy(F.col("_c4").alias("business_id")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("mean_rating"),
+        F.count_if(F.col("rating").between(1, 2)).alias("n_low"),
+        F.count_if(F.col("rating").between(4, 5)).alias("n_high"))
+
+
+def review_rating_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count, mean rating and low/high counts per business."""
+    return rating_by_business(_typed(spark, data_dir))
+
+
 def write_export_csv(raw: DataFrame, dst: str) -> None:
     """Overwrite a headerless CSV dataset that reads back field for field with
     ``read_export``: nulls, empty strings, blanks, quotes, commas and line
@@ -360,3 +377,9 @@ REVIEW_TFIDF_SQL = _TYPED_CTE + """
 SELECT t._c0, t.term, t.n * d.idf AS tfidf FROM term_counts t JOIN doc_freq d ON t.term = d.term
 """
 REVIEW_CSV_ROUNDTRIP_SQL = "SELECT _c0, _c1, _c2, _c3, _c4, _c5, _c6, _c7, _c8 FROM reviews_raw"
+REVIEW_RATING_BY_BUSINESS_SQL = _TYPED_CTE + """
+SELECT _c4 AS business_id, CAST(count(*) AS BIGINT) AS n_reviews, avg(rating) AS mean_rating,
+  CAST(count(*) FILTER (WHERE rating BETWEEN 1 AND 2) AS BIGINT) AS n_low,
+  CAST(count(*) FILTER (WHERE rating BETWEEN 4 AND 5) AS BIGINT) AS n_high
+FROM (SELECT DISTINCT _c0, _c4, rating FROM typed) GROUP BY _c4
+"""
