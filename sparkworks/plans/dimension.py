@@ -57,14 +57,14 @@ def scd2_close_versions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     """Every distinct dimension row, open versions of effectively changed keys closed at ``as_of``."""
     dim = load_dimension(spark, data_dir)
     todays = scd2.round_changes(load_changes(spark, data_dir), as_of)
-    return scd2.close_versions(dim, scd2.effective_changes(dim, todays, as_of), as_of).select(*DIM_COLUMNS)
+    return scd2.close_versions(dim, todays, as_of).select(*DIM_COLUMNS)
 
 
 def scd2_new_versions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Only the new open versions created by the round's effective changes."""
     dim = load_dimension(spark, data_dir)
     todays = scd2.round_changes(load_changes(spark, data_dir), as_of)
-    return scd2.new_versions(scd2.effective_changes(dim, todays, as_of), as_of, DIM_COLUMNS)
+    return scd2.new_versions(dim, todays, as_of).select(*DIM_COLUMNS)
 
 
 def dob_update_rejects(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
