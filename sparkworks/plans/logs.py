@@ -53,9 +53,10 @@ def histogram_lines(counts: DataFrame) -> DataFrame:
 
 
 def write_histogram(counts: DataFrame, dst: str) -> None:
-    """Overwrite ``dst`` with the histogram as text lines, sorted by bucket."""
+    """Write the histogram as text lines, sorted by bucket, to the new folder
+    ``dst``; an existing folder is never replaced."""
     (histogram_lines(counts.orderBy(F.col("bucket").asc_nulls_last()))
-     .coalesce(1).write.mode("overwrite").text(dst))
+     .coalesce(1).write.mode("errorifexists").text(dst))
 
 
 def log_histogram_job(spark: SparkSession, src: str, dst: str, header: str = LOG_HEADER) -> DataFrame:

@@ -112,17 +112,18 @@ def review_rating_model(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 def score_with_saved(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Held-out reviews scored with the models loaded back from ``model_dir``;
-    metrics are written to ``<model_dir>/reload_metrics``."""
+    scores and their accuracy and weighted F1 are written to a new folder under
+    the shared root."""
     typed = rv.type_reviews(read_table(spark, data_dir, "reviews_raw"))
     index, fills = rv.load_preparation(spark, f"{model_dir}/preparation")
     features, classifier = load_models(model_dir)
     rows = model_rows(typed, index, fills).where(F.col("part") == "test")
     scored = predict(rows, features, classifier)
     dst = fresh_dir(spark, "review-reload-scores")
-    scored.write.mode("errorifexists").parquet(dst)
-    stored = spark.read.parquet(dst)
-    classification_metrics(stored, "rating", "prediction").write.mode("overwrite").parquet(
-        f"{model_dir}/reload_metrics")
+    scored.write.mode("errorifexists").parquet(f"{dst}/scores")
+    stored = spark.read.parquet(f"{dst}/scores")
+    classification_metrics(stored, "rating", "prediction").write.mode("errorifexists").parquet(
+        f"{dst}/metrics")
     return stored
 
 

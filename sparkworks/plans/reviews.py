@@ -134,8 +134,10 @@ def prepare(typed: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def write_prepared_csv(prepared: DataFrame, dst: str) -> None:
-    """Overwrite a CSV dataset with header whose quoted, multi-line text reads back unchanged."""
-    prepared.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(dst)
+    """Write a new CSV dataset with header whose quoted, multi-line text reads
+    back unchanged. An existing folder is never replaced: each run writes to a
+    folder of its own."""
+    prepared.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(dst)
 
 
 def review_tokens_of(typed: DataFrame) -> DataFrame:
@@ -284,10 +286,10 @@ def review_rating_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_export_csv(raw: DataFrame, dst: str) -> None:
-    """Overwrite a headerless CSV dataset that reads back field for field with
+    """Write a new headerless CSV dataset (never over an existing folder) that reads back field for field with
     ``read_export``: nulls, empty strings, blanks, quotes, commas and line
     breaks inside text all survive."""
-    raw.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("header", "false").csv(dst)
+    raw.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "false").csv(dst)
 
 
 def review_csv_roundtrip(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:
