@@ -159,7 +159,11 @@ def run_watermarked_window_stream(messages: DataFrame, out_dir: str, lateness: s
                                   timeout_s: float | None = None) -> None:
     """Sliding window counts that ignore messages later than ``lateness`` behind
     the newest record time seen, and emit each window once, when it closes.
-    Window state is dropped as soon as a window closes."""
+
+    The watermark is the newest record time minus ``lateness``; a window is
+    emitted and its state dropped when the watermark passes its end, and
+    messages behind the watermark of the previous micro-batch are discarded
+    (Spark never drops a message within the limit)."""
     ts = F.col("msg_timestamp").cast("timestamp_ntz").cast("timestamp")  # watermarks need a zoned clock
     stream = messages.select(ts.alias("record_time")).withWatermark("record_time", lateness)
     w = F.window("record_time", "10 seconds", "5 seconds")

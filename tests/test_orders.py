@@ -1,4 +1,5 @@
 import csv
+import os
 import datetime as dt
 import json
 
@@ -96,16 +97,28 @@ def test_window_stream_restart_counts_once(spark, tmp_path):
 
 
 def test_watermark_drops_late_messages(spark, tmp_path):
-    src = tmp_path / "t"
+    src = tmp_path / "t" / "order_messages.parquet"
     base = dt.datetime(2023, 3, 30)
-    rows = [(1, 0), (2, 3600), (3, 1), (4, 7200)]
-    spark.createDataFrame([(o, 0, base + dt.timedelta(seconds=s), None, b"x") for o, s in rows], MSG_SCHEMA) \
-        .repartition(1).write.parquet(str(src / "order_messages.parquet"))
+
+    def part(offs):
+        return spark.createDataFrame([(o, 0, base + dt.timedelta(seconds=s), None, b"x") for o, s in offs], MSG_SCHEMA)
+
+    seen = set()
+    for age, rows in [(120, [(1, 0), (2, 3600)]), (60, [(4, 7200)]), (0, [(3, 1)])]:
+        part(rows).coalesce(1).write.mode("append").parquet(str(src))
+        for f in set(src.glob("*.parquet")) - seen:  # arrivals one minute apart
+            t = f.stat().st_mtime - age
+            os.utime(f, (t, t))
+            seen.add(f)
     out = str(tmp_path / "out")
     od.run_watermarked_window_stream(
-        sources.table_stream(spark, str(src), "order_messages"), out, "1 minute")
-    got = spark.read.parquet(f"{out}/windows")
-    assert got.agg(F.sum("n")).first()[0] is None or got.agg(F.sum("n")).first()[0] <= 2 * len(rows)
+        sources.table_stream(spark, str(tmp_path / "t"), "order_messages", max_files_per_trigger=1), out, "1 minute")
+    got = {(r.window_start - base).total_seconds(): r.n for r in spark.read.parquet(f"{out}/windows").collect()}
+    # Batch one counts 0 s and 3600 s and sets the watermark to 3540 s. Spark
+    # drops rows behind the watermark of the previous batch, so the message at
+    # 1 s, arriving in batch three, is dropped. Windows are emitted once closed;
+    # those of the message at 7200 s are still open.
+    assert got == {-5: 1, 0: 1, 3595: 1, 3600: 1}
 
 
 def test_replay_delivers_partial_batch_once(spark, tmp_path):
