@@ -20,7 +20,7 @@ def json_object_fields(text, fields: list[str]) -> dict[str, Column]:
 
     A member holding a JSON string gives that string exactly; an absent member
     or a JSON null gives null. Text that is not a JSON object gives null for
-    every field.
+    every field. Used in a projection of its own, the text is parsed once.
     """
     parsed = F.from_json(as_col(text), ", ".join(f"`{f}` string" for f in fields))
     ok = is_json_object(text)

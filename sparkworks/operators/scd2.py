@@ -13,20 +13,22 @@ Everything else is left as it was and can be listed with ``rejected_changes``.
 These rules make a rerun of the same change set a no-op and make the result
 independent of row order.
 
-Plan shape: the dimension is hash-partitioned by key once; the dedup, the
-per-key open version summary (a window) and the join with the per-key change
-summary all reuse that partitioning. Change rows are reduced to one row per key with a
-partial (map-side) aggregate before they are shuffled, so a key that changes
-very often costs one row in the exchange. No side is forced to broadcast; AQE
-picks a broadcast at run time when the change summary is small and splits
-skewed partitions otherwise.
+Plan shape: the dimension is deduplicated by a hash of whole rows (copies
+collapse inside each task, and a key with many rows is spread over tasks). The
+per-key open-version summary and the per-key change summary are aggregates with
+map-side combining; their join yields one row per changed key, which is joined
+back to the dimension. A key holding a large share of the rows therefore never
+lands whole in one task: aggregates combine it per task, and AQE splits its
+rows on the dimension side of the join. A key that changes very often costs
+one partial row per task in the change summary's exchange. No side is forced
+to broadcast; AQE picks a broadcast at run time when the changed keys are few.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.functions.parsing import parse_dmy_date
@@ -57,11 +59,16 @@ def dmy_text(value) -> str:
 
 def parse_dimension(raw: DataFrame, key: str = "cust_id",
                     start: str = "validity_start", end: str = "validity_end") -> DataFrame:
-    """Validity texts to dates and repeated identical rows once, partitioned by key."""
+    """Validity texts to dates, and repeated identical rows once.
+
+    The dedup hashes whole rows, so copies collapse inside each task and no key
+    is gathered into one task. Rows without a key are not versions of anything
+    and are left out, which also lets every use of the result share one plan.
+    """
     cols = [c for c in raw.columns if c not in (start, end)]
-    return (raw.select(*cols, parse_dmy_date(start).alias(start), parse_dmy_date(end).alias(end))
-            .repartition(key)
-            .dropDuplicates())
+    return (raw.where(F.col(key).isNotNull())
+            .select(*cols, parse_dmy_date(start).alias(start), parse_dmy_date(end).alias(end))
+            .distinct())
 
 
 def round_changes(updates: DataFrame, as_of, date_col: str = "change_date") -> DataFrame:
@@ -92,91 +99,72 @@ def _differs(current: Column, new: Column) -> Column:
     return current.isNull() | (current != new)
 
 
-def annotate_changes(dim: DataFrame, changes: DataFrame, as_of, key: str = "cust_id",
-                     value: str = "dob", new_value: str = "updated_dob",
-                     start: str = "validity_start", end: str = "validity_end") -> DataFrame:
-    """Every dimension row plus ``_effective`` (its key changes at ``as_of``)
-    and ``_new`` (the key's new value).
-
-    The dimension is shuffled by key once. A window over that partitioning
-    attaches each key's open-version count, start and value to its rows, and
-    the change summary (one row per key, reduced map-side before its shuffle)
-    joins onto the same partitioning, so the dimension is neither scanned nor
-    shuffled twice. Keys hold a handful of versions, so the window partitions
-    stay small however often a key changes.
-    """
-    as_of_d = as_date(as_of)
-    by_key = Window.partitionBy(key)
-    is_open = F.col(end) == F.lit(OPEN_END)
-    annotated = dim.select(
-        *dim.columns,
-        F.count_if(is_open).over(by_key).alias("_n_open"),
-        F.max(F.when(is_open, F.struct(F.col(start).alias("s"), F.col(value).alias("v")))).over(by_key)
-        .alias("_open"))
-    summary = _change_summary(changes, key, new_value)
-    joined = annotated.join(summary, key, "left")
-    effective = ((F.col("_n_open") == 1)
-                 & F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))
-                 & _differs(F.col("_open.v"), F.col("lo"))
-                 & (F.lit(as_of_d) > F.col("_open.s")))
-    return joined.select(*dim.columns, F.coalesce(effective, F.lit(False)).alias("_effective"),
-                         F.col("lo").alias("_new"))
-
-
-def closed_from(annotated: DataFrame, columns: list[str], as_of, end: str = "validity_end") -> DataFrame:
-    """Every row; the open version of each effectively changed key ends at ``as_of``."""
-    closes = F.col("_effective") & (F.col(end) == F.lit(OPEN_END))
-    return annotated.withColumn(end, F.when(closes, F.lit(as_date(as_of))).otherwise(F.col(end))) \
-        .select(*columns)
-
-
-def new_from(annotated: DataFrame, columns: list[str], as_of, value: str = "dob",
-             start: str = "validity_start", end: str = "validity_end") -> DataFrame:
-    """The new open version of each effectively changed key, carrying the open
-    version's other columns."""
-    rows = annotated.where(F.col("_effective") & (F.col(end) == F.lit(OPEN_END)))
-    return rows.select(*[
-        F.col("_new").alias(c) if c == value
-        else F.lit(as_date(as_of)).alias(c) if c == start
-        else F.lit(OPEN_END).alias(c) if c == end
-        else F.col(c) for c in columns])
-
-
 def effective_changes(dim: DataFrame, changes: DataFrame, as_of, key: str = "cust_id",
                       value: str = "dob", new_value: str = "updated_dob",
                       start: str = "validity_start", end: str = "validity_end",
                       carry: tuple[str, ...] = ("name",)) -> DataFrame:
-    """One row per key whose change takes effect: key, carried columns and the new value."""
-    annotated = annotate_changes(dim, changes, as_of, key, value, new_value, start, end)
-    return (annotated.where(F.col("_effective") & (F.col(end) == F.lit(OPEN_END)))
-            .select(key, *carry, F.col("_new").alias(value)))
+    """One row per key whose change takes effect: key, carried columns of its
+    open version and the new value. Both sides are per-key aggregates that
+    combine inside each task before their shuffle, so a key with very many
+    versions or changes costs one partial row per task."""
+    as_of_d = as_date(as_of)
+    opened = _open_summary(dim, key, value, start, end, list(carry))
+    summary = _change_summary(changes, key, new_value)
+    return (summary.join(opened, key)
+            .where((F.col("n_open") == 1)
+                   & F.col("lo").isNotNull() & (F.col("lo") == F.col("hi"))
+                   & _differs(F.col("o.o_value"), F.col("lo"))
+                   & (F.lit(as_of_d) > F.col("o.o_start")))
+            .select(key, *[F.col(f"o.o_{c}").alias(c) for c in carry], F.col("lo").alias(value)))
+
+
+def close_effective(dim: DataFrame, effective: DataFrame, as_of, key: str = "cust_id",
+                    end: str = "validity_end") -> DataFrame:
+    """Every dimension row; the open version of each effectively changed key
+    ends at ``as_of``. The join's build side has one row per changed key; AQE
+    broadcasts it when it is small and otherwise splits a skewed key's rows of
+    the dimension across tasks."""
+    hit = effective.select(key, F.lit(True).alias("_changed"))
+    closes = F.col("_changed").isNotNull() & (F.col(end) == F.lit(OPEN_END))
+    return (dim.join(hit, key, "left")
+            .withColumn(end, F.when(closes, F.lit(as_date(as_of))).otherwise(F.col(end)))
+            .select(*dim.columns))
+
+
+def open_effective(effective: DataFrame, as_of, columns: list[str],
+                   start: str = "validity_start", end: str = "validity_end") -> DataFrame:
+    """The new open versions: the effective value from ``as_of`` to the open end."""
+    return (effective.withColumn(start, F.lit(as_date(as_of)))
+            .withColumn(end, F.lit(OPEN_END))
+            .select(*columns))
 
 
 def close_versions(dim: DataFrame, changes: DataFrame, as_of, key: str = "cust_id",
                    value: str = "dob", new_value: str = "updated_dob",
                    start: str = "validity_start", end: str = "validity_end") -> DataFrame:
     """Every dimension row; the open version of each effectively changed key ends at ``as_of``."""
-    annotated = annotate_changes(dim, changes, as_of, key, value, new_value, start, end)
-    return closed_from(annotated, dim.columns, as_of, end)
+    eff = effective_changes(dim, changes, as_of, key, value, new_value, start, end)
+    return close_effective(dim, eff, as_of, key, end)
 
 
 def new_versions(dim: DataFrame, changes: DataFrame, as_of, key: str = "cust_id",
                  value: str = "dob", new_value: str = "updated_dob",
                  start: str = "validity_start", end: str = "validity_end") -> DataFrame:
     """The new open versions created by the effective changes at ``as_of``."""
-    annotated = annotate_changes(dim, changes, as_of, key, value, new_value, start, end)
-    return new_from(annotated, dim.columns, as_of, value, start, end)
+    carry = tuple(c for c in dim.columns if c not in (key, value, start, end))
+    eff = effective_changes(dim, changes, as_of, key, value, new_value, start, end, carry)
+    return open_effective(eff, as_of, dim.columns, start, end)
 
 
 def apply_changes(dim: DataFrame, changes: DataFrame, as_of, key: str = "cust_id",
                   value: str = "dob", new_value: str = "updated_dob",
                   start: str = "validity_start", end: str = "validity_end") -> DataFrame:
     """The dimension after one dated change set: all rows with changed keys'
-    open versions closed, plus the new open versions. Both parts come from one
-    annotated plan, whose shuffle Spark reuses for the two branches."""
-    annotated = annotate_changes(dim, changes, as_of, key, value, new_value, start, end)
-    return closed_from(annotated, dim.columns, as_of, end).unionByName(
-        new_from(annotated, dim.columns, as_of, value, start, end))
+    open versions closed, plus the new open versions."""
+    carry = tuple(c for c in dim.columns if c not in (key, value, start, end))
+    eff = effective_changes(dim, changes, as_of, key, value, new_value, start, end, carry)
+    return close_effective(dim, eff, as_of, key, end).unionByName(
+        open_effective(eff, as_of, dim.columns, start, end))
 
 
 def rejected_changes(dim: DataFrame, changes: DataFrame, as_of, key: str = "cust_id",

@@ -11,9 +11,10 @@ shuffle, so a dominant class or model does not concentrate rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkworks.functions.common import as_col
 from sparkworks.functions.images import channels_last_bytes, label_below, name_matches, png_size
 from sparkworks.operators.metrics import classification_metrics, metrics_from_confusion
 from sparkworks.session import fresh_dir
@@ -74,10 +75,9 @@ def model_comparison(modal: DataFrame, models: list[str] | None = None) -> DataF
     return modal.groupBy("label").pivot("model_name", models or MODEL_NAMES).agg(F.first("prediction"))
 
 
-def predicted_label(description) -> F.Column:
-    """The description up to its first comma."""
-    return F.split(description, ",", 2).getItem(0) if not isinstance(description, str) else \
-        F.split(F.col(description), ",", 2).getItem(0)
+def predicted_label(description) -> Column:
+    """The description up to its first comma (all of it when there is none)."""
+    return F.split(as_col(description), ",", 2).getItem(0)
 
 
 def model_metrics(top: DataFrame) -> DataFrame:
