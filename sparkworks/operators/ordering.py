@@ -11,7 +11,7 @@ partition.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,72 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
                              F.col("_pid") + 1)
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return ranged.withColumn(name, offset_of + local + F.lit(1)).drop("_pid", "_mono")
+
+
+def previous_within_key(df: DataFrame, key: str, order: list[str], value: str,
+                        num_partitions: int | None = None) -> DataFrame:
+    """``df`` plus, for each row in ``(key, *order)`` order, the previous row's
+    ``value`` within the same key (``_prev``) and the largest ``value`` of all
+    earlier rows of that key (``_prev_max``); both null on a key's first row.
+
+    A window partitioned by key would put each key's rows in one task, so a key
+    holding a large share of the rows would hold up the whole job. Instead rows
+    are range-partitioned on ``(key, *order)``, which spreads a large key over
+    several partitions, and the window runs per partition. Each partition then
+    reports one row (its first and last key, and its last value and largest
+    value of its last key); from these the values a key carries into the next
+    partitions are worked out and applied.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
+    ranged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    w = Window.partitionBy("_pid", key).orderBy(*sort_cols)
+    local = ranged.select(
+        *df.columns, "_pid",
+        F.lag(value).over(w).alias("_lprev"),
+        F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_lmax"))
+    position = F.struct(F.col(key), *[F.col(c) for c in order])  # sorts as the rows do, nulls first
+    last_key = F.max_by(F.col(key), position)
+    bounds = ranged.groupBy("_pid").agg(
+        F.min_by(F.col(key), position).alias("first_key"), last_key.alias("last_key"),
+        F.max_by(F.col(value), position).alias("last_value")).collect()
+    last_key_max = {r["_pid"]: r["m"] for r in (
+        ranged.join(ranged.groupBy("_pid").agg(last_key.alias(key)), ["_pid", key])
+        .groupBy("_pid").agg(F.max(value).alias("m")).collect())}
+    # Walk partitions in order, tracking the key that runs into the next one.
+    carry_prev, carry_max = {}, {}
+    run_key, run_last, run_max = None, None, None
+    for r in sorted(bounds, key=lambda b: b["_pid"]):
+        pid = r["_pid"]
+        if run_key is not None and r["first_key"] == run_key:
+            carry_prev[pid], carry_max[pid] = run_last, run_max
+        if r["last_key"] == run_key and r["first_key"] == run_key:
+            run_max = _max(run_max, last_key_max.get(pid))
+        else:
+            run_key, run_max = r["last_key"], last_key_max.get(pid)
+        run_last = r["last_value"]
+    if not carry_prev:
+        return local.withColumnsRenamed({"_lprev": "_prev", "_lmax": "_prev_max"}).drop("_pid")
+    pids = sorted(carry_prev)
+    first_of = {r["_pid"]: r["first_key"] for r in bounds}
+    carried = F.col("_pid").isin(pids) & (F.col(key) == _lookup(first_of, pids, "_pid"))
+    prev = F.when(carried & F.col("_lprev").isNull(), _lookup(carry_prev, pids, "_pid")).otherwise(F.col("_lprev"))
+    pmax = F.when(carried, F.greatest(F.col("_lmax"), _lookup(carry_max, pids, "_pid"))).otherwise(F.col("_lmax"))
+    return local.select(*df.columns, prev.alias("_prev"), pmax.alias("_prev_max"))
+
+
+def _max(a, b):
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return max(a, b)
+
+
+def _lookup(values: dict, pids: list[int], pid_col: str) -> Column:
+    """A literal per partition id (at most one per partition), chosen by ``pid_col``."""
+    pairs = [x for pid in pids for x in (F.lit(pid), F.lit(values[pid]))]
+    return F.element_at(F.create_map(*pairs), F.col(pid_col))

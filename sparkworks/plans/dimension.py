@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.functions.parsing import parse_dmy_date
 from sparkworks.operators import scd2
-from sparkworks.operators.ordering import global_row_number
+from sparkworks.operators.ordering import global_row_number, previous_within_key
 from sparkworks.session import fresh_dir
 from sparkworks.sources.tables import read_table
 
@@ -194,14 +194,19 @@ def dim_as_of(spark: SparkSession, data_dir: str, on_date="2021-06-30") -> DataF
 def history_problems(dim: DataFrame, key: str = "cust_id", start: str = "validity_start",
                      end: str = "validity_end") -> DataFrame:
     """Keys whose versions do not form one clean chain: not exactly one open
-    version, two versions sharing a day, or a gap between consecutive versions."""
-    w = Window.partitionBy(key).orderBy(F.col(start).asc_nulls_first(), F.col(end).asc_nulls_first())
-    prev_max_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    prev_end = F.lag(end).over(w)
-    flagged = dim.select(
-        key, start, end,
-        ((F.col(start) < F.col(end)) & (F.col(start) < prev_max_end)).alias("ov"),
-        (F.col(start) > prev_end).alias("gp"))
+    version, two versions sharing a day, or a gap between consecutive versions.
+
+    Versions are ordered by start (then end) within each key. Each version's
+    predecessor end and the largest end before it come from a range-partitioned
+    pass, so no key is gathered into a single task; the per-key flags are then a
+    map-side combined aggregate.
+    """
+    rows = dim.select(key, start, end)
+    near = previous_within_key(rows, key, [start, end], end)
+    flagged = near.select(
+        key, end,
+        ((F.col(start) < F.col(end)) & (F.col(start) < F.col("_prev_max"))).alias("ov"),
+        (F.col(start) > F.col("_prev")).alias("gp"))
     per_key = flagged.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_versions"),
         F.count_if(F.col(end) == F.lit(scd2.OPEN_END)).alias("n_open"),

@@ -103,3 +103,26 @@ def test_replay_laws(spark, sf_dir):
     shuffled = dm.replay_rounds(spark, dm.load_dimension(spark, sf_dir), changes.orderBy(F.rand(7)),
                                 dm.fresh_dir(spark, "test-replay-shuffled"))
     assert rows_of_spark(out) == rows_of_spark(shuffled)
+
+
+def test_history_check_with_a_hot_key_matches_window(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from sparkworks.operators.ordering import previous_within_key
+
+    rng = random.Random(4)
+    rows = []
+    for k in range(1, 40):
+        n = 300 if k == 7 else rng.randint(1, 4)  # key 7 holds most rows
+        for _ in range(n):
+            a = D(1970, 1, 1) + dt.timedelta(days=rng.randint(0, 20000))
+            b = a + dt.timedelta(days=rng.randint(-5, 400)) if rng.random() > 0.1 else OPEN
+            rows.append((k, a, b))
+    df = spark.createDataFrame(rows, "k bigint, s date, e date")
+    got = previous_within_key(df, "k", ["s", "e"], "e", num_partitions=9)
+    w = Window.partitionBy("k").orderBy("s", "e")
+    want = df.select("k", "s", "e", F.lag("e").over(w).alias("_prev"),
+                     F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_max"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
