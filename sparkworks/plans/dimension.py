@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,8 @@ def apply_round(spark: SparkSession, dim: DataFrame, changes: DataFrame, as_of,
     todays = scd2.round_changes(changes, as_of)
     result = scd2.apply_changes(dim, todays, as_of).select(*DIM_COLUMNS)
     result.write.mode("errorifexists").parquet(f"{out_dir}/snapshot")
-    scd2.rejected_changes(dim, todays, as_of).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    (scd2.rejected_changes(dim, todays, as_of).withColumn("change_date", F.lit(scd2.as_date(as_of)))
+     .write.mode("errorifexists").parquet(f"{out_dir}/rejected"))
     return dim.sparkSession.read.parquet(f"{out_dir}/snapshot")
 
 
@@ -95,6 +97,29 @@ def scd2_replay_rounds(spark: SparkSession, data_dir: str, out_dir: str | None =
                          out_dir or fresh_dir(spark, "dim-replay"))
 
 
+def change_activity(spark: SparkSession, changes: DataFrame, replay_dir: str) -> DataFrame:
+    """``(change_date, outcome, n)``: per round, change rows applied and change
+    rows rejected per reason, from a replay's quarantine folders. Every change
+    row with a valid date counts once (copies share an update id)."""
+    dated = (changes.select("update_id", parse_dmy_date("change_date").alias("change_date"))
+             .where(F.col("change_date").isNotNull()).distinct())
+    try:
+        rejected = spark.read.parquet(f"{replay_dir}/round-*/rejected").select("update_id", "change_date", "reason")
+    except AnalysisException:  # no dated rounds, so nothing was rejected
+        rejected = spark.createDataFrame([], "update_id bigint, change_date date, reason string")
+    outcome = F.coalesce(F.col("reason"), F.lit("applied"))
+    return (dated.join(rejected, ["update_id", "change_date"], "left")
+            .groupBy("change_date", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n")))
+
+
+def dim_change_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Applied and rejected change rows per round and reason over a full replay."""
+    out = out_dir or fresh_dir(spark, "dim-replay")
+    changes = load_changes(spark, data_dir)
+    replay_rounds(spark, load_dimension(spark, data_dir), changes, out)
+    return change_activity(spark, changes, out)
+
+
 # Spark SQL form of one round. Parameter markers carry the as-of date; table
 # names are filled in per run so concurrent runs never share a table.
 _SQL_DECLARE = [

@@ -126,3 +126,19 @@ def test_history_check_with_a_hot_key_matches_window(spark):
     want = df.select("k", "s", "e", F.lag("e").over(w).alias("_prev"),
                      F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_max"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_change_activity_accounts_for_every_row(spark, sf_dir):
+    out = dm.fresh_dir(spark, "test-activity")
+    act = dm.dim_change_activity(spark, sf_dir, out)
+    rows = act.collect()
+    changes = dm.load_changes(spark, sf_dir)
+    dated = changes.select("update_id", F.to_date(F.col("change_date"), "dd-MM-yyyy").alias("d")) \
+        .where(F.col("change_date").rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}$")).dropna().distinct()
+    assert sum(r.n for r in rows) == dated.count()
+    assert {r.outcome for r in rows} <= {"applied", *scd2.REJECT_REASONS}
+    final = spark.read.parquet(sorted(str(p) for p in __import__("pathlib").Path(out).glob("round-*"))[-1] + "/snapshot")
+    for r in rows:
+        if r.outcome == "applied":
+            opened = final.where(F.col("validity_start") == F.lit(r.change_date)).select("cust_id").distinct().count()
+            assert 0 < opened <= r.n
