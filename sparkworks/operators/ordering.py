@@ -108,3 +108,46 @@ def _lookup(values: dict, pids: list[int], pid_col: str) -> Column:
     """A literal per partition id (at most one per partition), chosen by ``pid_col``."""
     pairs = [x for pid in pids for x in (F.lit(pid), F.lit(values[pid]))]
     return F.element_at(F.create_map(*pairs), F.col(pid_col))
+
+
+def running_sum_within_key(df: DataFrame, key: str, order: list[str], value: str,
+                           num_partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``_cum``: the sum of ``value`` over the rows of the same key
+    up to and including this one, in ``order``.
+
+    Like ``previous_within_key``, rows are range-partitioned on ``(key,
+    *order)`` so a long key spreads over partitions; sums run per partition and
+    each partition reports one row (first and last key, and the sum of its last
+    key), from which the amount each key carries into later partitions follows.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
+    ranged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn("_pid", F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    w = Window.partitionBy("_pid", key).orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select(*df.columns, "_pid", F.sum(value).over(w).alias("_lcum"))
+    position = F.struct(F.col(key), *[F.col(c) for c in order])
+    bounds = ranged.groupBy("_pid").agg(F.min_by(F.col(key), position).alias("first_key"),
+                                        F.max_by(F.col(key), position).alias("last_key")).collect()
+    last_of = {r["_pid"]: r["last_key"] for r in bounds}
+    tail_sum = {r["_pid"]: r["s"] for r in (
+        ranged.where(F.col(key) == _lookup(last_of, sorted(last_of), "_pid"))
+        .groupBy("_pid").agg(F.sum(value).alias("s")).collect())} if last_of else {}
+    carry, run_key, run_sum = {}, None, 0
+    for r in sorted(bounds, key=lambda b: b["_pid"]):
+        pid = r["_pid"]
+        if run_key is not None and r["first_key"] == run_key:
+            carry[pid] = run_sum
+        if r["first_key"] == r["last_key"] == run_key:
+            run_sum += tail_sum.get(pid) or 0
+        else:
+            run_key, run_sum = r["last_key"], tail_sum.get(pid) or 0
+    if not carry:
+        return local.withColumnRenamed("_lcum", "_cum").drop("_pid")
+    pids = sorted(carry)
+    first_of = {r["_pid"]: r["first_key"] for r in bounds}
+    carried = F.col("_pid").isin(pids) & (F.col(key) == _lookup(first_of, pids, "_pid"))
+    cum = F.when(carried, F.col("_lcum") + _lookup(carry, pids, "_pid")).otherwise(F.col("_lcum"))
+    return local.select(*df.columns, cum.alias("_cum"))

@@ -8,9 +8,11 @@ the shuffle and the result is one row however large the input is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkworks.operators.ordering import running_sum_within_key
+
 
 def _long(one_row: DataFrame, names: list[str], name_col: str, value_col: str) -> DataFrame:
     """A one-row DataFrame of columns ``names`` as one row per name."""
@@ -46,18 +48,16 @@ def lower_medians(df: DataFrame, cols: list[str], value_type: str = "int") -> Da
     all-null column.
 
     Values are counted per (column, value) with a partial aggregate, so the
-    shuffle carries one row per distinct value per task; the running count then
-    runs over distinct values only, partitioned by column.
+    shuffle carries one row per distinct value per task. The running count over
+    each column's distinct values is range-partitioned, so a column with very
+    many distinct values is spread over tasks too.
     """
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast(value_type).alias("v")) for c in cols])))
     counts = long.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("k"))
-    by_col = Window.partitionBy("column_name")
-    running = counts.select(
-        "column_name", "v",
-        F.sum("k").over(by_col.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-        F.sum("k").over(by_col).alias("total"))
-    found = (running.where(F.col("cum") * 2 >= F.col("total"))
+    totals = counts.groupBy("column_name").agg(F.sum("k").alias("total"))
+    running = running_sum_within_key(counts, "column_name", ["v"], "k")
+    found = (running.join(totals, "column_name").where(F.col("_cum") * 2 >= F.col("total"))
              .groupBy("column_name").agg(F.min("v").alias("fill_value")))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(found, "column_name", "left")

@@ -77,3 +77,19 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
     rv.write_export_csv(df, str(tmp_path / "csv"))
     back = rv.read_export(spark, str(tmp_path / "csv"))
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_running_sum_spread_over_partitions(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from sparkworks.operators.ordering import running_sum_within_key
+
+    rng = random.Random(9)
+    rows = [("hot" if i % 3 else f"k{i % 7}", i, rng.randint(1, 5)) for i in range(600)]
+    df = spark.createDataFrame(rows, "k string, v int, n int")
+    got = running_sum_within_key(df, "k", ["v"], "n", num_partitions=7)
+    w = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("k", "v", "n", F.sum("n").over(w).alias("_cum"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
