@@ -164,7 +164,8 @@ def review_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str | N
         model_dir = fresh_dir(spark, "review-model")
         train_rating_model(spark, data_dir, model_dir)
     out = out_dir or fresh_dir(spark, "review-stream-scores")
-    run_scoring_stream(sources.table_stream(spark, data_dir, "reviews_raw"), model_dir, out)
+    stream = sources.table_stream(spark, data_dir, "reviews_raw", schema=rv.RAW_SCHEMA)
+    run_scoring_stream(stream, model_dir, out)
     return spark.read.parquet(f"{out}/scored")
 
 

@@ -25,6 +25,8 @@ from sparkworks.session import fresh_dir
 from sparkworks.sources.tables import read_table
 
 RAW_COLUMNS = [f"_c{i}" for i in range(9)]
+# The export's declared schema: every field arrives as text.
+RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS)
 COUNT_COLUMNS = ["_c1", "_c3", "_c7"]
 # Columns whose nulls are filled with the lower median of the typed rows.
 FILL_COLUMNS = ["_c1", "_c3", "rating", "_c7", "year", "month", "day_of_week"]
@@ -58,7 +60,7 @@ def read_export(spark: SparkSession, path: str, header: bool = False, schema=Non
     """A CSV dataset written by this module, every field as text unless a schema
     is given; quoted multi-line text is allowed."""
     return (spark.read.options(**CSV_READ_OPTIONS).option("header", str(header).lower())
-            .schema(schema or ", ".join(f"{c} string" for c in RAW_COLUMNS)).csv(path))
+            .schema(schema or RAW_SCHEMA).csv(path))
 
 
 def type_reviews(raw: DataFrame) -> DataFrame:

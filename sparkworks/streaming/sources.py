@@ -21,15 +21,16 @@ FILE_SCHEMA = T.StructType([
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
     """The stored Parquet table ``<data_dir>/<name>.parquet`` read as a stream.
 
     Parquet part files are taken in modification-time order, oldest first, and
     a checkpointed query never takes a file twice. The schema comes from the
-    table's footers, not from sampling rows.
+    table's footers unless it is declared, never from sampling rows.
     """
     base = data_dir.rstrip("/")
-    schema = spark.read.parquet(f"{base}/{name}.parquet").schema
+    if schema is None:
+        schema = spark.read.parquet(f"{base}/{name}.parquet").schema
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
