@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkworks.functions.messages import csv_fields, encode_json, is_json_object, json_string_value
 from sparkworks.functions.parsing import parse_decimal, parse_dmy_hm
 from sparkworks.functions.text import utf8_text
-from sparkworks.operators.ordering import global_row_number
+from sparkworks.operators.ordering import global_row_number, previous_within_key
 from sparkworks.session import fresh_dir
 from sparkworks.sources.tables import read_table
 from sparkworks.streaming import sinks, sources
@@ -115,6 +115,30 @@ def order_amount_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return amount_by_product(orders_typed(spark, data_dir))
 
 
+def late_messages(messages: DataFrame) -> DataFrame:
+    """``(msg_offset, msg_timestamp, newest_before, late_by_seconds)`` for every
+    message whose record time is earlier than the newest record time of all
+    lower offsets: the arrivals a watermark has to allow for.
+
+    The running maximum over offset order is computed range-partitioned (all
+    rows form one ordered sequence spread over many tasks, with each
+    partition's boundary value carried forward), not by a window over the
+    whole table in one task.
+    """
+    rows = messages.select(F.lit(0).alias("_all"), "msg_offset",
+                           F.col("msg_timestamp").cast("timestamp_ntz").alias("msg_timestamp"))
+    near = previous_within_key(rows, "_all", ["msg_offset"], "msg_timestamp")
+    late = near.where(F.col("msg_timestamp") < F.col("_prev_max"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("msg_timestamp"), F.col("_prev_max"))
+    return late.select("msg_offset", "msg_timestamp", F.col("_prev_max").alias("newest_before"),
+                       (micros.cast("double") / F.lit(1e6)).alias("late_by_seconds"))
+
+
+def order_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages that arrived behind a newer record time, and by how much."""
+    return late_messages(_messages(spark, data_dir))
+
+
 def run_parse_stream(messages: DataFrame, out_dir: str, timeout_s: float | None = None) -> None:
     """Parse a message stream: rows go to ``<out_dir>/parsed`` and malformed
     messages, with their raw text, to ``<out_dir>/quarantine``. Each micro-batch
@@ -353,3 +377,12 @@ SELECT order_product_name, order_card_type, CAST(count(*) AS BIGINT) AS n_orders
        sum(order_amount) AS total_amount, avg(order_amount) AS mean_amount
 FROM typed WHERE order_amount IS NOT NULL GROUP BY ALL
 """
+
+ORDER_LATE_MESSAGES_SQL = """
+SELECT msg_offset, msg_timestamp, newest_before,
+       CAST(epoch_us(newest_before) - epoch_us(msg_timestamp) AS DOUBLE) / 1e6 AS late_by_seconds
+FROM (SELECT msg_offset, msg_timestamp,
+        max(msg_timestamp) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+      FROM order_messages)
+WHERE msg_timestamp < newest_before
+"""

@@ -6,7 +6,8 @@ from tests.conftest import assert_same_rows, duck_for
 PAIRS = [(logs.log_action_counts, logs.LOG_ACTION_COUNTS_SQL),
          (orders.order_amount_by_product, orders.ORDER_AMOUNT_BY_PRODUCT_SQL),
          (reviews.review_rating_by_business, reviews.REVIEW_RATING_BY_BUSINESS_SQL),
-         (files.text_duplicate_files, files.TEXT_DUPLICATE_FILES_SQL)]
+         (files.text_duplicate_files, files.TEXT_DUPLICATE_FILES_SQL),
+         (orders.order_late_messages, orders.ORDER_LATE_MESSAGES_SQL)]
 
 
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
