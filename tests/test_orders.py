@@ -130,3 +130,24 @@ def test_replay_delivers_partial_batch_once(spark, tmp_path):
     more = msgs.union(spark.createDataFrame([(0, 0, base, None, b"y")], MSG_SCHEMA))
     again = sorted(tuple(r) for r in od.replay_batches(more, out, batch_size=3).collect())
     assert again == got  # delivered batches are never sent again
+
+
+def test_parse_stream_restart_keeps_each_message_once(spark, tmp_path):
+    src = tmp_path / "t" / "order_messages.parquet"
+    base = dt.datetime(2023, 3, 30)
+    # Made-up messages: one object, one CSV line sent as a JSON string, one truncated.
+    good = b'{"order_id": "1", "order_product_name": "Mug"}'
+    rows = [(1, good), (2, b'"1,Mug,Visa"'), (3, b'{"order_id": "3"')]
+    mk = lambda part: spark.createDataFrame([(o, 0, base, None, v) for o, v in part], MSG_SCHEMA)
+    mk(rows[:2]).coalesce(1).write.mode("append").parquet(str(src))
+    out = str(tmp_path / "out")
+    run = lambda: od.run_parse_stream(sources.table_stream(spark, str(tmp_path / "t"), "order_messages"), out)
+    run()
+    mk(rows[2:]).coalesce(1).write.mode("append").parquet(str(src))
+    run()
+    run()
+    parsed = spark.read.parquet(f"{out}/parsed").drop("batch_id")
+    got = sorted((r.msg_offset, r.order_id, r.malformed) for r in parsed.collect())
+    assert got == [(1, "1", False), (2, None, True), (3, None, True)]
+    bad = sorted((r.msg_offset, r.raw_text) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert bad == [(2, '"1,Mug,Visa"'), (3, '{"order_id": "3"')]
