@@ -7,6 +7,7 @@ from tests.conftest import assert_same_rows, duck_for
 
 
 def test_line_count_edges(spark):
+    # Made-up file contents, including deliberately invalid UTF-8 bytes.
     rows = [(b"",), (b"a\n",), (b"a\r\nb\r\n",), (b"\xc3\n\xff",), (b"one",)]
     df = spark.createDataFrame(rows, "c binary")
     got = [tuple(r) for r in df.select(line_count("c"), utf8_text("c")).collect()]
@@ -14,6 +15,7 @@ def test_line_count_edges(spark):
 
 
 def test_explode_keeps_positions(spark):
+    # Made-up files; the last one is deliberately not valid UTF-8.
     df = spark.createDataFrame([("p", b"a\r\n\nb"), ("q", b""), ("r", b"\xff\n")],
                                "path string, content binary")
     got = sorted(tuple(r) for r in fl.explode_lines(df).collect())

@@ -34,6 +34,7 @@ def test_query_matches_sql(spark, sf_dir, odd_dir, query, sql):
 
 def test_png_size_and_truncation(spark):
     good = png_bytes(31, 55)
+    # Deliberately truncated and mislabelled copies of the made-up image.
     df = spark.createDataFrame([(good,), (good[:30],), (good[:20],), (b"GIF89a" + good[6:],)], "c binary")
     got = [r[0] for r in df.select(png_size("c")).collect()]
     assert [tuple(g) if g else None for g in got] == [(31, 55), (31, 55), None, None]
