@@ -109,7 +109,8 @@ def file_arrival_line_counts(spark: SparkSession, data_dir: str, out_dir: str |
     """The arrival records of ``text_files`` consumed as a stream: each file's
     line count, reported once. Returns the committed output."""
     out = out_dir or fresh_dir(spark, "file-line-counts")
-    run_line_count_stream(sources.table_stream(spark, data_dir, "text_files"), out)
+    arrivals = sources.table_stream(spark, data_dir, "text_files", schema=sources.ARRIVAL_SCHEMA)
+    run_line_count_stream(arrivals, out)
     return spark.read.parquet(f"{out}/counts")
 
 

@@ -144,7 +144,9 @@ def image_model_running_metrics(spark: SparkSession, data_dir: str, out_dir: str
     """Per-model metrics kept up to date as model outputs stream in; returns
     each model's latest metrics."""
     out = out_dir or fresh_dir(spark, "image-running-metrics")
-    run_model_metrics_stream(sources.table_stream(spark, data_dir, "model_scores"),
+    scores = sources.table_stream(spark, data_dir, "model_scores",
+                                  schema="score_id bigint, path string, model_name string, scores array<float>")
+    run_model_metrics_stream(scores,
                              read_table(spark, data_dir, "model_classes"), out)
     return sinks.latest_per_key(spark.read.parquet(f"{out}/metrics"), ["model_name"])
 

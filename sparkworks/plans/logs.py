@@ -118,7 +118,8 @@ def log_histogram_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """The ``access_log`` table consumed as a stream of lines; returns the
     bucket counts after everything available has been consumed."""
     out = out_dir or fresh_dir(spark, "log-histogram-stream")
-    lines = sources.table_stream(spark, data_dir, "access_log", max_files_per_trigger)
+    lines = sources.table_stream(spark, data_dir, "access_log", max_files_per_trigger,
+                                 schema="line_id bigint, source_file string, line_no int, line string")
     run_histogram_stream(lines, out)
     return current_histogram(spark, out)
 

@@ -79,6 +79,11 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "order_messages")
 
 
+def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored order messages replayed as a topic, with the declared message schema."""
+    return sources.table_stream(spark, data_dir, "order_messages", schema=sources.MESSAGE_SCHEMA)
+
+
 def orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed order messages with their natural types."""
     return type_orders(parse_messages(_messages(spark, data_dir)))
@@ -159,7 +164,7 @@ def run_parse_stream(messages: DataFrame, out_dir: str, timeout_s: float | None
 def order_stream_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The order topic (here the stored message table) parsed as a stream."""
     out = out_dir or fresh_dir(spark, "order-parse-stream")
-    run_parse_stream(sources.table_stream(spark, data_dir, "order_messages"), out)
+    run_parse_stream(_message_stream(spark, data_dir), out)
     return spark.read.parquet(f"{out}/parsed").drop("batch_id")
 
 
@@ -175,7 +180,7 @@ def run_window_count_stream(messages: DataFrame, out_dir: str, timeout_s: float
 def order_stream_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Messages per 10 s window sliding by 5 s, by record time, from a stream."""
     out = out_dir or fresh_dir(spark, "order-window-stream")
-    run_window_count_stream(sources.table_stream(spark, data_dir, "order_messages"), out)
+    run_window_count_stream(_message_stream(spark, data_dir), out)
     return sinks.latest_per_key(spark.read.parquet(f"{out}/updates"), ["window_start"])
 
 
@@ -202,7 +207,7 @@ def order_window_counts_watermarked(spark: SparkSession, data_dir: str, out_dir:
                                     lateness: str = "1 minute") -> DataFrame:
     """Closed sliding windows of the order stream, late messages beyond the limit dropped."""
     out = out_dir or fresh_dir(spark, "order-window-watermarked")
-    run_watermarked_window_stream(sources.table_stream(spark, data_dir, "order_messages"), out, lateness)
+    run_watermarked_window_stream(_message_stream(spark, data_dir), out, lateness)
     return spark.read.parquet(f"{out}/windows")
 
 

@@ -11,6 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Columns of a message record, as the stored message tables and the Kafka
+# reader below name them.
+MESSAGE_SCHEMA = ("msg_offset bigint, msg_partition int, msg_timestamp timestamp_ntz, "
+                  "msg_key binary, msg_value binary")
+# Columns of an arrived-file record as stored in tables.
+ARRIVAL_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
+
 # Columns of a file-arrival record, as Spark's binaryFile source produces them.
 FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
