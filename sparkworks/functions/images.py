@@ -78,3 +78,27 @@ def channels_last_bytes(content, channels: int, height: int, width: int) -> Colu
     planes = [F.split(F.substring(latin, k * plane + 1, plane), "", -1).alias(f"p{k}") for k in range(channels)]
     zipped = F.arrays_zip(*planes)
     return F.flatten(F.transform(zipped, lambda px: F.array(*[F.ascii(px[f"p{k}"]) for k in range(channels)])))
+
+
+def interleaved_to_rgb(data, channels) -> Column:
+    """Pixel bytes stored B, G, R (optionally with alpha, or a single gray
+    channel) per pixel, as R, G, B bytes.
+
+    The bytes are read as Latin-1 text (one character per byte); three or four
+    regular-expression passes pick each channel, so the work is linear in the
+    image size and stays in the JVM.
+    """
+    latin = F.decode(as_col(data), "ISO-8859-1")
+    n = as_col(channels)
+
+    def pick(k: int, width: int) -> Column:
+        return F.regexp_extract_all(latin, F.lit("(?s)" + "(.)" * width), k)
+
+    def to_rgb(width: int) -> Column:
+        zipped = F.arrays_zip(pick(3, width).alias("r"), pick(2, width).alias("g"), pick(1, width).alias("b"))
+        return F.flatten(F.transform(zipped, lambda px: F.array(px["r"], px["g"], px["b"])))
+
+    gray = F.transform(F.split(latin, "", -1), lambda ch: F.array_repeat(ch, 3))
+    chars = (F.when(n == 3, to_rgb(3)).when(n == 4, to_rgb(4))
+             .when(n == 1, F.flatten(F.filter(gray, lambda a: F.get(a, 0) != F.lit("")))))
+    return F.encode(F.array_join(chars, ""), "ISO-8859-1")
