@@ -287,6 +287,26 @@ def review_rating_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_by_business(_typed(spark, data_dir))
 
 
+def top_terms_by_rating(typed: DataFrame, k: int = 10) -> DataFrame:
+    """``(rating, rank, term, n)``: the ``k`` most used terms among distinct
+    reviews of each rating, ties by term. Counts combine per task before the
+    shuffle, and the rank filter lets Spark keep only the top ``k`` rows per
+    rating inside each task before the final ranking, so a rating with most of
+    the reviews sends no more than the others."""
+    reviews = typed.select("_c0", "review", "rating").distinct()
+    tokens = review_tokens_of(reviews).join(reviews.select("_c0", "rating").distinct(), "_c0")
+    counts = (tokens.select("rating", F.explode("tokens").alias("term"))
+              .groupBy("rating", "term").agg(F.count(F.lit(1)).alias("n")))
+    ranked = counts.withColumn("rank", F.row_number().over(
+        Window.partitionBy("rating").orderBy(F.desc("n"), F.asc("term"))))
+    return ranked.where(F.col("rank") <= k).select("rating", F.col("rank").cast("int").alias("rank"), "term", "n")
+
+
+def review_top_terms_by_rating(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten most used terms of each rating."""
+    return top_terms_by_rating(_typed(spark, data_dir), k)
+
+
 def write_export_csv(raw: DataFrame, dst: str) -> None:
     """Write a new headerless CSV dataset (never over an existing folder) that reads back field for field with
     ``read_export``: nulls, empty strings, blanks, quotes, commas and line
@@ -387,3 +407,11 @@ SELECT _c4 AS business_id, CAST(count(*) AS BIGINT) AS n_reviews, avg(rating) AS
   CAST(count(*) FILTER (WHERE rating BETWEEN 4 AND 5) AS BIGINT) AS n_high
 FROM (SELECT DISTINCT _c0, _c4, rating FROM typed) GROUP BY _c4
 """
+REVIEW_TOP_TERMS_BY_RATING_SQL = _TYPED_CTE + """
+, rated AS (SELECT DISTINCT _c0, rating FROM typed)
+SELECT rating, CAST(rk AS INTEGER) AS rank, term, n FROM (
+  SELECT r.rating, t.term, CAST(count(*) AS BIGINT) AS n,
+    row_number() OVER (PARTITION BY r.rating ORDER BY count(*) DESC, t.term) AS rk
+  FROM (SELECT _c0, unnest(tokens) AS term FROM tokens) t JOIN rated r USING (_c0)
+  GROUP BY r.rating, t.term) WHERE rk <= 10
+"""

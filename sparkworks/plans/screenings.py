@@ -118,6 +118,21 @@ def compare_classifiers(rows: DataFrame, parallelism: int = 6) -> DataFrame:
     return spark.createDataFrame(results, "scaler string, classifier string, accuracy double")
 
 
+def outcome_profile(typed: DataFrame) -> DataFrame:
+    """``(outcome, measurement, n, mean, stddev)``: per outcome label (null
+    included) and measurement, the non-null count, mean and sample standard
+    deviation, all in one aggregate pass."""
+    aggs = []
+    for c in MEASUREMENTS:
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"n__{c}"), F.avg(x).alias(f"mean__{c}"), F.stddev_samp(x).alias(f"sd__{c}")]
+    per = typed.groupBy("outcome").agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(c).alias("measurement"), F.col(f"n__{c}").alias("n"),
+                              F.col(f"mean__{c}").alias("mean"), F.col(f"sd__{c}").alias("stddev"))
+                     for c in MEASUREMENTS])
+    return per.select("outcome", F.inline(rows))
+
+
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_screenings(read_table(spark, data_dir, "screenings"))
 
@@ -159,6 +174,11 @@ def screening_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFram
     return stats.pearson_matrix(rows, MEASUREMENTS + ["outcome"])
 
 
+def screening_outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and deviation of each measurement per outcome label."""
+    return outcome_profile(_typed(spark, data_dir))
+
+
 def screening_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of two scalers times three classifiers."""
     return compare_classifiers(usable(_typed(spark, data_dir)))
@@ -201,3 +221,6 @@ FROM (SELECT *, sqrt({}) AS norm FROM usable)
            " + ".join(f"CAST({c} AS DOUBLE) * {c}" for c in MEASUREMENTS))
 SCREENING_CORRELATION_MATRIX_SQL = _SCREENING_CTE + ", src AS (SELECT * REPLACE (CAST(outcome AS DOUBLE) AS outcome) FROM usable)" + \
     stats.pearson_sql([(a, b) for a in MEASUREMENTS + ["outcome"] for b in MEASUREMENTS + ["outcome"]], "src")
+SCREENING_OUTCOME_PROFILE_SQL = _SCREENING_CTE + "\nUNION ALL\n".join(
+    f"SELECT outcome, '{c}' AS measurement, CAST(count({c}) AS BIGINT) AS n, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev FROM typed GROUP BY outcome" for c in MEASUREMENTS)

@@ -1,13 +1,15 @@
 import pytest
 
-from sparkworks.plans import files, logs, orders, reviews
+from sparkworks.plans import files, logs, orders, reviews, screenings
 from tests.conftest import assert_same_rows, duck_for
 
 PAIRS = [(logs.log_action_counts, logs.LOG_ACTION_COUNTS_SQL),
          (orders.order_amount_by_product, orders.ORDER_AMOUNT_BY_PRODUCT_SQL),
          (reviews.review_rating_by_business, reviews.REVIEW_RATING_BY_BUSINESS_SQL),
          (files.text_duplicate_files, files.TEXT_DUPLICATE_FILES_SQL),
-         (orders.order_late_messages, orders.ORDER_LATE_MESSAGES_SQL)]
+         (orders.order_late_messages, orders.ORDER_LATE_MESSAGES_SQL),
+         (reviews.review_top_terms_by_rating, reviews.REVIEW_TOP_TERMS_BY_RATING_SQL),
+         (screenings.screening_outcome_profile, screenings.SCREENING_OUTCOME_PROFILE_SQL)]
 
 
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
