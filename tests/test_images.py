@@ -58,3 +58,30 @@ def test_read_image_tree(spark, tmp_path):
     cat = im.catalog(im.read_image_files(spark, str(tmp_path)))
     got = sorted((r.path.rsplit("/", 1)[-1], r.label, tuple(r.size)) for r in cat.collect())
     assert got == [("a.png", "cat", (3, 2)), ("b.png", "", (3, 2))]
+
+
+def test_running_model_metrics_restart(spark, sf_dir, tmp_path):
+    from sparkworks.streaming import sinks, sources
+
+    scores = spark.read.parquet(f"{sf_dir}/model_scores.parquet")
+    classes = spark.read.parquet(f"{sf_dir}/model_classes.parquet")
+    src = tmp_path / "t" / "model_scores.parquet"
+    parts = scores.randomSplit([0.4, 0.3, 0.3], seed=5)
+    parts[0].coalesce(1).write.mode("append").parquet(str(src))
+    out = str(tmp_path / "out")
+
+    def run():
+        stream = sources.table_stream(spark, str(tmp_path / "t"), "model_scores", max_files_per_trigger=1)
+        im.run_model_metrics_stream(stream, classes, out)
+
+    run()
+    for p in parts[1:]:
+        p.coalesce(1).write.mode("append").parquet(str(src))
+    run()
+    run()
+    got = {r.model_name: (r.n, round(r.accuracy, 9), round(r.weighted_f1, 9))
+           for r in sinks.latest_per_key(spark.read.parquet(f"{out}/metrics"), ["model_name"]).collect()}
+    want = {r.model_name: (r.n, round(r.accuracy, 9), round(r.weighted_f1, 9))
+            for r in im.model_metrics(im.top_class(scores, classes)).collect()}
+    assert got == want
+    assert spark.read.parquet(f"{out}/metrics").select("batch_id").distinct().count() == 3
