@@ -19,9 +19,15 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def build_session(app_name: str = "sparkworks", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
-                  driver_memory: str | None = None) -> SparkSession:
+                  driver_memory: str | None = None,
+                  arrow_batch_rows: int = 256) -> SparkSession:
     """A session with the settings every job here assumes: UTC clock, AQE on
-    (runtime coalescing and skew-join splitting), ANSI on and no web UI."""
+    (runtime coalescing and skew-join splitting), ANSI on and no web UI.
+
+    ``arrow_batch_rows`` bounds the rows per Arrow batch sent to Python
+    workers. The only Python work here is on images, whose rows are large, so
+    the default is far below Spark's 10,000.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -34,6 +40,7 @@ def build_session(app_name: str = "sparkworks", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(arrow_batch_rows))
     )
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
