@@ -313,7 +313,10 @@ def generate_orders(categories: DataFrame, n: int = 1000, seed: int = 0,
             one.select(F.col("ix").alias(f"_{name}_ix"), *fields), f"_{name}_ix", "left").drop(f"_{name}_ix")
     amount_cents = F.pmod(F.xxhash64(F.lit(seed), F.lit("amount"), F.col("order_id")), F.lit(99001)) + 1000
     back = F.pmod(F.xxhash64(F.lit(seed), F.lit("time"), F.col("order_id")), F.lit(9999)) + 1
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    t = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    # Built from its fields, so neither the Python nor the session time zone moves it.
+    as_of_ts = F.make_timestamp_ntz(F.lit(t.year), F.lit(t.month), F.lit(t.day), F.lit(t.hour),
+                                    F.lit(t.minute), F.lit(t.second))
     return out.select(
         "order_id", "order_product_name", "order_card_type",
         F.bround(amount_cents / F.lit(100.0), 2).alias("order_amount"),
