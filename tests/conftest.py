@@ -25,7 +25,7 @@ def spark():
     from sparkworks.session import build_session
 
     scratch = tempfile.mkdtemp(prefix="sparkworks-tests-")
-    s = build_session("sparkworks-tests", master="local[4]", shuffle_partitions=8,
+    s = build_session("sparkworks-tests", master="local[*]", shuffle_partitions=8,
                       checkpoint_dir=scratch)
     s.sparkContext.setLogLevel("ERROR")
     yield s
