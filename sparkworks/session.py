@@ -15,18 +15,42 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+MIB = 1 << 20
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * MIB,
+                   max_shuffle_partitions: int = 200_000) -> dict[str, str]:
+    """Partition settings sized to the data a job reads.
+
+    Scans split files into pieces of ``partition_bytes``; shuffles start with
+    enough partitions that each holds about ``partition_bytes`` of input (AQE
+    then merges small ones and splits skewed ones against the same target), so
+    a task's share fits executor memory whether the input is gigabytes or
+    hundreds of terabytes.
+    """
+    parts = max(8, min(max_shuffle_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
 
 def build_session(app_name: str = "sparkworks", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
                   driver_memory: str | None = None,
-                  arrow_batch_rows: int = 256) -> SparkSession:
+                  arrow_batch_rows: int = 256,
+                  expected_input_bytes: int | None = None) -> SparkSession:
     """A session with the settings every job here assumes: UTC clock, AQE on
     (runtime coalescing and skew-join splitting), ANSI on and no web UI.
 
     ``arrow_batch_rows`` bounds the rows per Arrow batch sent to Python
     workers. The only Python work here is on images, whose rows are large, so
-    the default is far below Spark's 10,000.
+    the default is far below Spark's 10,000. ``expected_input_bytes`` sizes
+    scan and shuffle partitions with ``scale_settings``; an explicit
+    ``shuffle_partitions`` wins over it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -44,6 +68,9 @@ def build_session(app_name: str = "sparkworks", master: str | None = None,
     )
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
+    if expected_input_bytes:
+        for k, v in scale_settings(expected_input_bytes).items():
+            builder = builder.config(k, v)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:

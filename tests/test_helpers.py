@@ -35,3 +35,14 @@ def test_readers(spark, tmp_path):
     (tmp_path / "c.csv").write_text('h1,h2\n1,"a ""q"",\nb"\n')
     rows = read_csv_header(spark, str(tmp_path / "c.csv"), names=["x", "y"]).collect()
     assert [tuple(r) for r in rows] == [("1", 'a "q",\nb')]
+
+
+def test_scale_settings():
+    from sparkworks.session import MIB, scale_settings
+
+    small = scale_settings(10 * MIB)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    big = scale_settings(100 * (1 << 40))  # 100 TiB
+    assert big["spark.sql.shuffle.partitions"] == "200000"
+    mid = scale_settings(1 << 40)  # 1 TiB at 256 MiB per partition
+    assert mid["spark.sql.shuffle.partitions"] == "4096"
