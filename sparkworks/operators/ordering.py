@@ -1,44 +1,91 @@
 """Global ordering helpers that stay distributed.
 
 A window with an ``orderBy`` but no ``partitionBy`` moves every row into one
-task. ``global_row_number`` numbers rows in a total order without that: rows are
-range-partitioned on the order and sorted inside each partition, each
-partition's size is counted (one small row per partition reaches the driver),
-and a row's number is its partition's offset plus its position inside the
-partition.
+task, and a window partitioned by a key moves each key's rows into one task.
+These helpers avoid both: rows are range-partitioned on the order, which
+spreads even a single huge key over many partitions; the work runs inside each
+partition; and whatever crosses a partition boundary (a row count, a running
+value) comes from one small row per partition. Those per-partition values are
+applied through a join on the partition id. That table has exactly one row per
+partition, a size known in advance, so it is broadcast.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
+def _ranged(df: DataFrame, order: list, n: int) -> DataFrame:
+    """Range-partitioned, sorted within partitions, tagged with the partition
+    id and persisted, so every pass over it sees the same partitions."""
+    return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+            .withColumn("_pid", F.spark_partition_id())
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def _per_partition(spark, rows: list[tuple], fields: list[T.StructField]) -> DataFrame:
+    """A broadcast table of one row per partition (its size is the partition count)."""
+    schema = T.StructType([T.StructField("_pid", T.IntegerType(), False), *fields])
+    return F.broadcast(spark.createDataFrame(rows, schema))
+
+
+def global_row_number(df: DataFrame, order: list, name: str = "row_number",
                       num_partitions: int | None = None) -> DataFrame:
     """``df`` with a 1-based ``name`` column numbering rows in ``order``.
 
-    The sorted, range-partitioned rows are persisted so the counting pass and
-    the numbering pass see the same partitions. Rows equal in every ordering
-    column get consecutive numbers in an unspecified order.
+    Each partition's size is counted (one row per partition reaches the
+    driver); a row's number is its partition's offset plus its position inside
+    the partition. Rows equal in every ordering column get consecutive numbers
+    in an unspecified order.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    sizes = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ranged = _ranged(df, order, n).withColumn("_mono", F.monotonically_increasing_id())
+    sizes = sorted((r["_pid"], r["n"]) for r in
+                   ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], 0
-    for pid in range(max(sizes, default=-1) + 1):
-        offsets.append(running)
-        running += sizes.get(pid, 0)
-    offset_of = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]).cast("array<bigint>"),
-                             F.col("_pid") + 1)
+    for pid, size in sizes:
+        offsets.append((pid, running))
+        running += size
+    table = _per_partition(spark, offsets, [T.StructField("_off", T.LongType())])
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return ranged.withColumn(name, offset_of + local + F.lit(1)).drop("_pid", "_mono")
+    return (ranged.join(table, "_pid", "left")
+            .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + local + F.lit(1))
+            .drop("_pid", "_mono", "_off"))
+
+
+def _carry_over(spark, ranged: DataFrame, key: str, order: list[str], value: str, tail_agg,
+                combine, start):
+    """Walk the partitions in order and return, for each partition whose first
+    key continues from earlier partitions, ``(pid, first_key, carried...)``.
+
+    ``tail_agg`` aggregates ``value`` over each partition's rows of its last
+    key. ``combine(state, partition_row, tail)`` folds that into the running
+    state of a key that spans the partition; ``start(partition_row, tail)``
+    begins the state for a new key.
+    """
+    position = F.struct(F.col(key), *[F.col(c) for c in order])  # sorts as the rows do, nulls first
+    last_key = F.max_by(F.col(key), position)
+    bounds = ranged.groupBy("_pid").agg(
+        F.min_by(F.col(key), position).alias("first_key"), last_key.alias("last_key"),
+        F.max_by(F.col(value), position).alias("last_value")).collect()
+    tails = {r["_pid"]: r for r in (
+        ranged.join(ranged.groupBy("_pid").agg(last_key.alias(key)), ["_pid", key])
+        .groupBy("_pid").agg(tail_agg.alias("tail")).collect())}
+    carried, run_key, state = [], None, None
+    for r in sorted(bounds, key=lambda b: b["_pid"]):
+        pid = r["_pid"]
+        tail = tails[pid]["tail"] if pid in tails else None
+        if run_key is not None and r["first_key"] == run_key:
+            carried.append((pid, r["first_key"], *state))
+        if r["first_key"] == r["last_key"] == run_key:
+            state = combine(state, r, tail)
+        else:
+            run_key, state = r["last_key"], start(r, tail)
+    return carried
 
 
 def previous_within_key(df: DataFrame, key: str, order: list[str], value: str,
@@ -47,107 +94,57 @@ def previous_within_key(df: DataFrame, key: str, order: list[str], value: str,
     ``value`` within the same key (``_prev``) and the largest ``value`` of all
     earlier rows of that key (``_prev_max``); both null on a key's first row.
 
-    A window partitioned by key would put each key's rows in one task, so a key
-    holding a large share of the rows would hold up the whole job. Instead rows
-    are range-partitioned on ``(key, *order)``, which spreads a large key over
-    several partitions, and the window runs per partition. Each partition then
-    reports one row (its first and last key, and its last value and largest
-    value of its last key); from these the values a key carries into the next
-    partitions are worked out and applied.
+    The window runs per range partition; a key that runs on from earlier
+    partitions takes their last value and running maximum from the
+    per-partition table.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-    ranged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    ranged = _ranged(df, sort_cols, n)
     w = Window.partitionBy("_pid", key).orderBy(*sort_cols)
     local = ranged.select(
         *df.columns, "_pid",
         F.lag(value).over(w).alias("_lprev"),
         F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_lmax"))
-    position = F.struct(F.col(key), *[F.col(c) for c in order])  # sorts as the rows do, nulls first
-    last_key = F.max_by(F.col(key), position)
-    bounds = ranged.groupBy("_pid").agg(
-        F.min_by(F.col(key), position).alias("first_key"), last_key.alias("last_key"),
-        F.max_by(F.col(value), position).alias("last_value")).collect()
-    last_key_max = {r["_pid"]: r["m"] for r in (
-        ranged.join(ranged.groupBy("_pid").agg(last_key.alias(key)), ["_pid", key])
-        .groupBy("_pid").agg(F.max(value).alias("m")).collect())}
-    # Walk partitions in order, tracking the key that runs into the next one.
-    carry_prev, carry_max = {}, {}
-    run_key, run_last, run_max = None, None, None
-    for r in sorted(bounds, key=lambda b: b["_pid"]):
-        pid = r["_pid"]
-        if run_key is not None and r["first_key"] == run_key:
-            carry_prev[pid], carry_max[pid] = run_last, run_max
-        if r["last_key"] == run_key and r["first_key"] == run_key:
-            run_max = _max(run_max, last_key_max.get(pid))
-        else:
-            run_key, run_max = r["last_key"], last_key_max.get(pid)
-        run_last = r["last_value"]
-    if not carry_prev:
-        return local.withColumnsRenamed({"_lprev": "_prev", "_lmax": "_prev_max"}).drop("_pid")
-    pids = sorted(carry_prev)
-    first_of = {r["_pid"]: r["first_key"] for r in bounds}
-    carried = F.col("_pid").isin(pids) & (F.col(key) == _lookup(first_of, pids, "_pid"))
-    prev = F.when(carried & F.col("_lprev").isNull(), _lookup(carry_prev, pids, "_pid")).otherwise(F.col("_lprev"))
-    pmax = F.when(carried, F.greatest(F.col("_lmax"), _lookup(carry_max, pids, "_pid"))).otherwise(F.col("_lmax"))
-    return local.select(*df.columns, prev.alias("_prev"), pmax.alias("_prev_max"))
 
+    def bigger(a, b):
+        return b if a is None else a if b is None else max(a, b)
 
-def _max(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return max(a, b)
-
-
-def _lookup(values: dict, pids: list[int], pid_col: str) -> Column:
-    """A literal per partition id (at most one per partition), chosen by ``pid_col``."""
-    pairs = [x for pid in pids for x in (F.lit(pid), F.lit(values[pid]))]
-    return F.element_at(F.create_map(*pairs), F.col(pid_col))
+    carried = _carry_over(
+        spark, ranged, key, order, value, F.max(value),
+        combine=lambda st, r, tail: (r["last_value"], bigger(st[1], tail)),
+        start=lambda r, tail: (r["last_value"], tail))
+    vtype = df.schema[value].dataType
+    table = _per_partition(spark, carried, [T.StructField("_first", df.schema[key].dataType),
+                                            T.StructField("_cprev", vtype), T.StructField("_cmax", vtype)])
+    joined = local.join(table, "_pid", "left")
+    from_before = F.col("_first").isNotNull() & (F.col(key) == F.col("_first"))
+    prev = F.when(from_before & F.col("_lprev").isNull(), F.col("_cprev")).otherwise(F.col("_lprev"))
+    pmax = F.when(from_before, F.greatest(F.col("_lmax"), F.col("_cmax"))).otherwise(F.col("_lmax"))
+    return joined.select(*df.columns, prev.alias("_prev"), pmax.alias("_prev_max"))
 
 
 def running_sum_within_key(df: DataFrame, key: str, order: list[str], value: str,
                            num_partitions: int | None = None) -> DataFrame:
     """``df`` plus ``_cum``: the sum of ``value`` over the rows of the same key
-    up to and including this one, in ``order``.
-
-    Like ``previous_within_key``, rows are range-partitioned on ``(key,
-    *order)`` so a long key spreads over partitions; sums run per partition and
-    each partition reports one row (first and last key, and the sum of its last
-    key), from which the amount each key carries into later partitions follows.
-    """
+    up to and including this one, in ``order``. Sums run per range partition;
+    a key that runs on from earlier partitions adds their total for it from the
+    per-partition table."""
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-    ranged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    ranged = _ranged(df, sort_cols, n)
     w = Window.partitionBy("_pid", key).orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select(*df.columns, "_pid", F.sum(value).over(w).alias("_lcum"))
-    position = F.struct(F.col(key), *[F.col(c) for c in order])
-    bounds = ranged.groupBy("_pid").agg(F.min_by(F.col(key), position).alias("first_key"),
-                                        F.max_by(F.col(key), position).alias("last_key")).collect()
-    last_of = {r["_pid"]: r["last_key"] for r in bounds}
-    tail_sum = {r["_pid"]: r["s"] for r in (
-        ranged.where(F.col(key) == _lookup(last_of, sorted(last_of), "_pid"))
-        .groupBy("_pid").agg(F.sum(value).alias("s")).collect())} if last_of else {}
-    carry, run_key, run_sum = {}, None, 0
-    for r in sorted(bounds, key=lambda b: b["_pid"]):
-        pid = r["_pid"]
-        if run_key is not None and r["first_key"] == run_key:
-            carry[pid] = run_sum
-        if r["first_key"] == r["last_key"] == run_key:
-            run_sum += tail_sum.get(pid) or 0
-        else:
-            run_key, run_sum = r["last_key"], tail_sum.get(pid) or 0
-    if not carry:
-        return local.withColumnRenamed("_lcum", "_cum").drop("_pid")
-    pids = sorted(carry)
-    first_of = {r["_pid"]: r["first_key"] for r in bounds}
-    carried = F.col("_pid").isin(pids) & (F.col(key) == _lookup(first_of, pids, "_pid"))
-    cum = F.when(carried, F.col("_lcum") + _lookup(carry, pids, "_pid")).otherwise(F.col("_lcum"))
-    return local.select(*df.columns, cum.alias("_cum"))
+    carried = _carry_over(
+        spark, ranged, key, order, value, F.sum(value),
+        combine=lambda st, r, tail: (st[0] + (tail or 0),),
+        start=lambda r, tail: (tail or 0,))
+    integral = isinstance(df.schema[value].dataType, T.IntegralType)
+    table = _per_partition(spark, carried, [T.StructField("_first", df.schema[key].dataType),
+                                            T.StructField("_carry", T.LongType() if integral else T.DoubleType())])
+    joined = local.join(table, "_pid", "left")
+    from_before = F.col("_first").isNotNull() & (F.col(key) == F.col("_first"))
+    cum = F.when(from_before, F.col("_lcum") + F.col("_carry")).otherwise(F.col("_lcum"))
+    return joined.select(*df.columns, cum.alias("_cum"))
