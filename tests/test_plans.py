@@ -8,6 +8,7 @@ import pytest
 from sparkworks.plans import dimension, files, images, logs, orders, review_model, reviews, screenings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+CROSS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 # Every job except the three pixel jobs, which decode and resize in NumPy by design.
 JOBS = [
@@ -40,9 +41,9 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_python_evaluation(spark, small_dir, job):
+def test_jvm_only_and_no_cross_joins(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
-    assert not [n for n in PYTHON_NODES if n in plan]
+    assert not [n for n in PYTHON_NODES + CROSS_JOINS if n in plan]
 
 
 def test_scans_are_pruned_and_filtered(spark, small_dir):
