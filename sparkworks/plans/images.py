@@ -34,12 +34,13 @@ def read_image_files(spark: SparkSession, root: str, glob: str = "*.png") -> Dat
             .withColumnRenamed("modificationTime", "modification_time"))
 
 
-def catalog(files: DataFrame, glob: str = "*.png", root: str = IMAGE_ROOT) -> DataFrame:
+def catalog(files: DataFrame, glob: str = "*.png", root: str = IMAGE_ROOT, size=png_size) -> DataFrame:
     """``(path, modification_time, label, size, content)`` of files matching
-    ``glob``; label is the folder below ``root``, size comes from the PNG header."""
+    ``glob``; label is the folder below ``root``; ``size`` reads the pixel size
+    from the bytes (the PNG header by default, in the JVM)."""
     return files.where(name_matches("path", glob)).select(
         "path", F.col("modification_time").cast("timestamp_ntz").alias("modification_time"),
-        label_below("path", root).alias("label"), png_size("content").alias("size"), "content")
+        label_below("path", root).alias("label"), size("content").alias("size"), "content")
 
 
 def top_class(scores: DataFrame, classes: DataFrame) -> DataFrame:
