@@ -83,10 +83,16 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str,
               .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    raw = reader.load()
-    return raw.selectExpr("offset AS msg_offset", "partition AS msg_partition",
-                          "CAST(timestamp AS TIMESTAMP_NTZ) AS msg_timestamp",
-                          "key AS msg_key", "value AS msg_value")
+    return kafka_columns(reader.load())
+
+
+def kafka_columns(records: DataFrame) -> DataFrame:
+    """Kafka source records ``(key, value, topic, partition, offset, timestamp,
+    ...)`` as message rows ``(msg_offset, msg_partition, msg_timestamp,
+    msg_key, msg_value)``; the record time keeps its wall-clock value."""
+    return records.selectExpr("offset AS msg_offset", "partition AS msg_partition",
+                              "CAST(timestamp AS TIMESTAMP_NTZ) AS msg_timestamp",
+                              "key AS msg_key", "value AS msg_value")
 
 
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

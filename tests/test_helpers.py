@@ -46,3 +46,22 @@ def test_scale_settings():
     assert big["spark.sql.shuffle.partitions"] == "200000"
     mid = scale_settings(1 << 40)  # 1 TiB at 256 MiB per partition
     assert mid["spark.sql.shuffle.partitions"] == "4096"
+
+
+def test_kafka_records_map_to_message_rows(spark):
+    import datetime as dt
+
+    from sparkworks.plans.orders import parse_messages
+    from sparkworks.streaming.sources import MESSAGE_SCHEMA, kafka_columns
+
+    schema = ("key binary, value binary, topic string, partition int, offset bigint, "
+              "timestamp timestamp, timestampType int")
+    # A made-up Kafka record as the Kafka source would deliver it.
+    rec = spark.createDataFrame([(None, b'{"order_id": "7"}', "orders", 3, 41, dt.datetime(2023, 3, 30, 1, 2, 3), 0)],
+                                schema)
+    msgs = kafka_columns(rec)
+    assert [(f.name, f.dataType.simpleString()) for f in msgs.schema.fields] == \
+        [tuple(p.split(" ")) for p in MESSAGE_SCHEMA.split(", ")]
+    row = parse_messages(msgs).first()
+    assert (row.msg_offset, row.order_id, row.malformed) == (41, "7", False)
+    assert row.msg_timestamp == dt.datetime(2023, 3, 30, 1, 2, 3)
