@@ -82,12 +82,18 @@ def round_changes(updates: DataFrame, as_of, date_col: str = "change_date") -> D
 
 def _open_summary(dim: DataFrame, key: str, value: str, start: str, end: str,
                   carry: list[str]) -> DataFrame:
-    """Per key: number of open versions and, for a single one, its start, value and carried columns."""
+    """Per key: number of open versions and, for a single one, its start, value
+    and carried columns.
+
+    Conditional aggregates rather than a filter: the summary then reads the
+    same deduplicated dimension as the join back, so Spark reuses one exchange
+    and scans the dimension once. Keys with only closed versions get 0.
+    """
+    is_open = F.col(end) == F.lit(OPEN_END)
     fields = [F.col(start).alias("o_start"), F.col(value).alias("o_value")] + \
              [F.col(c).alias(f"o_{c}") for c in carry]
-    return (dim.where(F.col(end) == F.lit(OPEN_END))
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n_open"), F.max(F.struct(*fields)).alias("o")))
+    return dim.groupBy(key).agg(F.count_if(is_open).alias("n_open"),
+                                F.max(F.when(is_open, F.struct(*fields))).alias("o"))
 
 
 def _change_summary(changes: DataFrame, key: str, new_value: str) -> DataFrame:
@@ -178,7 +184,7 @@ def rejected_changes(dim: DataFrame, changes: DataFrame, as_of, key: str = "cust
     rows = (changes.select(change_id, key, new_value).dropDuplicates([change_id])
             .join(opened, key, "left").join(summary, key, "left"))
     nv = F.col(new_value)
-    reason = (F.when(F.col("n_open").isNull(), F.lit("unknown_key"))
+    reason = (F.when(F.coalesce(F.col("n_open"), F.lit(0)) == 0, F.lit("unknown_key"))
               .when(F.col("n_open") > 1, F.lit("ambiguous_open"))
               .when(nv.isNull(), F.lit("null_value"))
               .when(~_differs(F.col("o.o_value"), nv), F.lit("unchanged"))
