@@ -29,7 +29,9 @@ JOBS = [
     screenings.screening_centered_features, screenings.screening_unit_norm_features,
     screenings.screening_correlation_matrix, images.image_catalog, images.image_top_class,
     images.image_modal_prediction, images.image_model_comparison, images.image_model_metrics,
-    images.tensor_channels_last, images.tensor_write_by_label,
+    images.tensor_channels_last, images.tensor_write_by_label, reviews.review_top_terms_by_rating,
+    screenings.screening_outcome_profile, dimension.dim_change_activity, images.image_label_counts,
+    images.image_model_running_metrics, orders.order_window_counts_watermarked,
 ]
 
 
