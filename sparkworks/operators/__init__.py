@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame building blocks: SCD2 change handling, one-pass
+statistics, classification metrics, range-partitioned ordering and filters."""

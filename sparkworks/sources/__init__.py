@@ -1,0 +1 @@
+"""Readers for stored tables, text lines and CSV datasets."""

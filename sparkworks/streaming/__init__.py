@@ -1,0 +1 @@
+"""Streaming sources with declared schemas and restart-safe sinks."""
