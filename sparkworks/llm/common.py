@@ -38,21 +38,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def map_texts(docs: DataFrame, text: str, keep: list[str], results: T.StructType,
-              work: Callable[[], Callable[[list[str]], list[list]]]) -> DataFrame:
+              work: Callable[[], Callable[..., list[list]]], beside: tuple[str, ...] = ()) -> DataFrame:
     """``row`` (the columns in ``keep``) and ``results`` for every row of ``docs``.
 
     ``work`` is called once per task and returns a function from the texts of a
-    batch (null read as empty) to one list of values per result field.
+    batch (null read as empty), and the values of the columns in ``beside``, to
+    one list of values per result field.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
-                       F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+                       F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"),
+                       *[F.col(f"`{c}`") for c in beside])
     fields = [(f.name, _ARROW[f.dataType.simpleString()]) for f in results.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = work()
         for batch in batches:
-            columns = each(batch.column(1).to_pylist())
+            columns = each(*[c.to_pylist() for c in batch.columns[1:]])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *[pa.array(v, kind) for v, (_, kind) in zip(columns, fields)]],
                 names=["row", *[name for name, _ in fields]])
