@@ -228,6 +228,24 @@ def redact(text: str, spans: list[int]) -> str:
     return "".join(out) + text[at:]
 
 
+def redact_texts(docs: DataFrame, field: SkipChainField, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``row`` (the columns in ``keep``) and ``redacted``, the text with what was found
+    replaced by its kind. A null text becomes an empty one."""
+    sent = docs.sparkSession.sparkContext.broadcast(field)
+
+    def work():
+        def each(texts: list[str]) -> list[list]:
+            out = []
+            for body in texts:
+                spans = pattern_spans(body)
+                every = sorted(spans + sent.value.added_spans(body, spans))
+                out.append(redact(body, [x for span in every for x in span]))
+            return [out]
+        return each
+
+    return map_texts(docs, text, keep or docs.columns, T.StructType([T.StructField("redacted", T.StringType())]), work)
+
+
 def _written(spans: str) -> str:
     """SQL for ``kind:start:end`` of each span, joined by commas."""
     names = ", ".join(f"'{k}'" for k in KINDS)
