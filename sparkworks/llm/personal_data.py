@@ -160,7 +160,7 @@ def _evidence(texts: list[str]) -> Counter:
 
 
 def fit_field(docs: DataFrame, text: str = "text", key: str = "doc_id", sample: int = 5000, missed: float = 0.02,
-              agree: float = 6.0) -> SkipChainField:
+              agree: float = 9.0) -> SkipChainField:
     """Estimate the potentials from what the patterns find in at most ``sample``
     documents, chosen by a hash of ``key``. ``missed`` is the assumed share of
     personal data that the patterns miss; ``agree`` the log odds that linked words
