@@ -11,8 +11,9 @@ from sparkworks.functions.common import as_col
 
 # One CSV field after its leading comma: a double-quoted field (quotes doubled
 # inside) or a run of non-comma characters. Lines get a comma in front, so every
-# field, the first included, consumes the comma before it.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# field, the first included, consumes the comma before it. The possessive repeat
+# keeps the matcher's stack flat however long a field is.
+_CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 
 
 def json_object_fields(text, fields: list[str]) -> dict[str, Column]:
@@ -28,8 +29,16 @@ def json_object_fields(text, fields: list[str]) -> dict[str, Column]:
 
 
 def is_json_object(text) -> Column:
-    """True when the text is a JSON object; false for anything else, null included."""
-    return F.coalesce(F.json_object_keys(as_col(text)).isNotNull(), F.lit(False))
+    """True when the text is one JSON object and nothing else; false otherwise, null included.
+
+    Parsers stop after the first value and ignore what follows, so the text is
+    also read as the only item of an array and as the only member of an object:
+    no text with something after its object passes both."""
+    t, strict = as_col(text), {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+    item = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<struct<x: string>>", strict)
+    member = F.from_json(F.concat(F.lit('{"x":'), t, F.lit("}")), "struct<x: struct<x: string>>", strict)
+    return F.coalesce(F.json_object_keys(t).isNotNull() & (F.size(item) == 1) & item[0].isNotNull()
+                      & member["x"].isNotNull(), F.lit(False))
 
 
 def json_string_value(text) -> Column:

@@ -46,7 +46,7 @@ def parse_dmy_date(text) -> Column:
     """A ``dd-MM-yyyy`` text as a date; null when malformed or not a real date
     (``31-02-1991``)."""
     t = as_col(text)
-    return F.when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"),
+    return F.when(t.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"),
                   F.try_to_date(t, "dd-MM-yyyy"))
 
 
@@ -58,7 +58,7 @@ def parse_timestamp_exact(text, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """
     if pattern != "yyyy-MM-dd HH:mm:ss":
         return F.try_to_timestamp(as_col(text), F.lit(pattern)).cast("timestamp_ntz")
-    rx = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+    rx = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
     t = as_col(text)
     parts = [F.regexp_extract(t, rx, i).cast("int") for i in range(1, 7)]
     return F.when(t.rlike(rx), F.try_make_timestamp_ntz(*parts))
@@ -66,7 +66,7 @@ def parse_timestamp_exact(text, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 def parse_dmy_hm(text) -> Column:
     """A ``dd-MM-yyyy HH:mm`` text as a zone-less timestamp; anything else is null."""
-    rx = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+    rx = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
     t = as_col(text)
     day, month, year, hour, minute = [F.regexp_extract(t, rx, i).cast("int") for i in range(1, 6)]
     return F.when(t.rlike(rx),

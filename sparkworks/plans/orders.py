@@ -51,7 +51,7 @@ def type_orders(parsed: DataFrame) -> DataFrame:
     oid = F.col("order_id")
     return parsed.where(~F.col("malformed")).select(
         "msg_offset",
-        F.when(oid.rlike(r"^[+-]?[0-9]+$"), oid.try_cast("bigint")).alias("order_id"),
+        F.when(oid.rlike(r"^[+-]?[0-9]+\z"), oid.try_cast("bigint")).alias("order_id"),
         "order_product_name", "order_card_type",
         F.bround(parse_decimal("order_amount"), 2).alias("order_amount"),
         parse_dmy_hm("order_datetime").alias("order_datetime"),
@@ -203,11 +203,27 @@ def run_watermarked_window_stream(messages: DataFrame, out_dir: str, lateness: s
     sinks.run_available(writer, timeout_s)
 
 
+def stream_by_offset(messages: DataFrame, slices: int = 8) -> DataFrame:
+    """Stored messages as a stream that delivers them in ``slices`` micro-batches by
+    offset, as a topic would. A watermark only moves between micro-batches, so a table
+    read in one would never show a message as late. The slices are written one after
+    the other, since a file stream follows modification times."""
+    spark = messages.sparkSession
+    files, out = spark.sparkContext.defaultParallelism, fresh_dir(spark, "messages-by-offset")
+    cuts = messages.approxQuantile("msg_offset", [i / slices for i in range(1, slices)], 0.01)
+    bounds = [None, *sorted(set(cuts)), None]
+    for low, high in zip(bounds, bounds[1:]):
+        part = messages if low is None else messages.where(F.col("msg_offset") > low)
+        part = part if high is None else part.where(F.col("msg_offset") <= high)
+        part.repartition(files).write.mode("append").parquet(out)
+    return sources.parquet_stream(spark, out, max_files_per_trigger=files)
+
+
 def order_window_counts_watermarked(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                     lateness: str = "1 minute") -> DataFrame:
     """Closed sliding windows of the order stream, late messages beyond the limit dropped."""
     out = out_dir or fresh_dir(spark, "order-window-watermarked")
-    run_watermarked_window_stream(_message_stream(spark, data_dir), out, lateness)
+    run_watermarked_window_stream(stream_by_offset(_messages(spark, data_dir)), out, lateness)
     return spark.read.parquet(f"{out}/windows")
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (CountVectorizer, IndexToString, RegexTokenizer, StopWordsRemover,
+from pyspark.ml.feature import (HashingTF, IndexToString, RegexTokenizer, StopWordsRemover,
                                 StringIndexer, VectorAssembler)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +45,11 @@ def model_rows(typed: DataFrame, index: DataFrame, fills: DataFrame) -> DataFram
     return prepared.withColumn("part", split_part())
 
 
+#: Terms are counted in this many hash buckets. Terms that meet in one are counted
+#: together; none is dropped, and no vocabulary is held on the driver.
+TERM_BUCKETS = 1 << 17
+
+
 def feature_pipeline() -> Pipeline:
     """Text to term counts (same tokens as the token job), then one vector with
     the numeric columns."""
@@ -52,7 +57,7 @@ def feature_pipeline() -> Pipeline:
         RegexTokenizer(inputCol="review", outputCol="words", pattern=rv.TOKEN_SEPARATOR, gaps=True,
                        toLowercase=True, minTokenLength=1),
         StopWordsRemover(inputCol="words", outputCol="terms", stopWords=rv.STOP_WORDS, caseSensitive=True),
-        CountVectorizer(inputCol="terms", outputCol="term_counts"),
+        HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=TERM_BUCKETS),
         VectorAssembler(inputCols=["term_counts", *NUMERIC_FEATURES], outputCol="features"),
     ])
 
@@ -104,10 +109,26 @@ def train_rating_model(spark: SparkSession, data_dir: str, model_dir: str) -> Da
     return stored
 
 
+_TRAINED: dict[tuple[str, str], str] = {}
+
+
+def trained_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of a rating model trained on ``data_dir``: trained on first use and
+    shared by the later jobs of the application."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _TRAINED:
+        model_dir = fresh_dir(spark, "review-model")
+        train_rating_model(spark, data_dir, model_dir)
+        _TRAINED[key] = model_dir
+    return _TRAINED[key]
+
+
 def review_rating_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train the rating classifier and return held-out predictions; models,
     preparation state and metrics are saved under ``model_dir``."""
-    return train_rating_model(spark, data_dir, model_dir or fresh_dir(spark, "review-model"))
+    if model_dir is not None:
+        return train_rating_model(spark, data_dir, model_dir)
+    return spark.read.parquet(f"{trained_model(spark, data_dir)}/held_out_predictions")
 
 
 def score_with_saved(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
@@ -130,10 +151,7 @@ def score_with_saved(spark: SparkSession, data_dir: str, model_dir: str) -> Data
 def review_model_reload_score(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score held-out reviews with the saved models, loaded by path (trained
     first when no model folder is given)."""
-    if model_dir is None:
-        model_dir = fresh_dir(spark, "review-model")
-        train_rating_model(spark, data_dir, model_dir)
-    return score_with_saved(spark, data_dir, model_dir)
+    return score_with_saved(spark, data_dir, model_dir or trained_model(spark, data_dir))
 
 
 def scoring_stream(raw_stream: DataFrame, model_dir: str) -> DataFrame:
@@ -160,9 +178,7 @@ def run_scoring_stream(raw_stream: DataFrame, model_dir: str, out_dir: str,
 def review_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """The raw review export consumed as a stream and scored once per review."""
-    if model_dir is None:
-        model_dir = fresh_dir(spark, "review-model")
-        train_rating_model(spark, data_dir, model_dir)
+    model_dir = model_dir or trained_model(spark, data_dir)
     out = out_dir or fresh_dir(spark, "review-stream-scores")
     stream = sources.table_stream(spark, data_dir, "reviews_raw", schema=rv.RAW_SCHEMA)
     run_scoring_stream(stream, model_dir, out)

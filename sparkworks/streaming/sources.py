@@ -6,8 +6,6 @@ data is sampled to infer one.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,31 +25,36 @@ FILE_SCHEMA = T.StructType([
 ])
 
 
+#: File sources forget, and never take, files this much older than the newest one
+#: seen. No file is: late and restored files keep their old modification time.
+NEVER_TOO_OLD = "365000d"
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
     """The stored Parquet table ``<data_dir>/<name>.parquet`` read as a stream.
 
     Parquet part files are taken in modification-time order, oldest first, and
-    a checkpointed query never takes a file twice. The schema comes from the
+    a checkpointed query never takes a file twice, nor leaves one out for its age.
+    The table may lie in any storage that Spark reads. The schema comes from the
     table's footers unless it is declared, never from sampling rows.
     """
     base = data_dir.rstrip("/")
-    if schema is None:
-        schema = spark.read.parquet(f"{base}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).format("parquet")
+    path = f"{base}/{name}.parquet"
+    table = spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
+    reader = spark.readStream.schema(table.schema).format("parquet").option("maxFileAge", NEVER_TOO_OLD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # A file stream watches a folder; a table stored as a single file is picked
     # out of its folder by name.
-    path = f"{base}/{name}.parquet"
-    if os.path.isdir(path):
-        return reader.load(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").load(base)
+    if any(f.endswith(f"/{name}.parquet") for f in table.inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}.parquet").load(base)
+    return reader.load(path)
 
 
 def file_arrivals(spark: SparkSession, root: str, glob: str | None = None,
                   max_files_per_trigger: int | None = None,
-                  max_file_age: str = "3650d") -> DataFrame:
+                  max_file_age: str = NEVER_TOO_OLD) -> DataFrame:
     """Newly arrived files under ``root`` (any depth) as ``(path,
     modificationTime, length, content)`` rows, oldest first.
 
@@ -98,7 +101,8 @@ def kafka_columns(records: DataFrame) -> DataFrame:
 def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder another query writes to, read as a stream with the
     schema of what is already there."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).format("parquet")
+    reader = (spark.readStream.schema(spark.read.parquet(path).schema).format("parquet")
+              .option("maxFileAge", NEVER_TOO_OLD))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
