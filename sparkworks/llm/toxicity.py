@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,8 @@ from sparkworks.sources.tables import read_table
 
 #: Word beginnings of these lengths are features beside the whole word.
 PREFIXES = (4, 5, 6)
+#: Features are chosen by counts in this many buckets.
+FEATURE_BUCKETS = 1 << 22
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -60,18 +63,18 @@ class ToxicityModel:
         return score
 
 
-def _sample_words(docs: DataFrame, text: str, key: str, rows: int) -> list[list[str]]:
-    """The distinct words of up to ``rows`` documents, chosen by a hash of ``key``;
+def _sample_words(docs: DataFrame, text: str, key: str, rows: int) -> list[str]:
+    """The distinct words, joined by spaces, of up to ``rows`` documents, chosen by a hash of ``key``;
     repeated texts count once."""
     few = docs.orderBy(F.xxhash64(F.lit(7), F.col(key)), F.col(key)).limit(rows)
     words = map_texts(few, text, [key], T.StructType([T.StructField("words", T.StringType())]),
                       lambda: lambda texts: [[" ".join(sorted({w for c in set(t.split()) for w in chunk_words(c)}))
                                               for t in texts]])
-    return [w.split(" ") for w in sorted({r[0] for r in words.select("words").collect()})]
+    return sorted({r[0] for r in words.select("words").collect()})
 
 
 def fit_toxicity(confirmed: DataFrame, unlabelled: DataFrame, class_prior: float, text: str = "text",
-                 key: str = "doc_id", max_confirmed: int = 4000, max_unlabelled: int = 10_000,
+                 key: str = "doc_id", max_confirmed: int = 3000, max_unlabelled: int = 8000,
                  steps: int = 400) -> ToxicityModel:
     """Train on at most ``max_confirmed`` toxic and ``max_unlabelled`` unlabelled
     documents, which bounds what the driver holds whatever the corpus size.
@@ -86,24 +89,32 @@ def fit_toxicity(confirmed: DataFrame, unlabelled: DataFrame, class_prior: float
     plain = ToxicityModel({}, math.log(prior / (1 - prior)))
     if not toxic or not mixed:
         return plain
-    index: dict[str, int] = {}
-    members = [np.fromiter({index.setdefault(f, len(index)) for w in words for f in word_features(w)}, np.int64)
-               for words in toxic + mixed]
-    n, n_toxic, n_mixed = len(members), len(toxic), len(mixed)
-    rows, cols = np.repeat(np.arange(n), [len(m) for m in members]), np.concatenate(members)
-    is_toxic = np.arange(n) < n_toxic
-    in_toxic = np.bincount(cols[is_toxic[rows]], minlength=len(index)) / n_toxic
-    in_mixed = np.bincount(cols[~is_toxic[rows]], minlength=len(index)) / n_mixed
+    n, n_toxic, n_mixed = len(toxic) + len(mixed), len(toxic), len(mixed)
+    in_toxic, in_mixed = _shares(toxic), _shares(mixed)
     share = (in_toxic * n_toxic + in_mixed * n_mixed) / n
     error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_mixed)) + 1e-9
     kept = (in_toxic > 4 * in_mixed) & (in_toxic - in_mixed > 5 * error)
     if not kept.any():
         return plain
-    place = np.cumsum(kept) - 1
-    rows, cols = rows[kept[cols]], place[cols[kept[cols]]]
-    weights, intercept = _descend(rows, cols, is_toxic, int(kept.sum()), prior, steps)
-    names = [f for f, k in zip(index, kept) if k]
-    return ToxicityModel(dict(zip(names, map(float, weights))), intercept)
+    index: dict[str, int] = {}
+    members = [sorted({index.setdefault(f, len(index)) for w in words.split(" ") for f in word_features(w)
+                       if kept[_bucket(f)]}) for words in toxic + mixed]
+    rows, cols = np.repeat(np.arange(n), [len(m) for m in members]), np.concatenate(members).astype(np.int64)
+    weights, intercept = _descend(rows, cols, np.arange(n) < n_toxic, len(index), prior, steps)
+    return ToxicityModel(dict(zip(index, map(float, weights))), intercept)
+
+
+def _bucket(feature: str) -> int:
+    return zlib.crc32(feature.encode()) & FEATURE_BUCKETS - 1
+
+
+def _shares(texts: list[str]) -> np.ndarray:
+    """The share of texts with each feature, counted in buckets so that memory does
+    not grow with the number of different words."""
+    counts = np.zeros(FEATURE_BUCKETS)
+    for words in texts:
+        counts[list({_bucket(f) for w in words.split(" ") for f in word_features(w)})] += 1
+    return counts / len(texts)
 
 
 def _descend(rows, cols, is_toxic, width: int, prior: float, steps: int, rate: float = 0.05,
