@@ -37,6 +37,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sample_by_key(docs: DataFrame, key: str, rows: int, among: DataFrame | None = None) -> DataFrame:
+    """At most ``rows`` rows of ``docs``, chosen by a hash of ``key`` (from the keys of
+    ``among``, if given). Only keys are sorted; the chosen ones, at most ``rows``, are
+    broadcast, so no other text moves. Null keys are never chosen."""
+    keys = (docs if among is None else among).select(key).where(F.col(key).isNotNull())
+    few = keys.orderBy(F.xxhash64(F.lit(7), F.col(key)), F.col(key)).limit(rows).distinct()
+    return docs.join(F.broadcast(few), key, "left_semi").limit(rows)
+
+
 def map_texts(docs: DataFrame, text: str, keep: list[str], results: T.StructType,
               work: Callable[[], Callable[..., list[list]]], beside: tuple[str, ...] = ()) -> DataFrame:
     """``row`` (the columns in ``keep``) and ``results`` for every row of ``docs``.

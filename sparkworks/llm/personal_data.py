@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import map_texts
+from sparkworks.llm.common import map_texts, sample_by_key
 from sparkworks.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -165,7 +165,7 @@ def fit_field(docs: DataFrame, text: str = "text", key: str = "doc_id", sample:
     documents, chosen by a hash of ``key``. ``missed`` is the assumed share of
     personal data that the patterns miss; ``agree`` the log odds that linked words
     are of one kind. The driver gets counts of shapes, not texts."""
-    few = docs.orderBy(F.xxhash64(F.lit(11), key), key).limit(sample).repartition(16)
+    few = sample_by_key(docs, key, sample)
 
     def work():
         def each(texts: list[str]) -> list[list]:

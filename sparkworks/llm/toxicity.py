@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import Remembered, map_texts
+from sparkworks.llm.common import Remembered, map_texts, sample_by_key
 from sparkworks.sources.tables import read_table
 
 #: Word beginnings of these lengths are features beside the whole word.
@@ -63,28 +63,26 @@ class ToxicityModel:
         return score
 
 
-def _sample_words(docs: DataFrame, text: str, key: str, rows: int) -> list[str]:
-    """The distinct words, joined by spaces, of up to ``rows`` documents, chosen by a hash of ``key``;
-    repeated texts count once."""
-    few = docs.orderBy(F.xxhash64(F.lit(7), F.col(key)), F.col(key)).limit(rows)
+def _sample_words(few: DataFrame, text: str, key: str) -> list[str]:
+    """The distinct words of each document, joined by spaces; repeated texts count once."""
     words = map_texts(few, text, [key], T.StructType([T.StructField("words", T.StringType())]),
                       lambda: lambda texts: [[" ".join(sorted({w for c in set(t.split()) for w in chunk_words(c)}))
                                               for t in texts]])
     return sorted({r[0] for r in words.select("words").collect()})
 
 
-def fit_toxicity(confirmed: DataFrame, unlabelled: DataFrame, class_prior: float, text: str = "text",
+def fit_toxicity(confirmed: DataFrame, docs: DataFrame, class_prior: float, text: str = "text",
                  key: str = "doc_id", max_confirmed: int = 3000, max_unlabelled: int = 8000,
                  steps: int = 400) -> ToxicityModel:
-    """Train on at most ``max_confirmed`` toxic and ``max_unlabelled`` unlabelled
-    documents, which bounds what the driver holds whatever the corpus size.
+    """Train on ``docs``, of which those with a ``key`` in ``confirmed`` are known to be
+    toxic: at most ``max_confirmed`` of them and ``max_unlabelled`` of all, which bounds what the driver holds whatever the corpus size.
 
     Features kept are those much commoner in confirmed toxic documents (by four
     times and five standard errors). Without confirmed examples, or features
     that tell them apart, every text scores the class prior.
     """
-    toxic = _sample_words(confirmed, text, key, max_confirmed)
-    mixed = _sample_words(unlabelled, text, key, max_unlabelled)
+    toxic = _sample_words(sample_by_key(docs, key, max_confirmed, among=confirmed), text, key)
+    mixed = _sample_words(sample_by_key(docs, key, max_unlabelled), text, key)
     prior = min(max(class_prior, 1e-6), 1 - 1e-6)
     plain = ToxicityModel({}, math.log(prior / (1 - prior)))
     if not toxic or not mixed:
@@ -162,8 +160,7 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     marks = (labels.where(F.col("toxic").isNotNull() & ~_held_out("doc_id"))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     prior = marks.agg(F.avg("toxic")).first()[0] or 0.0
-    confirmed = train.join(marks.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-    return fit_toxicity(confirmed, train, prior)
+    return fit_toxicity(marks.where("toxic = 1"), train, prior)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
