@@ -117,6 +117,43 @@ class Lists:
         return np.concatenate(keys) if keys else shingles[:0]
 
 
+def batch_entries(sets: list[np.ndarray], names: np.ndarray, lists: Lists) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of a batch of different sets, and a name for each list.
+
+    Sets that share a list are one family, so a list is given once, under the name of
+    the family's first set. Every other set is tied to that one by a list of the two.
+    However many copies a batch holds, a list gets one entry from it."""
+    own = [np.unique(lists(s)) for s in sets]
+    owner = np.repeat(np.arange(len(sets)), [len(o) for o in own])
+    found, at = np.unique(np.concatenate(own), return_inverse=True)
+    root, before = np.arange(len(sets)), None
+    while not np.array_equal(root, before):
+        before, least = root, np.full(len(found), len(sets))
+        np.minimum.at(least, at, root[owner])
+        root = root.copy()
+        np.minimum.at(root, owner, least[at])
+        root = root[root]
+    other = np.flatnonzero(root != np.arange(len(sets)))
+    ties = _mix(_mix(names[other]) + names[root[other]])
+    return np.concatenate([found, ties, ties]), np.concatenate([names[least], names[other], names[root[other]]])
+
+
+def ties_within_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From entries sorted by list, a link from each name to the first one of its list."""
+    last = first = None
+    for batch in batches:
+        lists, names = (c.to_numpy() for c in batch.columns)
+        if not len(lists):
+            continue
+        starts = np.flatnonzero(np.append(lists[0] != last, lists[1:] != lists[:-1]))
+        firsts = np.full(len(lists), names[0] if first is None else first)
+        if len(starts):
+            firsts[starts[0]:] = np.repeat(names[starts], np.diff(np.append(starts, len(lists))))
+        last, first = lists[-1], firsts[-1]
+        apart = names != firsts
+        yield pa.RecordBatch.from_arrays([pa.array(names[apart]), pa.array(firsts[apart])], names=["a", "b"])
+
+
 def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The first member of each set's component under links of at least ``percent``.
 
@@ -162,26 +199,31 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         shingler = Shingler(words)
 
         def each(texts: list[str]) -> list[list]:
-            sets = [shingler(t) for t in texts]
-            mixed = [_mix(s) for s in sets]
-            return [[len(s) for s in sets], [m.sum().astype(np.int64) for m in mixed],
-                    [_mix(m + _ODD[2]).sum().astype(np.int64) for m in mixed],
-                    [np.unique(lists(s)).view(np.int64) for s in sets]]
+            mixed = [_mix(shingler(t)) for t in texts]
+            return [[len(m) for m in mixed], [m.sum().astype(np.int64) for m in mixed],
+                    [_mix(m + _ODD[2]).sum().astype(np.int64) for m in mixed]]
         return each
 
     long = T.LongType()
     sets = stored(map_texts(docs, text, [key], T.StructType([
-        T.StructField("n", long), T.StructField("d1", long), T.StructField("d2", long),
-        T.StructField("lists", T.ArrayType(long))]), work)
-        .select(F.col(f"row.{key}").cast("bigint").alias("id"), "n", "d1", "d2", "lists"), "shingle-sets")
+        T.StructField("n", long), T.StructField("d1", long), T.StructField("d2", long)]), work)
+        .select(F.col(f"row.{key}").cast("bigint").alias("id"), "n", "d1", "d2"), "shingle-sets")
     known = sets.where("id IS NOT NULL AND n > 0")
     firsts = stored(known.groupBy("d1", "d2").agg(F.min("id").alias("first"), F.first("n").alias("n")), "distinct-sets")
 
-    entries = known.select("d1", F.explode("lists").alias("list"))
-    shared = stored(entries.groupBy("list").agg(F.min("d1").alias("least"), F.max("d1").alias("most"))
-                    .where("least <> most").select("list", "least"), "shared-lists")
-    families = connected_components(
-        entries.join(shared, "list").select(F.col("d1").alias("a"), F.col("least").alias("b")).where("a <> b").distinct())
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler(words)
+        for batch in batches:
+            found = {_mix(s).sum(): s for s in map(shingler, batch.column(0).to_pylist()) if len(s)}
+            if found:
+                entries = batch_entries(list(found.values()), np.array(list(found), U), lists)
+                yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in entries], names=["list", "name"])
+
+    texts = docs.where(F.col(key).cast("bigint").isNotNull()).select(
+        F.col(key).cast("bigint").alias("first"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    entries = texts.select("text").mapInArrow(enter, "list bigint, name bigint")
+    families = connected_components(entries.repartition("list").sortWithinPartitions("list").mapInArrow(
+        ties_within_lists, "a bigint, b bigint"))
     members = stored(firsts.join(families.select(F.col("node").alias("d1"), F.col("root").alias("family")).unionByName(
         families.select(F.col("root").alias("d1"), F.col("root").alias("family")).distinct()), "d1")
         .select("first", "n", "family"), "families")
@@ -199,7 +241,6 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         ids = ids[order]
         return pa.table({"a": ids, "b": ids[root]})
 
-    texts = docs.select(F.col(key).cast("bigint").alias("first"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     links = spread.join(texts, "first").groupBy("family", "i", "j").applyInArrow(link, "a bigint, b bigint")
     groups = stored(connected_components(links), "near-duplicates")
     first_of = stored(firsts.join(groups, F.col("first") == F.col("node"), "left")
