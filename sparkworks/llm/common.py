@@ -22,6 +22,9 @@ BLANKS = " \t\n\x0b\x0c\r"
 #: Distinct strings that a worker remembers results for before it starts anew.
 CACHE_ENTRIES = 400_000
 
+#: Size of the bit map in ``likely_among``: 8 MB.
+FILTER_BITS = 1 << 26
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a new folder under the shared root and read back.
@@ -46,6 +49,22 @@ def sample_by_key(docs: DataFrame, key: str, rows: int, among: DataFrame | None
     return docs.join(F.broadcast(few), key, "left_semi").limit(rows)
 
 
+def likely_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in ``wanted``, to spare a
+    join from moving them. None that is wanted gets lost.
+
+    Hashed values set bits of a map that is broadcast, and that has at most ``FILTER_BITS``
+    bits however many values there are; the fuller it is, the more other rows stay.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "_bucket")
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def map_texts(docs: DataFrame, text: str, keep: list[str], results: T.StructType,
               work: Callable[[], Callable[..., list[list]]], beside: tuple[str, ...] = ()) -> DataFrame:
     """``row`` (the columns in ``keep``) and ``results`` for every row of ``docs``.

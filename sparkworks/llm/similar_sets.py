@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import Remembered, map_texts, stored
+from sparkworks.llm.common import Remembered, likely_among, map_texts, stored
 from sparkworks.llm.components import connected_components
 from sparkworks.session import ship_package
 from sparkworks.sources.tables import read_table
@@ -112,7 +112,7 @@ class Lists:
                 full = np.diff(np.append(first, size)) > 0
                 content = np.zeros(blocks, U)
                 content[full] = np.add.reduceat(mixed, first[full])
-                names = _mix(content + np.arange(blocks, dtype=U) * _ODD[1] + U(size_class) * _ODD[2])
+                names = _mix(content + np.arange(blocks, dtype=U) * _ODD[1] + np.array([size_class], U) * _ODD[2])
                 keys.append(names[full] if (~full).sum() <= spare else names)
         return np.concatenate(keys) if keys else shingles[:0]
 
@@ -241,7 +241,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         ids = ids[order]
         return pa.table({"a": ids, "b": ids[root]})
 
-    links = spread.join(texts, "first").groupBy("family", "i", "j").applyInArrow(link, "a bigint, b bigint")
+    links = spread.join(likely_among(texts, "first", spread), "first").groupBy("family", "i", "j").applyInArrow(link, "a bigint, b bigint")
     groups = stored(connected_components(links), "near-duplicates")
     first_of = stored(firsts.join(groups, F.col("first") == F.col("node"), "left")
                       .select("d1", "d2", F.coalesce("root", "first").alias("component")), "components")
