@@ -30,6 +30,8 @@ U = np.uint64
 _ODD = [U(0x9E3779B97F4A7C15), U(0xC2B2AE3D27D4EB4F), U(0x165667B19E3779F9), U(0xFF51AFD7ED558CCD), U(0xC4CEB9FE1A85EC53)]
 #: Candidates that a list is expected to bring, in units of a key.
 LIST_COST = 4
+#: Ways to cut a set into blocks that are tried before empty blocks count.
+CUTS = 6
 #: Shingles that a task compares with as many others.
 BLOCK_SHINGLES = 2_000_000
 
@@ -89,31 +91,43 @@ class Lists:
 
     def _blocks(self, size_class: int) -> tuple[int, int]:
         """Blocks to cut a set into, and how many of them may be empty: partners
-        differ in fewer blocks than there are, by more than the empty ones."""
-        largest = self.starts[size_class + 1] - 1
+        differ in fewer blocks than there are, by more than the empty ones. Twice the
+        empty blocks that the smallest set of the class leaves on average are allowed."""
+        largest, smallest = self.starts[size_class + 1] - 1, self.starts[max(size_class - 1, 0)]
         differ = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        spare = 1 + differ // 16
+        spare = 1 + int(2 * differ * math.exp(-smallest / (differ + 1)))
         return differ + 1 + spare, spare
 
+    def _block_names(self, shingles: np.ndarray, size_class: int) -> Iterator[np.ndarray]:
+        """Names of a set's blocks. Empty blocks are shared by unlike sets, so a set that
+        has too many is cut anew by another hash, beside the first cut. Two partners go
+        on together until one of them has few enough, and there share a full block."""
+        blocks, spare = self._blocks(size_class)
+        for cut in range(CUTS):
+            spread = np.sort(_mix(shingles + np.array([cut], U) * _ODD[0]))
+            first = np.searchsorted((spread >> U(32)) * U(blocks) >> U(32), np.arange(blocks, dtype=U))
+            full = np.diff(np.append(first, len(spread))) > 0
+            content = np.zeros(blocks, U)
+            content[full] = np.add.reduceat(_mix(spread), first[full])
+            names = _mix(content + np.arange(blocks, dtype=U) * _ODD[1] + np.array([size_class * CUTS + cut], U) * _ODD[2])
+            yield names[full]
+            if (~full).sum() <= spare:
+                return
+        yield names[~full]
+
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         size, keys = len(shingles), []
         if not size:
             return shingles
         mixed = _mix(shingles)
-        if size < self.boundary and self._missing(size):
+        if size < self.boundary:
             whole = mixed.sum()
             for n in range(self._missing(size) + 1):
                 gone = [mixed[list(c)].sum() for c in combinations(range(size), n)]
                 keys.append(_mix(whole - np.array(gone, U) + _ODD[0]))
         if 100 * size >= self.percent * self.boundary:
             for size_class in self._classes(size):
-                blocks, spare = self._blocks(size_class)
-                first = np.searchsorted((shingles >> U(32)) * U(blocks) >> U(32), np.arange(blocks, dtype=U))
-                full = np.diff(np.append(first, size)) > 0
-                content = np.zeros(blocks, U)
-                content[full] = np.add.reduceat(mixed, first[full])
-                names = _mix(content + np.arange(blocks, dtype=U) * _ODD[1] + np.array([size_class], U) * _ODD[2])
-                keys.append(names[full] if (~full).sum() <= spare else names)
+                keys.extend(self._block_names(shingles, size_class))
         return np.concatenate(keys) if keys else shingles[:0]
 
 

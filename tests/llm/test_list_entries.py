@@ -1,6 +1,7 @@
 """How sets that share a list find each other without a task per list."""
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -36,3 +37,23 @@ def test_the_filter_keeps_every_wanted_row_and_few_others(spark):
     assert kept.join(wanted, "id").count() == wanted.count()
     assert kept.count() < 2 * wanted.count()
     assert likely_among(rows, "id", wanted.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_list(percent):
+    """At every size, with as little overlap as the similarity allows; unlike sets
+    share none, also where many blocks are empty."""
+    lists, random = Lists(percent), np.random.default_rng(3)
+
+    def draw(n):
+        return random.integers(0, 1 << 63, n).astype(np.uint64)
+
+    for small in range(1, 40):
+        for large in range(small, small * 100 // percent + 1):
+            both = min(small, -(-percent * (small + large) // (100 + percent)))
+            for _ in range(5):
+                pool = draw(small + large - both)
+                a, b = np.unique(pool[:small]), np.unique(np.append(pool[:both], pool[small:]))
+                assert len(np.intersect1d(lists(a), lists(b))), (small, large)
+    entries = np.concatenate([np.unique(lists(np.unique(draw(n)))) for n in range(1, 300)])
+    assert len(np.unique(entries)) == len(entries)
