@@ -12,18 +12,24 @@ partition, a size known in advance, so it is broadcast.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkworks.session import fresh_dir
+
 
 def _ranged(df: DataFrame, order: list, n: int) -> DataFrame:
-    """Range-partitioned, sorted within partitions, tagged with the partition
-    id and persisted, so every pass over it sees the same partitions."""
-    return (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-            .withColumn("_pid", F.spark_partition_id())
-            .persist(StorageLevel.MEMORY_AND_DISK))
+    """Range-partitioned, sorted within partitions, tagged with the partition id
+    (``_pid``) and a number that grows within it (``_mono``). The rows are written to
+    the shared folder and read back, so every pass sees the same partitions, also
+    after the loss of an executor, and no cached table is left behind."""
+    spark = df.sparkSession
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()))
+    path = fresh_dir(spark, "ordered-rows")
+    tagged.write.parquet(path)
+    return spark.read.schema(tagged.schema).parquet(path)
 
 
 def _per_partition(spark, rows: list[tuple], fields: list[T.StructField]) -> DataFrame:
@@ -43,7 +49,7 @@ def global_row_number(df: DataFrame, order: list, name: str = "row_number",
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _ranged(df, order, n).withColumn("_mono", F.monotonically_increasing_id())
+    ranged = _ranged(df, order, n)
     sizes = sorted((r["_pid"], r["n"]) for r in
                    ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, running = [], 0
