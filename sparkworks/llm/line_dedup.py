@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import BLANKS, map_texts, stored
+from sparkworks.llm.common import BLANKS, likely_among, map_texts, stored
+from sparkworks.llm.similar_sets import near_duplicate_groups
 from sparkworks.sources.tables import read_table
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -40,13 +41,28 @@ def _rebuild():
     return each
 
 
+def _shared_by_different(held: DataFrame, texts: DataFrame, min_documents: int) -> DataFrame:
+    """Keys (``k1``, ``k2``) in at least ``min_documents`` texts that are no near copies
+    of each other. Only keys that enough different texts hold can be such, so groups
+    of near copies are formed among the texts with one of those. A few other texts
+    pass the filter; they add true links only."""
+    held = held.distinct()
+    likely = held.groupBy("k1", "k2").count().where(F.col("count") >= min_documents).select("k1", "k2")
+    held = stored(held.join(likely, ["k1", "k2"], "left_semi"), "likely-shared-lines")
+    groups = near_duplicate_groups(likely_among(texts, "t1", held), key="t1")
+    return (held.join(groups.groupBy("t1").agg(F.min("component_id").alias("group")), "t1")
+            .select("k1", "k2", "group").distinct().groupBy("k1", "k2").count())
+
+
 def drop_shared_lines(docs: DataFrame, text: str = "text", keep: list[str] | None = None,
-                      min_documents: int = 10, min_length: int = 1) -> DataFrame:
+                      min_documents: int = 10, min_length: int = 1, count_copies: bool = True) -> DataFrame:
     """``row`` (the columns in ``keep``), ``n_lines``, ``n_dropped`` and ``kept``, the
     text without the lines whose key has at least ``min_length`` characters and
     occurs in at least ``min_documents`` documents.
 
-    Every row counts as a document, repeated rows too. A null or empty text is one
+    Every row counts as a document, repeated rows too. Without ``count_copies``, equal
+    texts and near copies (five-word shingles 80% alike) count as one document, so that
+    a text does not lose its lines for having been copied often. A null or empty text is one
     empty line, and empty lines always stay unless ``min_length`` is 0. Common keys
     and positions to drop are written to the shared folder first, so that a line or
     text held by a large share of all documents can be split over tasks in the joins.
@@ -55,9 +71,13 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", keep: list[str] | Non
     lines = F.split(body, "\n", -1)
     long_enough = lambda key: F.char_length(key) >= min_length
     keys = F.array_distinct(F.filter(F.transform(lines, line_key), long_enough))
-    common = stored(
-        docs.select(F.explode(keys).alias("key")).select(*_hashes(F.col("key"), "k"))
-        .groupBy("k1", "k2").count().where(F.col("count") >= min_documents).select("k1", "k2"), "shared-lines")
+    if count_copies:
+        counted = docs.select(F.explode(keys).alias("key")).select(*_hashes(F.col("key"), "k")).groupBy("k1", "k2").count()
+    else:
+        text_id = _hashes(body, "t")[0]
+        held = docs.select(text_id, F.explode(keys).alias("key")).select("t1", *_hashes(F.col("key"), "k"))
+        counted = _shared_by_different(held, docs.select(text_id, body.alias("text")), min_documents)
+    common = stored(counted.where(F.col("count") >= min_documents).select("k1", "k2"), "shared-lines")
     places = (docs.select(*_hashes(body, "t"), F.posexplode(lines).alias("place", "line"))
               .select("t1", "t2", "place", line_key(F.col("line")).alias("key")).where(long_enough(F.col("key")))
               .select("t1", "t2", "place", *_hashes(F.col("key"), "k")))
