@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import map_texts, sample_by_key
+from sparkworks.llm.common import map_texts
 from sparkworks.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -159,13 +159,11 @@ def _evidence(texts: list[str]) -> Counter:
     return seen
 
 
-def fit_field(docs: DataFrame, text: str = "text", key: str = "doc_id", sample: int = 5000, missed: float = 0.02,
-              agree: float = 9.0) -> SkipChainField:
-    """Estimate the potentials from what the patterns find in at most ``sample``
-    documents, chosen by a hash of ``key``. ``missed`` is the assumed share of
-    personal data that the patterns miss; ``agree`` the log odds that linked words
-    are of one kind. The driver gets counts of shapes, not texts."""
-    few = sample_by_key(docs, key, sample)
+def fit_field(docs: DataFrame, text: str = "text", missed: float = 0.02, agree: float = 9.0) -> SkipChainField:
+    """Estimate the potentials from what the patterns find in all documents.
+    ``missed`` is the assumed share of personal data that the patterns miss; ``agree``
+    the log odds that linked words are of one kind. Counts are summed in Spark; the
+    driver gets the totals, whose number is bounded by shapes and kinds."""
 
     def work():
         def each(texts: list[str]) -> list[list]:
@@ -173,14 +171,13 @@ def fit_field(docs: DataFrame, text: str = "text", key: str = "doc_id", sample:
             return [["\n".join(f"{k} {n}" for k, n in seen.items()) if i == 0 else "" for i in range(len(texts))]]
         return each
 
-    counts: Counter = Counter()
-    found = map_texts(few, text, [key], T.StructType([T.StructField("seen", T.StringType())]), work)
-    for (seen,) in found.where("seen <> ''").select("seen").collect():
-        for line in seen.split("\n"):
-            name, _, n = line.rpartition(" ")
-            counts[name] += int(n)
+    found = map_texts(docs, text, [], T.StructType([T.StructField("seen", T.StringType())]), work)
+    totals = (found.where("seen <> ''").select(F.explode(F.split("seen", "\n")).alias("line"))
+              .groupBy(F.regexp_extract("line", "^(.*) ", 1).alias("name"))
+              .agg(F.sum(F.substring_index("line", " ", -1).cast("bigint")).alias("n")))
+    counts = {name: n for name, n in totals.collect()}
     shapes: dict[str, np.ndarray] = {"": np.full(OTHER + 1, 0.2)}
-    chain = np.ones((OTHER + 1, OTHER + 1))
+    chain = np.zeros((OTHER + 1, OTHER + 1))
     for name, n in counts.items():
         part, *rest = name.split(" ")
         if part == "s":
@@ -191,8 +188,9 @@ def fit_field(docs: DataFrame, text: str = "text", key: str = "doc_id", sample:
     for shape, n in shapes.items():
         hidden = missed * n[:OTHER] / n.sum() + missed / 100
         by_shape[shape] = np.log(np.append(hidden, 1 - hidden.sum()))
-    apart = np.outer(chain.sum(1), chain.sum(0)) / chain.sum()
-    return SkipChainField(by_shape, np.clip(np.log(chain / apart), -1, 1), agree)
+    apart = np.outer(chain.sum(1), chain.sum(0)) / max(chain.sum(), 1)
+    together = np.log((chain + 1) / (apart + 1))  # near 0 for kinds too rare to tell
+    return SkipChainField(by_shape, np.clip(together, -1, 1), agree)
 
 
 def find_personal_data(docs: DataFrame, field: SkipChainField, text: str = "text",
