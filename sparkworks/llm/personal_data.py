@@ -1,9 +1,10 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
-Patterns find the regular cases. A skip-chain conditional random field then looks
-at what they missed: every match and every other word with a digit or an ``@`` is
-a node; neighbours in the text are linked, and so are distant words that repeat or
-resemble each other, such as the same number written with other separators. Loopy
+Patterns find the regular cases. Digits that repeat a card or phone number found in
+the same text are that number too, with other separators or without the country
+code. A skip-chain conditional random field then looks at what is left: every
+mention so far and every other word with a digit or an ``@`` is a node; neighbours
+in the text are linked, and so are distant words that resemble each other. Loopy
 message passing makes linked words agree, so a mention that no pattern matches is
 found when the document shows elsewhere what it is.
 """
@@ -30,11 +31,18 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_DIGITS = re.compile(r"[0-9]+")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
 _NOT_WORD = re.compile(r"[\W_]+")
 #: Words with a digit or an @, without punctuation around them.
 _MARKED = re.compile(r"(?<![^ \t-\r])[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*")
 _EDGES = ".,;:!?()[]{}<>\"'"
+#: Groups of digits with up to three other signs between them.
+_GROUPS = re.compile(r"[0-9]++(?:(?:[^\w\n@]|_){1,3}+[0-9]++)*+")
+#: Digits at the end of a phone number that tell it from others; what comes before
+#: them may be left out.
+_LEAST_DIGITS = 8
+CARD, PHONE = KINDS.index("card"), KINDS.index("phone")
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -73,19 +81,67 @@ def _shape(word: str) -> str:
     return f"{'@' in word:d}{word[:1] == '+':d}{min(digits, 20)},{min(word.count('.'), 4)},{len(word) > digits + word.count('.')}"
 
 
-def _likes(word: str) -> list[str]:
+def _endings(number: str) -> set[str]:
+    """The digits of a phone number as they are written with and without the country
+    code, without zeros in front; also without the zero in "+44 (0)20"."""
+    written = {_NOT_DIGITS.sub("", number), _NOT_DIGITS.sub("", number.replace("(0)", ""))}
+    return {d[i:].lstrip("0") for d in written for i in range(len(d) - _LEAST_DIGITS + 1)}
+
+
+def _likes(word: str, kind: int = OTHER) -> list[str]:
     """Words with one of these in common are linked: the same letters and digits,
-    the same long number, or the same name before the @."""
+    the same long number, the same phone number with or without its country code,
+    or the same name before the @."""
     keys = {_NOT_WORD.sub("", word).lower()}
     if len(digits := _NOT_DIGITS.sub("", word)) >= 8:
-        keys.add(digits)
+        keys |= {digits, digits.lstrip("0")}
+    if kind == PHONE:
+        keys |= _endings(word)
     if "@" in word:
         keys.add(_NOT_WORD.sub("", word.partition("@")[0]).lower())
     return [k for k in keys if len(k) >= 5]
 
 
+def _repeats(text: str, spans: list[Span]) -> list[Span]:
+    """Groups of digits outside ``spans`` that together write one of the card or phone
+    numbers among them again, however they are separated."""
+    known: dict[str, int] = {}
+    for start, kind, end in spans:
+        if kind == PHONE:
+            known |= dict.fromkeys(_endings(text[start:end]), PHONE)
+        elif kind == CARD:
+            known[_NOT_DIGITS.sub("", text[start:end]).lstrip("0")] = CARD
+    found: list[Span] = []
+    if not known:
+        return found
+    longest, at = max(map(len, known)), 0
+    for begin, _, end in [*spans, (len(text), OTHER, len(text))]:
+        for run in _GROUPS.finditer(text, at, max(at, begin)):
+            groups = [m.span() for m in _DIGITS.finditer(text, *run.span())]
+            i = 0
+            while i < len(groups):
+                digits, j = "", i
+                while j < min(len(groups), i + longest + 2) and len(digits) <= longest:
+                    digits = (digits + text[slice(*groups[j])]).lstrip("0")
+                    j += 1
+                    if digits in known and _apart(text, groups[i][0], groups[j - 1][1]):
+                        start = groups[i][0]
+                        opened = text[start - 1:start] == "(" and ")" in text[start:groups[j - 1][1]]
+                        found.append((start - opened, known[digits], groups[j - 1][1]))
+                        i = j - 1
+                        break
+                i += 1
+        at = max(at, end)
+    return found
+
+
+def _apart(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit touches the part from ``start`` to ``end``."""
+    return not text[max(start - 1, 0):start].isalnum() and not text[end:end + 1].isalnum()
+
+
 def nodes_of(text: str, spans: list[Span]) -> list[Span]:
-    """Pattern matches and the marked words outside them, in text order."""
+    """Known mentions and the marked words outside them, in text order."""
     words, at, covered = [], 0, 0
     for m in _MARKED.finditer(text):
         start = m.start() + len(m[0]) - len(m[0].lstrip(_EDGES))
@@ -107,17 +163,21 @@ class SkipChainField:
     agree: float
 
     def added_spans(self, text: str, spans: list[Span], rounds: int = 10) -> list[Span]:
-        """Spans of words that no pattern matched but that more likely than not are
-        personal data. Without a linked match in the document there are none."""
-        if not spans or len(nodes := nodes_of(text, spans)) == len(spans):
+        """Spans that no pattern matched: numbers that repeat a match, and words that more
+        likely than not are personal data. Without a match in the document there are none."""
+        if not spans:
             return []
+        repeats = _repeats(text, spans)
+        return repeats + self._likely_spans(nodes_of(text, sorted(spans + repeats)), text, rounds)
+
+    def _likely_spans(self, nodes: list[Span], text: str, rounds: int) -> list[Span]:
         last: dict[str, int] = {}
         links = []
         for order in (range(len(nodes)), range(len(nodes) - 1, -1, -1)):  # the nearest match on either side
             last.clear()
             for i in order:
                 start, kind, end = nodes[i]
-                for like in _likes(text[start:end]):
+                for like in _likes(text[start:end], kind):
                     if kind != OTHER:
                         last[like] = i
                     elif like in last:
@@ -153,7 +213,8 @@ def _evidence(texts: list[str]) -> Counter:
     """Counts of shapes with their kinds, and of kinds of neighbours."""
     seen: Counter = Counter()
     for text in texts:
-        nodes = nodes_of(text, pattern_spans(text))
+        spans = pattern_spans(text)
+        nodes = nodes_of(text, sorted(spans + _repeats(text, spans)))
         seen.update(f"s {_shape(text[a:b])} {kind}" for a, kind, b in nodes)
         seen.update(f"c {x[1]} {y[1]}" for x, y in zip(nodes, nodes[1:]))
     return seen
