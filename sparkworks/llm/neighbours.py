@@ -87,8 +87,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     ``rank`` from 1, ``vec_id`` and ``score`` (cosine); ties go to the smaller id.
 
     Centroids are fitted on at most ``sample`` vectors, chosen by a hash of the id;
-    every vector is indexed. ``probe_share`` of all vectors are ranked for a query:
-    without clusters in the data, half of them give a recall of about 0.95. Vectors
+    every vector is indexed. ``probe_share`` of all vectors, and at least ``k`` if there
+    are so many, are ranked for a query: without clusters in the data, half of them give a recall of about 0.95. Vectors
     that are null, zero, of another length than the first sampled one, or hold
     null or non-finite components take no part, nor do null ids. A repeated id stands
     for the smallest of its vectors. No task compares more than a block of vectors
@@ -119,6 +119,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     cells = indexed.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("q")).toPandas()
     share = np.zeros((len(index.first), len(index.second)))
     share[cells["a"], cells["b"]] = cells["n"] / cells["n"].sum()
+    wanted = max(probe_share, (k + 1) / max(1, int(cells["n"].sum())))  # the query itself is among them
     chunks = [max(1, -(-int(n) // BLOCK_VECTORS)) for n in share.sum(1) * cells["n"].sum()]
     teams = max(1, -(-int(cells["q"].sum()) // BLOCK_QUERIES))
     full = spark.sparkContext.broadcast(MultiIndex(index.first, index.second, share))
@@ -129,7 +130,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
             near, far = full.value.distances(_units(_matrix(batch.column(1))))
             out = []
             for i, query in enumerate(batch.column(0).to_pylist()):
-                reach = full.value.radius(near[i], far[i], probe_share)
+                reach = full.value.radius(near[i], far[i], wanted)
                 out += [(i, a, c, query % teams, reach) for a in np.flatnonzero(near[i] + far[i].min() <= reach).tolist()
                         for c in range(chunks[a])]
             at, a, c, team, reach = map(list, zip(*out)) if out else ([], [], [], [], [])
