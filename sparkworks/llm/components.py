@@ -10,7 +10,7 @@ from sparkworks.llm.common import stored
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node of its component) for every node of
-    ``edges`` (``a``, ``b``, both bigint) other than the roots themselves.
+    ``edges`` (``a``, ``b``, of one type that has an order) other than the roots themselves.
 
     Alternating star contraction: each round links every node to the smallest
     neighbour of its neighbours, which takes a number of rounds logarithmic in the

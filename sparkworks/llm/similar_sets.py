@@ -240,24 +240,33 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         ties_within_lists, "a bigint, b bigint"))
     members = stored(firsts.join(families.select(F.col("node").alias("d1"), F.col("root").alias("family")).unionByName(
         families.select(F.col("root").alias("d1"), F.col("root").alias("family")).distinct()), "d1")
-        .select("first", "n", "family"), "families")
+        .select("first", "d1", "n", "family"), "families")
     blocks = members.groupBy("family").agg(F.expr(f"1 + sum(n) div {BLOCK_SHINGLES}").alias("blocks"))
-    own = F.pmod(F.xxhash64("first"), F.col("blocks"))
+    own = F.pmod(F.xxhash64("d1"), F.col("blocks"))
     spread = stored(members.join(blocks, "family").select(
-        "first", "family", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
-        .select("first", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), "family-blocks")
+        "first", "d1", "family", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
+        .select("first", "d1", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), "family-blocks")
 
     def link(table: pa.Table) -> pa.Table:
-        shingler, ids = Shingler(words), table["first"].to_numpy()
-        order = np.argsort(ids, kind="stable")
-        order = order[np.append(True, np.diff(ids[order]) > 0)]
-        root = linked_roots([shingler(table["text"][int(i)].as_py()) for i in order], percent)
-        ids = ids[order]
-        return pa.table({"a": ids, "b": ids[root]})
-
-    links = spread.join(likely_among(texts, "first", spread), "first").groupBy("family", "i", "j").applyInArrow(link, "a bigint, b bigint")
-    groups = stored(connected_components(links), "near-duplicates")
-    first_of = stored(firsts.join(groups, F.col("first") == F.col("node"), "left")
+        """Links between sets, each named by its smallest key and its digest. A key that
+        has several texts brings them all; each set takes the text with its digest."""
+        shingler, found = Shingler(words), {}
+        for first, digest, body in zip(*(table[c] for c in ("first", "d1", "text"))):
+            if (name := (first.as_py(), digest.as_py())) not in found:
+                shingles = shingler(body.as_py())
+                if _mix(shingles).sum().astype(np.int64) == name[1] and len(shingles):
+                    found[name] = shingles
+        names = sorted(found)
+        root = linked_roots([found[n] for n in names], percent)
+        ends = np.array(names, np.int64), np.array(names, np.int64)[root]
+        return pa.table([pa.array(e[:, i]) for e in ends for i in (0, 1)], names=["a", "a1", "b", "b1"])
+
+    links = (spread.join(likely_among(texts, "first", spread), "first").groupBy("family", "i", "j")
+             .applyInArrow(link, "a bigint, a1 bigint, b bigint, b1 bigint")
+             .select(F.struct(F.col("a").alias("first"), F.col("a1").alias("d1")).alias("a"),
+                     F.struct(F.col("b").alias("first"), F.col("b1").alias("d1")).alias("b")))
+    groups = stored(connected_components(links).select("node.first", "node.d1", F.col("root.first").alias("root")), "near-duplicates")
+    first_of = stored(firsts.join(groups, ["first", "d1"], "left")
                       .select("d1", "d2", F.coalesce("root", "first").alias("component")), "components")
     return (sets.select("id", "n", *[F.when(F.col("n") > 0, F.col(d)).alias(d) for d in ("d1", "d2")])
             .join(first_of, ["d1", "d2"], "left")
