@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkworks.llm.common import BLANKS, likely_among, map_texts, stored
-from sparkworks.llm.similar_sets import near_duplicate_groups
+from sparkworks.llm.minhash import minhash_groups
 from sparkworks.sources.tables import read_table
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -45,11 +45,12 @@ def _shared_by_different(held: DataFrame, texts: DataFrame, min_documents: int)
     """Keys (``k1``, ``k2``) in at least ``min_documents`` texts that are no near copies
     of each other. Only keys that enough different texts hold can be such, so groups
     of near copies are formed among the texts with one of those. A few other texts
-    pass the filter; they add true links only."""
+    pass the filter; they add true links only. Of equal texts one goes on."""
     held = held.distinct()
     likely = held.groupBy("k1", "k2").count().where(F.col("count") >= min_documents).select("k1", "k2")
     held = stored(held.join(likely, ["k1", "k2"], "left_semi"), "likely-shared-lines")
-    groups = near_duplicate_groups(likely_among(texts, "t1", held), key="t1")
+    once = likely_among(texts, "t1", held).groupBy("t1").agg(F.first("text").alias("text"))
+    groups = minhash_groups(once, key="t1")
     return (held.join(groups.groupBy("t1").agg(F.min("component_id").alias("group")), "t1")
             .select("k1", "k2", "group").distinct().groupBy("k1", "k2").count())
 

@@ -28,8 +28,8 @@ U = np.uint64
 SIDE = 1024
 #: A tile is counted densely from this many pairs on.
 DENSE = SIDE * SIDE // 16
-#: Pairs, or different words, that a task counts before it hands them on.
-HELD = 4_000_000
+#: Pairs that a task counts before it hands them on, and words that it names at once.
+HELD, NAMED = 1_500_000, 250_000
 #: Most frequent items that get an id. Rarer ones are counted by hash instead.
 DICTIONARY = 1 << 20
 #: Bits of the map that tells frequent items without an id from rare ones.
@@ -103,7 +103,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = len(found)
             found.update(_tokens(text))
             kinds += len(found) - before
-            if kinds > HELD // 4:
+            if kinds > NAMED:
                 yield from rows()
                 counts, kinds = {}, 0
     yield from rows()
@@ -166,29 +166,40 @@ def _count_pairs(levels: list[Ids], shares: int):
                 schema=_TILE_ARROW)
         yield _batch(rows, _TILE_ARROW)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, pairs, rest, held = {}, [], [], 0
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """Names of the words of some texts at a time; 0 ends a piece."""
+        hashes, keys, held = {}, [], 0
         for batch in batches:
-            keys = []
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for lang, text in zip(*batch.columns):
+                lang = lang.as_py()
                 if lang not in hashes:
                     seed = xxhash.xxh64_intdigest(lang.encode())
-                    hashes[lang] = Remembered(lambda word, seed=seed: xxhash.xxh64_intdigest(word, seed))
+                    hashes[lang] = Remembered(lambda word, seed=seed: xxhash.xxh64_intdigest(word, seed), NAMED // 4)
                 known = hashes[lang]
                 known[b"."] = 0
-                words = _tokens(text)
+                words = _tokens(text.as_py())
                 keys += [np.fromiter(map(known.__getitem__, words), U, len(words)), np.zeros(1, U)]
                 known.trim()
-            now = np.concatenate(keys) if keys else np.empty(0, U)
+                held += len(words)
+                if held > NAMED:
+                    yield np.concatenate(keys)
+                    keys, held = [], 0
+        if keys:
+            yield np.concatenate(keys)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, rest, held = [], [], 0
+        for now in words_of(batches):
             for level in levels:
                 ids = level(now)
                 both = (ids[:-1] != -1) & (ids[1:] != -1)
                 before, now = now, np.where(both, _pair_key(now[:-1], now[1:]), U(0))
-            if len(ids) > 1:
-                known = both & (ids[:-1] >= 0) & (ids[1:] >= 0)
-                pairs.append(np.stack([ids[:-1][known], ids[1:][known]]))
-                rest.append(np.stack([before[:-1][both & ~known], before[1:][both & ~known]]))
-                held += int(both.sum())
+                if not len(now):
+                    break
+            known = both & (ids[:-1] >= 0) & (ids[1:] >= 0)
+            pairs.append(np.stack([ids[:-1][known], ids[1:][known]]))
+            rest.append(np.stack([before[:-1][both & ~known], before[1:][both & ~known]]))
+            held += int(both.sum())
             if held > HELD:
                 yield from tiles(np.concatenate(pairs, axis=1), np.concatenate(rest, axis=1))
                 pairs, rest, held = [], [], 0
