@@ -154,3 +154,33 @@ def running_sum_within_key(df: DataFrame, key: str, order: list[str], value: str
     from_before = F.col("_first").isNotNull() & (F.col(key) == F.col("_first"))
     cum = F.when(from_before, F.col("_lcum") + F.col("_carry")).otherwise(F.col("_lcum"))
     return joined.select(*df.columns, cum.alias("_cum"))
+
+
+def last_known_within_key(df: DataFrame, key: str, order: list[str], value: str,
+                          num_partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``_last``: the ``value`` of the last row of the same key, up to and including
+    this one in ``order`` (nulls first), that has one.
+
+    The window runs per range partition; a key that runs on from earlier partitions
+    takes the last value known there from the per-partition table."""
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
+    ranged = _ranged(df, sort_cols, n)
+    w = Window.partitionBy("_pid", key).orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select(*df.columns, "_pid", F.last(value, ignorenulls=True).over(w).alias("_known"))
+    position = F.struct(key, *order)
+    ends = ranged.groupBy("_pid").agg(
+        F.min(F.struct(key)).alias("first"), F.max(F.struct(key)).alias("last"),
+        F.max_by(F.struct(key, value), F.when(F.col(value).isNotNull(), position)).alias("known")).collect()
+    carried, run_key, state = [], None, None
+    for r in sorted(ends, key=lambda e: e["_pid"]):
+        if run_key is not None and r["first"][0] == run_key and state is not None:
+            carried.append((r["_pid"], run_key, state))
+        here = r["known"][1] if r["known"] is not None and r["known"][0] == r["last"][0] else None
+        state = here if here is not None or r["last"][0] != run_key else state
+        run_key = r["last"][0]
+    table = _per_partition(spark, carried, [T.StructField("_first", df.schema[key].dataType),
+                                            T.StructField("_carry", df.schema[value].dataType)])
+    from_before = F.when(F.col(key) == F.col("_first"), F.col("_carry"))
+    return local.join(table, "_pid", "left").select(*df.columns, F.coalesce("_known", from_before).alias("_last"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkworks.functions.parsing import parse_dmy_date
 from sparkworks.operators import scd2
+from sparkworks.operators.history import holding_versions, join_as_of
 from sparkworks.operators.ordering import global_row_number, previous_within_key
 from sparkworks.session import fresh_dir
 from sparkworks.sources.tables import read_table
@@ -216,6 +217,47 @@ def dim_as_of(spark: SparkSession, data_dir: str, on_date="2021-06-30") -> DataF
     return best.select("cust_id", "v.name", "v.dob", "v.validity_start")
 
 
+def dated_versions(dim: DataFrame) -> DataFrame:
+    """The dimension with its validity as dates, null where a text is no ``dd-MM-yyyy`` date."""
+    return dim.select("cust_id", "name", "dob", parse_dmy_date("validity_start").alias("validity_start"),
+                      parse_dmy_date("validity_end").alias("validity_end"))
+
+
+def repair_history(dim: DataFrame, out_dir: str) -> DataFrame:
+    """A history with exactly one version of each customer on any day from the first one
+    covered to the end of time (9999-12-12).
+
+    Where versions overlap, the one with the latest start holds, then the latest end, the
+    greatest ``dob`` and the greatest name; on days that none covers, the one before holds on.
+    The result is written to ``<out_dir>/snapshot`` and read back; rows with an invalid
+    date go to ``<out_dir>/invalid`` as they came."""
+    dated = dated_versions(dim)
+    held = holding_versions(dated, "cust_id", "validity_start", "validity_end", ["dob", "name"], fill_gaps=True,
+                            until=scd2.OPEN_END)
+    (held.select("cust_id", "name", "dob", F.col("held_from").alias("validity_start"), F.col("held_until").alias("validity_end"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/snapshot"))
+    invalid = [parse_dmy_date(c).isNull() for c in ("validity_start", "validity_end")]
+    dim.where(invalid[0] | invalid[1]).write.mode("errorifexists").parquet(f"{out_dir}/invalid")
+    return dim.sparkSession.read.parquet(f"{out_dir}/snapshot")
+
+
+def dim_history_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The customer dimension with gaps and overlaps between versions removed."""
+    return repair_history(read_table(spark, data_dir, "customer_dim").select(*DIM_COLUMNS), out_dir or fresh_dir(spark, "dim-repair"))
+
+
+def customers_as_of(orders: DataFrame, dim: DataFrame) -> DataFrame:
+    """Every order with the name and date of birth of its customer as they were on the day of the order."""
+    held = holding_versions(dated_versions(dim), "cust_id", "validity_start", "validity_end", ["dob", "name"])
+    return join_as_of(orders.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice"), "o_custkey", "o_orderdate",
+                      "o_orderkey", held, "cust_id", ["name", "dob", "validity_start"])
+
+
+def orders_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with the customer attributes that were valid on the order date."""
+    return customers_as_of(read_table(spark, data_dir, "orders"), read_table(spark, data_dir, "customer_dim"))
+
+
 def history_problems(dim: DataFrame, key: str = "cust_id", start: str = "validity_start",
                      end: str = "validity_end") -> DataFrame:
     """Keys whose versions do not form one clean chain: not exactly one open
@@ -335,3 +377,15 @@ DIM_HISTORY_CHECK_SQL = _DIM_CTE + """
 )
 SELECT * FROM per_key WHERE n_open <> 1 OR overlap OR gap
 """
+
+ORDERS_CUSTOMER_AS_OF_SQL = """
+WITH v AS (
+    SELECT cust_id, name, dob, try_strptime(validity_start, '%d-%m-%Y')::DATE AS s, try_strptime(validity_end, '%d-%m-%Y')::DATE AS e
+    FROM customer_dim),
+ranked AS (
+    SELECT o_orderkey, name, dob, s,
+           row_number() OVER (PARTITION BY o_orderkey ORDER BY s DESC, e DESC, dob DESC NULLS LAST, name DESC NULLS LAST) AS k
+    FROM orders JOIN v ON cust_id = o_custkey AND s <= o_orderdate::DATE AND o_orderdate::DATE < e)
+SELECT o.o_orderkey, o_custkey, o_orderdate, o_totalprice, name, dob, s AS validity_start
+FROM orders o LEFT JOIN ranked r ON r.o_orderkey = o.o_orderkey AND k = 1
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.functions.timeofday import hour_bucket, hour_from_line
+from sparkworks.operators.ordering import previous_within_key, running_sum_within_key
 from sparkworks.session import fresh_dir
 from sparkworks.sources.tables import read_lines, read_table
 from sparkworks.streaming import sinks, sources
@@ -175,3 +176,51 @@ SELECT CASE WHEN upper(split_part(line, ',', 4)) <> '' THEN upper(split_part(lin
        bucket, CAST(count(*) AS BIGINT) AS n
 FROM buckets GROUP BY ALL
 """
+
+
+def requests_by_minute(lines: DataFrame) -> DataFrame:
+    """``(user_id, minute, n)``: lines of each user in each minute. Lines count if they begin
+    with a date, a time of day and a numeric user id."""
+    rx = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}),((?:[01][0-9]|2[0-3]):[0-5][0-9]),([0-9]+)(?:,|\z)"
+    day, time, user = (F.regexp_extract("line", rx, i) for i in (1, 2, 3))
+    return (lines.select(user.try_cast("bigint").alias("user_id"),
+                         F.concat(day, F.lit(" "), time, F.lit(":00")).try_cast("timestamp_ntz").alias("minute"))
+            .where("user_id IS NOT NULL AND minute IS NOT NULL")
+            .groupBy("user_id", "minute").agg(F.count(F.lit(1)).alias("n")))
+
+
+def user_sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``(user_id, session_start, session_end, n_lines)``: a line more than ``gap_minutes`` after
+    the user's previous one starts a new session.
+
+    Log times are whole minutes, so lines are first counted by user and minute inside
+    each task. What is left is put into one order by user and minute that is cut
+    into ranges, so the minutes of a very busy user are spread over many tasks.
+    """
+    minutes = previous_within_key(requests_by_minute(lines), "user_id", ["minute"], "minute")
+    begins = F.col("_prev").isNull() | (F.timestamp_diff("MINUTE", F.col("_prev"), F.col("minute")) > gap_minutes)
+    numbered = running_sum_within_key(minutes.select("user_id", "minute", "n", begins.cast("int").alias("begins")),
+                                      "user_id", ["minute"], "begins")
+    return (numbered.groupBy("user_id", "_cum")
+            .agg(F.min("minute").alias("session_start"), F.max("minute").alias("session_end"), F.sum("n").alias("n_lines"))
+            .drop("_cum"))
+
+
+def log_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of the users in the access log: start, end and number of requests."""
+    return user_sessions(read_table(spark, data_dir, "access_log"))
+
+
+LOG_USER_SESSIONS_SQL = r"""
+WITH lines AS (
+    SELECT try_cast(split_part(line, ',', 3) AS BIGINT) AS user_id,
+           try_cast(split_part(line, ',', 1) || ' ' || split_part(line, ',', 2) || ':00' AS TIMESTAMP) AS t
+    FROM access_log
+    WHERE regexp_matches(line, '^[0-9]{4}-[0-9]{2}-[0-9]{2},([01][0-9]|2[0-3]):[0-5][0-9],[0-9]+(,|$)')),
+marked AS (
+    SELECT *, coalesce(t > lag(t) OVER w + INTERVAL 30 MINUTE, true) AS begins
+    FROM lines WHERE user_id IS NOT NULL AND t IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY t)),
+numbered AS (
+    SELECT *, sum(begins::INT) OVER (PARTITION BY user_id ORDER BY t, begins DESC ROWS UNBOUNDED PRECEDING) AS k FROM marked)
+SELECT user_id, min(t) AS session_start, max(t) AS session_end, count(*) AS n_lines FROM numbered GROUP BY user_id, k
+"""
