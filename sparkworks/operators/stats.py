@@ -83,7 +83,9 @@ def pearson_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
         if a == b:
             return F.when(sd_a > 0, F.lit(1.0))
         x, y = sorted((a, b))
-        return F.when((sd_a > 0) & (sd_b > 0), F.try_divide(F.col(f"cov__{x}__{y}"), sd_a * sd_b))
+        r = F.when((sd_a > 0) & (sd_b > 0), F.try_divide(F.col(f"cov__{x}__{y}"), sd_a * sd_b))
+        # Rounding can carry the quotient of nearly proportional columns past 1.
+        return F.when(~F.isnan(r) & (F.abs(r) > 1), F.signum(r)).otherwise(r)
 
     rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr(a, b).alias("corr"))
             for a, b in pairs]

@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 import functools
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,8 @@ from sparkworks.functions.messages import csv_fields, encode_json, is_json_objec
 from sparkworks.functions.parsing import parse_decimal, parse_dmy_hm
 from sparkworks.functions.text import utf8_text
 from sparkworks.operators.ordering import global_row_number, previous_within_key
-from sparkworks.session import fresh_dir
+from sparkworks.session import fresh_dir, fresh_name
+from sparkworks.sources.datasets import add_log_entry, log_entries
 from sparkworks.sources.tables import read_table
 from sparkworks.streaming import sinks, sources
 
@@ -45,9 +45,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                          "msg_timestamp", (~F.col("_ok")).alias("malformed"))
 
 
-def type_orders(parsed: DataFrame) -> DataFrame:
+def type_orders(parsed: DataFrame, *keep: str) -> DataFrame:
     """Well-formed parsed orders with natural types: 64-bit id, amount rounded
-    half-even to cents, order time from ``dd-MM-yyyy HH:mm``."""
+    half-even to cents, order time from ``dd-MM-yyyy HH:mm``. Columns in ``keep`` stay."""
     oid = F.col("order_id")
     return parsed.where(~F.col("malformed")).select(
         "msg_offset",
@@ -55,7 +55,7 @@ def type_orders(parsed: DataFrame) -> DataFrame:
         "order_product_name", "order_card_type",
         F.bround(parse_decimal("order_amount"), 2).alias("order_amount"),
         parse_dmy_hm("order_datetime").alias("order_datetime"),
-        "order_country_name", "order_city_name", "order_ecommerce_website_name", "msg_timestamp")
+        "order_country_name", "order_city_name", "order_ecommerce_website_name", "msg_timestamp", *keep)
 
 
 def csv_payload_orders(messages: DataFrame) -> DataFrame:
@@ -227,43 +227,53 @@ def order_window_counts_watermarked(spark: SparkSession, data_dir: str, out_dir:
     return spark.read.parquet(f"{out}/windows")
 
 
-def number_batches(messages: DataFrame, batch_size: int = 10, max_rows: int | None = None) -> DataFrame:
-    """Messages with ``batch_no``: the k-th message by offset goes to batch
-    ``(k - 1) div batch_size + 1``; the last batch may be partial. Numbering is
+def number_batches(messages: DataFrame, batch_size: int = 10, max_rows: int | None = None, sent: int = 0) -> DataFrame:
+    """Messages with ``batch_no``: the k-th message by offset, after ``sent`` earlier ones,
+    goes to batch ``(k - 1) div batch_size + 1``; the last batch may be partial. Numbering is
     distributed (range partitions plus per-partition offsets), and the rows
     carry their columns along, so nothing is joined back."""
-    numbered = global_row_number(messages, [F.col("msg_offset").asc()], "_k")
+    numbered = global_row_number(messages, [F.col("msg_offset").asc()], "_k").withColumn("_k", F.col("_k") + sent)
     if max_rows is not None:
         numbered = numbered.where(F.col("_k") <= F.lit(max_rows))
     batch_no = (F.floor((F.col("_k") - 1) / F.lit(batch_size)) + 1).cast("bigint")
     return numbered.withColumn("batch_no", batch_no).drop("_k")
 
 
-def replay_batches(messages: DataFrame, out_dir: str, batch_size: int = 10,
-                   max_rows: int | None = None) -> DataFrame:
-    """Deliver the stored messages to ``<out_dir>/batches`` with their batch
-    numbers, laid out in batch order (contiguous batch ranges per file, rows in
-    offset order). A sink that is already there was delivered before and is
-    never sent again. Returns the delivered ``(msg_offset, batch_no)``."""
-    spark = messages.sparkSession
-    dst = f"{out_dir}/batches"
-    if not _delivered(spark, dst):
-        numbered = number_batches(messages, batch_size, max_rows)
-        # Numbering already range-partitioned and sorted the rows by offset,
-        # which is batch order; the write keeps that layout.
-        numbered.write.mode("errorifexists").parquet(dst)
-    return spark.read.parquet(dst).select("msg_offset", "batch_no")
-
-
-def _delivered(spark: SparkSession, path: str) -> bool:
-    """Whether a committed dataset exists at ``path``. A Parquet write only
-    moves its files into place when the job commits, so a readable folder is a
-    delivered one."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+_DELIVERY = "folder string, n bigint, highest bigint"
+
+
+def replay_batches(messages: DataFrame, out_dir: str, batch_size: int = 10, max_rows: int | None = None,
+                   batches_per_delivery: int = 100_000) -> DataFrame:
+    """Send the stored messages on in offset order, in bounded batches, and remember how far it got.
+
+    Deliveries of up to ``batches_per_delivery`` batches are written one after the other to folders
+    of their own below ``<out_dir>/batches``, which a file stream can follow. A log beside them
+    gets an entry once a delivery is complete, with its highest offset. A later run
+    begins after that offset: it goes on where an interrupted one ended, sends messages that
+    were added since, and sends none again; numbers go on as if all had been sent at
+    once. Returns the ``(msg_offset, batch_no)`` of everything delivered so far.
+    """
+    spark, log = messages.sparkSession, f"{out_dir}/deliveries"
+    before = log_entries(spark, log, _DELIVERY)
+    sent = sum(d["n"] for d in before)
+    if before:
+        messages = messages.where(F.col("msg_offset") > max(d["highest"] for d in before))
+    staged = fresh_dir(spark, "replay")
+    delivery = F.floor((F.col("batch_no") - 1) / batches_per_delivery).cast("bigint")
+    (number_batches(messages, batch_size, max_rows, sent).withColumn("delivery", delivery)
+     .write.partitionBy("delivery").parquet(staged))
+    rows = spark.read.schema(f"{_fields(messages)}, batch_no bigint, delivery bigint").parquet(staged)
+    for part in rows.groupBy("delivery").agg(F.count(F.lit(1)).alias("n"), F.max("msg_offset").alias("highest")).orderBy("delivery").collect():
+        folder = fresh_name(f"{out_dir}/batches/{part['delivery']:09d}")
+        rows.where(F.col("delivery") == part["delivery"]).drop("delivery").write.parquet(folder)
+        add_log_entry(spark, log, _DELIVERY, (folder, part["n"], part["highest"]))
+    folders = [d["folder"] for d in log_entries(spark, log, _DELIVERY)]
+    delivered = "msg_offset bigint, batch_no bigint"
+    return spark.read.schema(delivered).parquet(*folders) if folders else spark.createDataFrame([], delivered)
+
+
+def _fields(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
 
 
 def order_replay_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -272,6 +282,54 @@ def order_replay_batches(spark: SparkSession, data_dir: str, out_dir: str | None
     return replay_batches(_messages(spark, data_dir), out_dir or fresh_dir(spark, "order-replay"), batch_size)
 
 
+def orders_of_any_form(messages: DataFrame) -> DataFrame:
+    """Typed orders from messages that hold a JSON object or a CSV line as a JSON string, with
+    their payload. ``order_id`` is null where a message holds no usable order."""
+    text = utf8_text("msg_value")
+    read = messages.select("msg_offset", F.col("msg_timestamp").cast("timestamp_ntz").alias("msg_timestamp"), "msg_value",
+                           F.when(is_json_object(text), F.from_json(text, ORDER_SCHEMA)).alias("_object"),
+                           csv_fields(json_string_value(text)).alias("_line"))
+    fields = [F.coalesce(F.col(f"_object.{name}"), F.get("_line", i)).alias(name) for i, name in enumerate(ORDER_FIELDS)]
+    return type_orders(read.select("msg_offset", *fields, "msg_timestamp", "msg_value", F.lit(False).alias("malformed")), "msg_value")
+
+
+def run_order_load(messages: DataFrame, out_dir: str, timeout_s: float | None = None) -> None:
+    """Load a stream of messages, in offset order, into an order table that has every order once.
+
+    The message with the lowest offset counts; later ones with its order id change nothing.
+    Streaming state keeps that message for each order, and copies are combined inside each
+    task first, so an order that is sent very often costs no more than others. New orders
+    are appended to ``<out_dir>/orders``: those whose message lies behind the highest
+    offset loaded before. Messages without an order go to ``<out_dir>/rejected`` with their
+    payload. Progress is kept in checkpoints, and a repeated micro-batch replaces its earlier attempt.
+    """
+    spark = messages.sparkSession
+    found = orders_of_any_form(messages)
+    rejected = found.where("order_id IS NULL").select("msg_offset", "msg_timestamp", "msg_value")
+    sinks.run_available(sinks.append_files(rejected, f"{out_dir}/rejected", f"{out_dir}/checkpoint-rejected"), timeout_s)
+    columns = [c for c in found.columns if c not in ("order_id", "msg_value")]
+    first = (found.where("order_id IS NOT NULL").groupBy("order_id")
+             .agg(F.min_by(F.struct(*columns), F.col("msg_offset")).alias("_first")).select("order_id", "_first.*"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        loaded = -1 if batch_id == 0 else spark.read.parquet(f"{out_dir}/highest/batch_id={batch_id - 1}").first()[0]
+        new = f"{out_dir}/orders/batch_id={batch_id}"
+        batch.where(F.col("msg_offset") > loaded).write.mode("overwrite").parquet(new)
+        (spark.read.schema("msg_offset bigint").parquet(new).agg(F.coalesce(F.max("msg_offset"), F.lit(loaded)).cast("bigint").alias("highest"))
+         .write.mode("overwrite").parquet(f"{out_dir}/highest/batch_id={batch_id}"))
+
+    writer = first.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(write)
+    sinks.run_available(writer, timeout_s)
+
+
+def order_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every order of the topic once, from the first message that holds it."""
+    out = out_dir or fresh_dir(spark, "order-table")
+    run_order_load(stream_by_offset(_messages(spark, data_dir)), out)
+    return spark.read.parquet(f"{out}/orders").select(
+        *ORDER_FIELDS, "msg_offset", "msg_timestamp")
+
+
 def publish_orders(parsed: DataFrame, dst: str) -> DataFrame:
     """One unkeyed JSON message per well-formed parsed order, written to ``dst``."""
     msgs = parsed.where(~F.col("malformed")).select("msg_offset", encode_json(ORDER_FIELDS).alias("value"))

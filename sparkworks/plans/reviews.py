@@ -22,6 +22,7 @@ from sparkworks.functions.timeofday import day_part, is_weekend
 from sparkworks.operators import stats
 from sparkworks.operators.filters import filter_ranges
 from sparkworks.session import fresh_dir
+from sparkworks.sources.datasets import replace_dataset
 from sparkworks.sources.tables import read_table
 
 RAW_COLUMNS = [f"_c{i}" for i in range(9)]
@@ -101,8 +102,9 @@ def fit_preparation(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def save_preparation(index: DataFrame, fills: DataFrame, path: str) -> None:
-    index.write.mode("errorifexists").parquet(f"{path}/part_of_day_index")
-    fills.write.mode("errorifexists").parquet(f"{path}/fill_values")
+    """The fitted state at ``path``; that of an earlier run is replaced."""
+    for name, state in (("part_of_day_index", index), ("fill_values", fills)):
+        replace_dataset(state.sparkSession, f"{path}/{name}", state.write.parquet)
 
 
 def load_preparation(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -136,10 +138,10 @@ def prepare(typed: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def write_prepared_csv(prepared: DataFrame, dst: str) -> None:
-    """Write a new CSV dataset with header whose quoted, multi-line text reads
-    back unchanged. An existing folder is never replaced: each run writes to a
-    folder of its own."""
-    prepared.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "true").csv(dst)
+    """Put a CSV dataset with header, whose quoted, multi-line text reads back
+    unchanged, at ``dst``. One that is there already is replaced once the new one is complete."""
+    write = prepared.write.options(**CSV_WRITE_OPTIONS).option("header", "true")
+    replace_dataset(prepared.sparkSession, dst, write.csv)
 
 
 def review_tokens_of(typed: DataFrame) -> DataFrame:
@@ -308,10 +310,12 @@ def review_top_terms_by_rating(spark: SparkSession, data_dir: str, k: int = 10)
 
 
 def write_export_csv(raw: DataFrame, dst: str) -> None:
-    """Write a new headerless CSV dataset (never over an existing folder) that reads back field for field with
+    """Put a headerless CSV dataset at ``dst`` that reads back field for field with
     ``read_export``: nulls, empty strings, blanks, quotes, commas and line
-    breaks inside text all survive."""
-    raw.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("header", "false").csv(dst)
+    breaks inside text all survive. One that is there already is replaced once the
+    new one is complete."""
+    write = raw.write.options(**CSV_WRITE_OPTIONS).option("header", "false")
+    replace_dataset(raw.sparkSession, dst, write.csv)
 
 
 def review_csv_roundtrip(spark: SparkSession, data_dir: str, dst: str | None = None) -> DataFrame:

@@ -107,7 +107,12 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the shared root for one run of a job."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return fresh_name(f"{shared_root(spark)}/{purpose}")
+
+
+def fresh_name(path: str) -> str:
+    """``path`` with an ending that no other run uses."""
+    return f"{path}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

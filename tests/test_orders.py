@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sparkworks.functions.messages import csv_fields
@@ -151,3 +152,68 @@ def test_parse_stream_restart_keeps_each_message_once(spark, tmp_path):
     assert got == [(1, "1", False), (2, None, True), (3, None, True)]
     bad = sorted((r.msg_offset, r.raw_text) for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert bad == [(2, '"1,Mug,Visa"'), (3, '{"order_id": "3"')]
+
+
+def test_interrupted_replay_goes_on(spark, tmp_path, monkeypatch):
+    base, out = dt.datetime(2023, 3, 30), str(tmp_path / "replay")
+    rows = lambda offsets: spark.createDataFrame([(o, 0, base, None, b"x") for o in offsets], MSG_SCHEMA)
+    want = [(o, i // 3 + 1) for i, o in enumerate(range(0, 40, 2))]
+    log, entries = od.add_log_entry, []
+
+    def stop_at_third(*entry):
+        if len(entries) == 2:
+            raise KeyboardInterrupt
+        entries.append(entry)
+        log(*entry)
+
+    monkeypatch.setattr(od, "add_log_entry", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        od.replay_batches(rows(range(0, 40, 2)), out, 3, batches_per_delivery=2)
+    monkeypatch.setattr(od, "add_log_entry", log)
+    done = {(r["folder"]) for r in od.log_entries(spark, f"{out}/deliveries", od._DELIVERY)}
+    assert len(done) == 2
+    got = od.replay_batches(rows(range(0, 40, 2)), out, 3, batches_per_delivery=2)
+    assert sorted(tuple(r) for r in got.collect()) == want
+    got = od.replay_batches(rows([*range(0, 40, 2), 41, 43]), out, 3)
+    assert sorted(tuple(r) for r in got.collect()) == want + [(41, 7), (43, 8)]
+    assert done < {r["folder"] for r in od.log_entries(spark, f"{out}/deliveries", od._DELIVERY)}
+
+
+def _lowest_offsets(messages):
+    """Plain Python: the first message of each order, as (order_id, offset, product)."""
+    first = {}
+    for offset, value in sorted(messages):
+        try:
+            found = json.loads(value)
+        except (TypeError, ValueError):
+            continue
+        line = next(csv.reader([found])) if isinstance(found, str) else [found.get("order_id"), found.get("order_product_name")]
+        if str(line[0] or "").isdigit() and int(line[0]) not in first:
+            first[int(line[0])] = (offset, line[1] if len(line) > 1 else None)
+    return sorted((k, *v) for k, v in first.items())
+
+
+def test_order_load_keeps_first_message_across_restarts(spark, tmp_path):
+    # Made-up messages: orders sent again later, also in the other form, and some that hold none.
+    base, src = dt.datetime(2023, 3, 30), tmp_path / "t" / "order_messages.parquet"
+    order = lambda i, name: json.dumps({"order_id": str(i), "order_product_name": name}).encode()
+    line = lambda i, name: json.dumps(f"{i},{name}").encode()
+    parts = [[(1, order(7, "Mug")), (2, line(8, "Hat")), (3, order(7, "Other")), (4, b"{")],
+             [(5, line(7, "Late")), (6, order(9, "Pen")), (7, None), (8, order("x", "Bad"))],
+             [(9, order(8, "Late"))], [(10, order(9, "Late")), (11, line(10, "Cup")), (12, line(10, "Cup 2"))]]
+    out = str(tmp_path / "out")
+    for part in parts:
+        (spark.createDataFrame([(o, 0, base, None, v) for o, v in part], MSG_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(str(src)))
+        od.run_order_load(sources.table_stream(spark, str(tmp_path / "t"), "order_messages"), out)
+    got = spark.read.parquet(f"{out}/orders")
+    want = _lowest_offsets([m for part in parts for m in part])
+    assert sorted((r["order_id"], r["msg_offset"], r["order_product_name"]) for r in got.collect()) == want
+    assert sorted(r["msg_offset"] for r in spark.read.parquet(f"{out}/rejected").collect()) == [4, 7, 8]
+
+
+def test_stored_orders_are_loaded_once(spark, sf_dir):
+    messages = spark.read.parquet(f"{sf_dir}/order_messages.parquet").collect()
+    want = _lowest_offsets([(m["msg_offset"], bytes(m["msg_value"]).decode("utf-8", "replace") if m["msg_value"] else None) for m in messages])
+    got = od.order_table_load(spark, sf_dir).collect()
+    assert sorted((r["order_id"], r["msg_offset"], r["order_product_name"]) for r in got) == want
