@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkworks.functions.parsing import parse_dmy_date
+from sparkworks.operators.joins import join_keyed
 
 OPEN_END = dt.date(9999, 12, 12)
 
@@ -127,12 +128,11 @@ def effective_changes(dim: DataFrame, changes: DataFrame, as_of, key: str = "cus
 def close_effective(dim: DataFrame, effective: DataFrame, as_of, key: str = "cust_id",
                     end: str = "validity_end") -> DataFrame:
     """Every dimension row; the open version of each effectively changed key
-    ends at ``as_of``. The join's build side has one row per changed key; AQE
-    broadcasts it when it is small and otherwise splits a skewed key's rows of
-    the dimension across tasks."""
+    ends at ``as_of``. One side of the join has one row per changed key, and a key
+    with very many versions is spread over several tasks."""
     hit = effective.select(key, F.lit(True).alias("_changed"))
     closes = F.col("_changed").isNotNull() & (F.col(end) == F.lit(OPEN_END))
-    return (dim.join(hit, key, "left")
+    return (join_keyed(dim, hit, key, "left")
             .withColumn(end, F.when(closes, F.lit(as_date(as_of))).otherwise(F.col(end)))
             .select(*dim.columns))
 
@@ -181,8 +181,8 @@ def rejected_changes(dim: DataFrame, changes: DataFrame, as_of, key: str = "cust
     as_of_d = as_date(as_of)
     opened = _open_summary(dim, key, value, start, end, [])
     summary = _change_summary(changes, key, new_value)
-    rows = (changes.select(change_id, key, new_value).dropDuplicates([change_id])
-            .join(opened, key, "left").join(summary, key, "left"))
+    rows = join_keyed(changes.select(change_id, key, new_value).dropDuplicates([change_id]),
+                      summary.join(opened, key, "left"), key, "left")
     nv = F.col(new_value)
     reason = (F.when(F.coalesce(F.col("n_open"), F.lit(0)) == 0, F.lit("unknown_key"))
               .when(F.col("n_open") > 1, F.lit("ambiguous_open"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkworks.functions.text import is_utf8, line_count, utf8_text
+from sparkworks.operators.joins import join_keyed
 from sparkworks.session import fresh_dir
 from sparkworks.sources.tables import read_table
 from sparkworks.streaming import sinks, sources
@@ -78,11 +79,11 @@ def text_explode_lines(spark: SparkSession, data_dir: str, keep_empty: bool = Tr
 def duplicate_contents(files: DataFrame) -> DataFrame:
     """``(path, content_md5, n_copies)`` for every file whose exact bytes occur
     in more than one file. Copies are counted per digest with a partial
-    aggregate and joined back on the digest; the count side has one row per
-    digest, and AQE splits the file side if one content is very common."""
+    aggregate and joined back on the digest, so that files with one very common
+    content are spread over many tasks."""
     digests = files.select("path", F.md5("content").alias("content_md5"))
     copies = digests.groupBy("content_md5").agg(F.count(F.lit(1)).alias("n_copies")).where("n_copies > 1")
-    return digests.join(copies, "content_md5").select("path", "content_md5", "n_copies")
+    return join_keyed(digests, copies, "content_md5").select("path", "content_md5", "n_copies")
 
 
 def text_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sparkworks.functions.messages import csv_fields, encode_json, is_json_object, json_string_value
 from sparkworks.functions.parsing import parse_decimal, parse_dmy_hm
 from sparkworks.functions.text import utf8_text
+from sparkworks.operators.joins import join_keyed
 from sparkworks.operators.ordering import global_row_number, previous_within_key
 from sparkworks.session import fresh_dir, fresh_name
 from sparkworks.sources.datasets import add_log_entry, log_entries
@@ -350,9 +351,8 @@ def generate_orders(categories: DataFrame, n: int = 1000, seed: int = 0,
     in cents; order time ``as_of`` minus 1..9999 whole seconds.
 
     Draws are seeded hashes of (seed, field, id), so a row does not depend on
-    partitioning. Each list is numbered once and joined back by index; the lists
-    are distinct values, far smaller than the generated table, and the join is
-    left for the optimiser (a broadcast when they are small).
+    partitioning. Each list is numbered once and joined back by index, with orders
+    of the same product spread over many tasks.
     """
     spark = categories.sparkSession
     ids = spark.range(1, n + 1).withColumnRenamed("id", "order_id")
@@ -383,8 +383,8 @@ def generate_orders(categories: DataFrame, n: int = 1000, seed: int = 0,
         size = bounds.where(F.col("list") == name).select(F.max("size")).scalar()
         pick = F.when(size > 0, F.pmod(F.xxhash64(F.lit(seed), F.lit(name), F.col("order_id")), size) + 1)
         fields = [F.col("value.a").alias(cols[0])] + ([F.col("value.b").alias(cols[1])] if len(cols) > 1 else [])
-        out = out.withColumn(f"_{name}_ix", pick).join(
-            one.select(F.col("ix").alias(f"_{name}_ix"), *fields), f"_{name}_ix", "left").drop(f"_{name}_ix")
+        out = join_keyed(out.withColumn(f"_{name}_ix", pick), one.select(F.col("ix").alias(f"_{name}_ix"), *fields),
+                         f"_{name}_ix", "left").drop(f"_{name}_ix")
     amount_cents = F.pmod(F.xxhash64(F.lit(seed), F.lit("amount"), F.col("order_id")), F.lit(99001)) + 1000
     back = F.pmod(F.xxhash64(F.lit(seed), F.lit("time"), F.col("order_id")), F.lit(9999)) + 1
     t = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))

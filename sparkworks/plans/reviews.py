@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from sparkworks.functions.parsing import parse_int_truncated, parse_timestamp_exact
 from sparkworks.functions.timeofday import day_part, is_weekend
 from sparkworks.operators import stats
+from sparkworks.operators.cooccurrence import closest_items
 from sparkworks.operators.filters import filter_ranges
+from sparkworks.operators.joins import join_keyed
 from sparkworks.session import fresh_dir
 from sparkworks.sources.datasets import replace_dataset
 from sparkworks.sources.tables import read_table
@@ -171,7 +173,7 @@ def document_frequency_of(tokens: DataFrame) -> DataFrame:
 
 def tfidf_of(tokens: DataFrame) -> DataFrame:
     """``(_c0, term, tfidf)`` = term count x idf, joined on the term text."""
-    return (term_counts_of(tokens).join(document_frequency_of(tokens), "term")
+    return (join_keyed(term_counts_of(tokens), document_frequency_of(tokens), "term")
             .select("_c0", "term", (F.col("n") * F.col("idf")).alias("tfidf")))
 
 
@@ -309,6 +311,30 @@ def review_top_terms_by_rating(spark: SparkSession, data_dir: str, k: int = 10)
     return top_terms_by_rating(_typed(spark, data_dir), k)
 
 
+def similar_businesses(raw: DataFrame, k: int = 10) -> DataFrame:
+    """For each business, the ``k`` others whose reviewers overlap most with its own."""
+    return closest_items(raw.select("_c4", "_c8"), "_c4", "_c8", k).select(
+        F.col("item").alias("business_id"), "rank", F.col("similar").alias("similar_id"), "n_shared", "similarity")
+
+
+def review_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten businesses to recommend beside each one, by common reviewers."""
+    return similar_businesses(read_table(spark, data_dir, "reviews_raw"))
+
+
+REVIEW_SIMILAR_BUSINESSES_SQL = """
+WITH p AS (SELECT DISTINCT _c4 AS b, _c8 AS u FROM reviews_raw WHERE _c8 IS NOT NULL),
+n AS (SELECT b, count(*) AS n FROM p GROUP BY b),
+s AS (SELECT x.b AS a, y.b AS b, count(*) AS n_shared FROM p x JOIN p y ON x.u = y.u AND x.b <> y.b GROUP BY ALL),
+r AS (
+    SELECT a, s.b, n_shared, n_shared / (na.n + nb.n - n_shared) AS similarity
+    FROM s JOIN n na ON na.b = a JOIN n nb ON nb.b = s.b)
+SELECT a AS business_id, CAST(row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS INTEGER) AS rank,
+       b AS similar_id, n_shared, similarity
+FROM r QUALIFY rank <= 10
+"""
+
+
 def write_export_csv(raw: DataFrame, dst: str) -> None:
     """Put a headerless CSV dataset at ``dst`` that reads back field for field with
     ``read_export``: nulls, empty strings, blanks, quotes, commas and line

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Normalizer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ SEED = 42
 
 def read_screenings_csv(spark: SparkSession, path: str) -> DataFrame:
     """A screenings CSV with header, every field as text."""
-    return spark.read.option("header", "true").schema(
+    return spark.read.option("header", "true").option("escape", '"').schema(
         ", ".join(["screening_id bigint"] + [f"{c} string" for c in MEASUREMENTS + ["outcome"]])).csv(path)
 
 
@@ -91,14 +92,21 @@ CLASSIFIERS = {
 }
 
 
-def compare_classifiers(rows: DataFrame, parallelism: int = 6) -> DataFrame:
+def in_order(rows: DataFrame, partitions: int) -> DataFrame:
+    """``rows`` dealt to a set number of partitions by id and sorted. Forests draw their
+    samples by partition and place, so a model then depends on the rows alone and
+    not on how they arrived. Raise ``partitions`` with the size of the data."""
+    return rows.repartition(partitions, "screening_id").sortWithinPartitions("screening_id")
+
+
+def compare_classifiers(rows: DataFrame, parallelism: int = 6, partitions: int = 16) -> DataFrame:
     """``(scaler, classifier, accuracy)`` for every scaler and classifier, each
     fitted as one pipeline (assemble, scale, classify) on the training part and
     scored on the test part. The split is computed once and cached for the six
-    fits."""
+    fits. The order and partitioning of ``rows`` change nothing."""
     spark = rows.sparkSession
-    data = rows.select(*[F.col(c).cast("double") for c in MEASUREMENTS],
-                       F.col("outcome").cast("double").alias("label"), "part").persist()
+    data = in_order(rows, partitions).select(*[F.col(c).cast("double") for c in MEASUREMENTS],
+                                             F.col("outcome").cast("double").alias("label"), "part").persist()
     train, test = data.where(F.col("part") == "train"), data.where(F.col("part") == "test")
 
     def evaluate(candidate: tuple[str, str]) -> tuple[str, str, float | None]:
@@ -179,9 +187,40 @@ def screening_outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_profile(_typed(spark, data_dir))
 
 
-def screening_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy of two scalers times three classifiers."""
-    return compare_classifiers(usable(_typed(spark, data_dir)))
+def compare_classifiers_on_file(spark: SparkSession, path: str) -> DataFrame:
+    """Held-out accuracy of two scalers times three classifiers, on a screenings CSV file."""
+    return compare_classifiers(usable(type_screenings(read_screenings_csv(spark, path))))
+
+
+#: Measurements in which 0 stands for a missing value.
+ZERO_IS_MISSING = ["glucose", "blood_pressure", "skin_thickness", "insulin", "bmi"]
+
+
+def risk_scores(typed: DataFrame, partitions: int = 16) -> DataFrame:
+    """``(screening_id, outcome, risk)`` for every screening with all eight measurements:
+    the probability of outcome ``1`` by a logistic regression on the training part.
+
+    A measurement of 0 that stands for a missing one counts as such. Without training
+    rows there is no model and the risk is null; where they all have one outcome, that is certain.
+    """
+    columns = [F.col(c).cast("double").alias(c) for c in MEASUREMENTS]
+    missing = [(F.col(c) == 0).cast("double").alias(f"no_{c}") for c in ZERO_IS_MISSING]
+    inputs = VectorAssembler(inputCols=MEASUREMENTS + [f"no_{c}" for c in ZERO_IS_MISSING], outputCol="features")
+    rows = inputs.transform(typed.dropna(subset=MEASUREMENTS).select("screening_id", "outcome", *columns, *missing))
+    train = in_order(usable(typed).where("part = 'train'").select("screening_id").join(rows, "screening_id"), partitions).select(
+        "features", F.col("outcome").cast("double").alias("label"))
+    outcomes = [r[0] for r in train.select("label").distinct().collect()]
+    if len(outcomes) < 2:
+        return rows.select("screening_id", "outcome", F.lit(outcomes[0] if outcomes else None).cast("double").alias("risk"))
+    model = LogisticRegression(maxIter=100).fit(train)
+    # The last digits depend on the order in which partial sums arrive.
+    risk = F.round(F.get(vector_to_array(F.col("probability")), 1), 9)
+    return model.transform(rows).select("screening_id", "outcome", risk.alias("risk"))
+
+
+def risk_scores_of_file(spark: SparkSession, path: str) -> DataFrame:
+    """The risk of a positive outcome for every complete screening of a CSV file."""
+    return risk_scores(type_screenings(read_screenings_csv(spark, path)))
 
 
 # DuckDB statements stating what the screening queries return, over the stored tables.

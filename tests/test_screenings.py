@@ -25,12 +25,34 @@ def test_split_is_stable_and_balanced(spark, sf_dir):
     assert len(rows) >= 1000 and 0.75 <= share <= 0.85
 
 
-def test_classifier_comparison(spark, sf_dir):
-    out = sc.screening_classifier_comparison(spark, sf_dir).collect()
+@pytest.fixture
+def screenings_file(spark, sf_dir, tmp_path):
+    path = str(tmp_path / "screenings")
+    spark.read.parquet(f"{sf_dir}/screenings.parquet").select("screening_id", *sc.MEASUREMENTS, "outcome").write.option(
+        "header", "true").option("escape", '"').csv(path)
+    return path
+
+
+def test_classifier_comparison(spark, sf_dir, screenings_file):
+    out = sc.compare_classifiers_on_file(spark, screenings_file).collect()
     assert len(out) == 6 and all(0 <= r.accuracy <= 1 for r in out)
     usable = sc.usable(sc.type_screenings(spark.read.parquet(f"{sf_dir}/screenings.parquet")))
     test = usable.where("part = 'test'")
     top = test.groupBy("outcome").count().orderBy("count", ascending=False).first()["count"] / test.count()
     assert max(r.accuracy for r in out) > top
-    again = sc.screening_classifier_comparison(spark, sf_dir).collect()
+    again = sc.compare_classifiers(usable.repartition(5, "age")).collect()  # other order, other partitions
     assert sorted(map(tuple, out)) == sorted(map(tuple, again))
+
+
+def test_risk_scores(spark, screenings_file):
+    typed = sc.type_screenings(sc.read_screenings_csv(spark, screenings_file))
+    risks = {r["screening_id"]: r for r in sc.risk_scores_of_file(spark, screenings_file).collect()}
+    assert len(risks) == typed.dropna(subset=sc.MEASUREMENTS).count()
+    assert all(0 <= r["risk"] <= 1 for r in risks.values())
+    test = [risks[r["screening_id"]] for r in sc.usable(typed).where("part = 'test'").collect()]
+    ill, well = ([r["risk"] for r in test if r["outcome"] == o] for o in "10")
+    assert abs(sum(r["risk"] for r in test) / len(test) - len(ill) / len(test)) < 0.06
+    assert sum(a > b for a in ill for b in well) > 0.65 * len(ill) * len(well)
+    few = typed.where("outcome = '1'")
+    assert {r["risk"] for r in sc.risk_scores(few).collect()} == {1.0}
+    assert sc.risk_scores(typed.where("false")).count() == 0
