@@ -25,11 +25,11 @@ from sparkworks.sources.tables import read_table
 
 U = np.uint64
 #: Ids along each side of a tile.
-SIDE = 1024
+SIDE = 512
 #: A tile is counted densely from this many pairs on.
 DENSE = SIDE * SIDE // 16
 #: Pairs that a task counts before it hands them on, and words that it names at once.
-HELD, NAMED = 1_500_000, 250_000
+HELD, NAMED = 750_000, 100_000
 #: Most frequent items that get an id. Rarer ones are counted by hash instead.
 DICTIONARY = 1 << 20
 #: Bits of the map that tells frequent items without an id from rare ones.
@@ -127,7 +127,7 @@ _TILE = "tile bigint, share int, cells binary, counts binary, left bigint, right
 
 def _tile_row(tile, share, cells, counts) -> dict:
     return {"tile": int(tile), "share": int(share), "cells": cells.astype(np.uint32).tobytes(),
-            "counts": counts.astype(np.int64).tobytes()}
+            "counts": counts.astype(np.int64 if counts.max(initial=0) >> 32 else np.uint32).tobytes()}
 
 
 def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
@@ -154,7 +154,7 @@ def _count_pairs(levels: list[Ids], shares: int):
             share = 1 + int(codes[start:end].sum()) % shares if end - start >= DENSE else 0
             rows.append(_tile_row(tile[start], share, cells, counts))
             start = end
-            if len(rows) == 1000:
+            if len(rows) == 200:
                 yield _batch(rows, _TILE_ARROW)
                 rows = []
         if rest.shape[1]:
@@ -174,7 +174,7 @@ def _count_pairs(levels: list[Ids], shares: int):
                 lang = lang.as_py()
                 if lang not in hashes:
                     seed = xxhash.xxh64_intdigest(lang.encode())
-                    hashes[lang] = Remembered(lambda word, seed=seed: xxhash.xxh64_intdigest(word, seed), NAMED // 4)
+                    hashes[lang] = Remembered(lambda word, seed=seed: xxhash.xxh64_intdigest(word, seed), NAMED)
                 known = hashes[lang]
                 known[b"."] = 0
                 words = _tokens(text.as_py())
@@ -227,8 +227,9 @@ def _add_tiles(give):
                     if parts:
                         yield from give(*name, *total())
                     name, parts, held = here, [], 0
-                parts.append((np.frombuffer(cells[i].as_buffer(), np.uint32).astype(np.int64),
-                              np.frombuffer(counts[i].as_buffer(), np.int64)))
+                at = np.frombuffer(cells[i].as_buffer(), np.uint32).astype(np.int64)
+                wide = np.int64 if counts[i].as_buffer().size == 8 * len(at) else np.uint32
+                parts.append((at, np.frombuffer(counts[i].as_buffer(), wide).astype(np.int64)))
                 held += len(parts[-1][0])
                 if held > 2 * SIDE * SIDE:
                     parts = [total()]
