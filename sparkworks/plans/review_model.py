@@ -109,13 +109,19 @@ def train_rating_model(spark: SparkSession, data_dir: str, model_dir: str) -> Da
     return stored
 
 
-_TRAINED: dict[tuple[str, str], str] = {}
+_TRAINED: dict[tuple, str] = {}
+
+
+def _table_state(table: DataFrame) -> tuple:
+    """Changes when a file of a stored table is added, removed or written anew. Reads no column."""
+    files = table.select("_metadata.file_path", "_metadata.file_modification_time").distinct()
+    return tuple(files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(file_path, file_modification_time))")).first())
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> str:
     """The folder of a rating model trained on ``data_dir``: trained on first use and
-    shared by the later jobs of the application."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    shared by the later jobs of the application, until the reviews change."""
+    key = (spark.sparkContext.applicationId, data_dir, *_table_state(read_table(spark, data_dir, "reviews_raw")))
     if key not in _TRAINED:
         model_dir = fresh_dir(spark, "review-model")
         train_rating_model(spark, data_dir, model_dir)

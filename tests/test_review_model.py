@@ -72,3 +72,12 @@ def test_metrics_small_case(spark):
     df = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (2, 2), (3, 2), (3, 4)], "label int, pred int")
     m = classification_metrics(df, "label", "pred").first()
     assert m.accuracy == pytest.approx(0.5) and m.weighted_f1 == pytest.approx(0.483333, abs=1e-6)
+
+
+def test_table_state_follows_the_files(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(5).write.parquet(path)
+    before = rm._table_state(spark.read.parquet(path))
+    assert rm._table_state(spark.read.parquet(path)) == before
+    spark.range(5).write.mode("append").parquet(path)
+    assert rm._table_state(spark.read.parquet(path)) != before
