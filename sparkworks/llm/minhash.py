@@ -5,10 +5,6 @@ functions. Groups of minima form bands; sets that agree in a whole band are
 candidates. After that only four bits of each minimum are kept, packed into words, and
 the similarity of two sets is estimated by counting equal bits and correcting for
 those that agree by chance. What looks similar is confirmed on the full sets.
-
-Each set is first compared with one other of its band, which is enough for groups of
-copies. Only where a band still holds sets of different groups are all its sketches
-compared, and only sets that look similar across groups are compared in full.
 """
 
 from __future__ import annotations
@@ -22,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import Remembered, likely_among, map_texts, stored
-from sparkworks.llm.components import connected_components
+from sparkworks.llm.common import Remembered, map_texts, stored
+from sparkworks.llm.set_links import linked_sets, ties
 from sparkworks.session import ship_package
 from sparkworks.sources.tables import read_table
 
@@ -33,10 +29,6 @@ HASHES, BAND, BITS = 256, 6, 4
 WORDS = HASHES // 64
 #: An estimate may fall short of the true similarity by so many standard deviations.
 DEVIATIONS = 5.5
-#: Sketches of a band, and shingles of a group, that a task compares with as many others.
-SKETCHES, SHINGLES = 8192, 1_000_000
-#: Sets that one task compares with the same other set.
-COMPARED = 500
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -121,6 +113,20 @@ def least_estimate(percent: int) -> float:
     return likeness - DEVIATIONS * math.sqrt(agree * (1 - agree) / HASHES) / (1 - 1 / 2 ** BITS)
 
 
+class Estimates:
+    """Which sketches look like those of sets that are alike by ``percent``."""
+
+    def __init__(self, percent: int):
+        self.least = least_estimate(percent)
+
+    def columns(self, a: Column, b: Column) -> Column:
+        return estimate(a, b) >= self.least
+
+    def rows(self, one: np.ndarray, others: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_or.reduce((others ^ one).view(U).reshape(-1, BITS, WORDS), axis=1)
+        return corrected(np.bitwise_count(~differ).sum(axis=1)) >= self.least
+
+
 def _first_of_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From names with their bands, one row for each: the first name of the batch with
     that band. However many copies a batch holds, a band goes on from it once."""
@@ -135,88 +141,6 @@ def _first_of_band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(bands), pa.array(owner), pa.array(first)], names=["band", "name", "first"])
 
 
-def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From names sorted by band, each name with the first one of its band."""
-    last = first = None
-    for batch in batches:
-        bands, names = (c.to_numpy() for c in batch.columns)
-        if not len(bands):
-            continue
-        starts = np.flatnonzero(np.append(bands[0] != last, bands[1:] != bands[:-1]))
-        firsts = np.full(len(names), names[0] if first is None else first)
-        if len(starts):
-            firsts[starts[0]:] = np.repeat(names[starts], np.diff(np.append(starts, len(bands))))
-        last, first = bands[-1], firsts[-1]
-        apart = names != firsts
-        yield pa.RecordBatch.from_arrays([pa.array(c[apart]) for c in (bands, names, firsts)], names=["band", "name", "first"])
-
-
-def _grouped(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Tables of the rows that agree in the first ``keys`` columns and come together."""
-    held, last = [], None
-    for batch in batches:
-        if not len(batch):
-            continue
-        by = [c.to_numpy() for c in batch.columns[:keys]]
-        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in by], axis=0)) + 1
-        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-            now = tuple(c[start] for c in by)
-            if now != last and held:
-                yield pa.Table.from_batches(held)
-                held = []
-            last = now
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _merge(root: np.ndarray, members: np.ndarray) -> None:
-    """Gives all groups that ``members`` belong to the least of their names."""
-    joined = np.unique(root[members])
-    if len(joined) > 1:
-        root[np.isin(root, joined)] = joined[0]
-
-
-def _alike_across_groups(least: float):
-    """From sketches of a band: sets that look similar to one of another group, each with
-    the first of those that it hangs together with."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _grouped(batches, 3):
-            names, groups = table["name"].to_numpy(), table["group"].to_numpy()
-            sketches = table["bits"].combine_chunks().flatten().to_numpy().view(U).reshape(-1, BITS, WORDS)
-            root, found = np.arange(len(names)), np.zeros(len(names), bool)
-            for i in range(len(names) - 1):
-                equal = np.bitwise_count(~np.bitwise_or.reduce(sketches[i + 1:] ^ sketches[i], axis=1)).sum(axis=1)
-                near = i + 1 + np.flatnonzero((corrected(equal) >= least) & (groups[i + 1:] != groups[i]))
-                if len(near):
-                    near = np.append(near, i)
-                    found[near] = True
-                    _merge(root, near)
-            yield pa.RecordBatch.from_arrays([pa.array(names[found]), pa.array(names[root[found]])], names=["a", "b"])
-
-    return run
-
-
-def joined_groups(sets: list[np.ndarray], groups: np.ndarray, scan: np.ndarray, percent: int) -> np.ndarray:
-    """The least group that each set's group is linked with, directly or over others, when the
-    sets marked in ``scan`` are compared with all. Inverted lists of shingles give the
-    overlap of one set with all others at once."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(shingle, kind="stable")
-    holders, first = owner[order], np.searchsorted(shingle[order], np.arange(shingle.max() + 2))
-    begins, root = np.append(0, np.cumsum(sizes)), groups.copy()
-    for one in np.flatnonzero(scan):
-        if (root == root[one]).all():
-            continue
-        own = shingle[begins[one]:begins[one + 1]]
-        overlap = np.bincount(np.concatenate([holders[first[s]:first[s + 1]] for s in own]), minlength=len(sets))
-        _merge(root, np.flatnonzero(100 * overlap >= percent * (sizes + sizes[one] - overlap)))
-    return root
-
-
 def minhash_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` (the smallest key that can be reached over links
     between documents whose shingle sets are similar by ``percent``) and ``kept`` (whether that
@@ -251,101 +175,14 @@ def minhash_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", wor
     sets = stored(sketched.where("id IS NOT NULL AND n > 0").groupBy("d1", "d2").agg(
         F.min(F.struct("id", "t")).alias("at"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
         .select(F.col("d1").alias("name"), "d2", "at.id", "at.t", "n", "bands", "bits"), "different-sets")
-    wanted = sets.select("name", "id", "t", "n")
-
-    def with_text(rows: DataFrame) -> DataFrame:
-        """``rows`` (with ``id`` and ``t``) with the text of that document; repeated rows may repeat."""
-        return likely_among(texts, "id", rows.select("id")).join(rows, ["id", "t"])
-
     entry = "band bigint, name bigint, first bigint"
     entries = stored(sets.select("name", "bands").mapInArrow(_first_of_band, entry), "bands")
     across = (entries.where("name = first").select("band", "name").repartition("band").sortWithinPartitions("band", "name")
-              .mapInArrow(_ties, entry))
+              .mapInArrow(ties, entry))
     tied = stored(entries.where("name <> first").unionByName(across), "band-ties")
-
-    # One comparison for each set: with the smallest name that looks similar.
-    sketches = sets.select("name", "bits")
-    least = least_estimate(percent)
-    other = sketches.select(F.col("name").alias("first"), F.col("bits").alias("_bits"))
-    likely = (tied.select("name", "first").distinct().join(sketches, "name").join(other, "first")
-              .where(estimate(F.col("bits"), F.col("_bits")) >= least).groupBy("name").agg(F.min("first").alias("first")))
-    likely = stored(likely, "likely-copies")
-    shares = likely.groupBy("first").agg(F.expr(f"1 + count(1) div {COMPARED}").alias("shares"))
-    firsts = shares.select("first", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share"))
-    compared = (likely.join(shares, "first").select("first", F.pmod(F.xxhash64("name"), "shares").alias("share"), "name")
-                .unionByName(firsts.withColumn("name", F.col("first"))))
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles_of, last, one = ShingleSets(words), None, None
-        for batch in batches:
-            links = []
-            for first, share, _, name, body in zip(*(c.to_pylist() for c in batch.columns)):
-                found = shingles_of(body)
-                if name == first:
-                    last, one = first, found
-                elif last == first:
-                    both = len(np.intersect1d(one, found, assume_unique=True))
-                    if 100 * both >= percent * (len(one) + len(found) - both):
-                        links.append((name, first))
-            ends = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
-
-    links = (with_text(compared.join(wanted.drop("n"), "name"))
-             .select("first", "share", (F.col("name") != F.col("first")).alias("other"), "name", "text")
-             .repartition("first", "share").sortWithinPartitions("first", "share", "other").mapInArrow(confirm, "a bigint, b bigint"))
-    copies = connected_components(links)
-
-    def group_of(rows: DataFrame, name: str, group: str) -> DataFrame:
-        found = copies.select(F.col("node").alias(name), F.col("root").alias("_root"))
-        return rows.join(found, name, "left").withColumn(group, F.coalesce("_root", name)).drop("_root")
-
-    # Bands that still hold several groups.
-    placed = group_of(group_of(tied, "name", "group"), "first", "first_group")
-    open_bands = stored(placed.where("group <> first_group").select("band").distinct(), "open-bands")
-    members = tied.join(open_bands, "band", "left_semi")
-    members = stored(group_of(members.select("band", "name").unionByName(members.select("band", F.col("first").alias("name"))).distinct(),
-                              "name", "group"), "open-members")
-    blocks = members.groupBy("band").agg(F.expr(f"1 + count(1) div {SKETCHES}").alias("blocks"))
-    own = F.pmod(F.xxhash64("name"), F.col("blocks"))
-    dealt = (members.join(blocks, "band").select("band", "name", "group", own.alias("own"),
-                                                 F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
-             .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "name", "group"))
-    alike = (dealt.join(sketches, "name").select("band", "i", "j", "name", "group", "bits").repartition("band", "i", "j")
-             .sortWithinPartitions("band", "i", "j").mapInArrow(_alike_across_groups(least), "a bigint, b bigint"))
-    families = connected_components(alike)
-    families = stored(families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
-                      .select(F.col("node").alias("name"), F.col("root").alias("family")), "families")
-
-    # In each family, sets outside its largest group are compared with all.
-    family = stored(group_of(families, "name", "group").join(wanted, "name"), "family-sets")
-    sizes = family.groupBy("family", "group").agg(F.sum("n").alias("n"))
-    whole = sizes.groupBy("family").agg(F.max_by("group", F.struct("n", "group")).alias("main"),
-                                        F.expr(f"1 + sum(n) div {SHINGLES}").alias("columns"),
-                                        F.expr(f"1 + (sum(n) - max(n)) div {SHINGLES}").alias("lines"))
-    family = family.join(whole, "family").withColumn("scan", F.col("group") != F.col("main"))
-    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-    line, column = (F.pmod(F.xxhash64("name"), F.col(n)) for n in ("lines", "columns"))
-    cells = (family.select("family", spread("lines").alias("i"), column.alias("j"), "name", "group", "id", "t", F.lit(False).alias("scan"))
-             .unionByName(family.where("scan").select("family", line.alias("i"), spread("columns").alias("j"), "name", "group", "id", "t", "scan")))
-
-    def compare(table: pa.Table) -> pa.Table:
-        shingles_of, found = ShingleSets(words), {}
-        for name, group, scan, body in zip(*(table[c].to_pylist() for c in ("name", "group", "scan", "text"))):
-            before = found.get(name)
-            found[name] = (group, scan or bool(before and before[1]), before[2] if before else shingles_of(body))
-        groups, scan, sets = zip(*found.values())
-        root = joined_groups(list(sets), np.array(groups, np.int64), np.array(scan), percent)
-        return pa.table([pa.array(groups, pa.int64()), pa.array(root)], names=["a", "b"])
-
-    joined = connected_components(with_text(stored(cells, "family-blocks")).select("family", "i", "j", "name", "group", "scan", "text")
-                                  .groupBy("family", "i", "j").applyInArrow(compare, "a bigint, b bigint"))
-    known = group_of(sets.select("name", "d2", "id"), "name", "group").join(
-        joined.select(F.col("node").alias("group"), F.col("root").alias("_joined")), "group", "left").withColumn(
-        "group", F.coalesce("_joined", "group"))
-    known = stored(known.select(F.col("name").alias("d1"), "d2", "id", "group"), "set-groups")
-    smallest = known.groupBy("group").agg(F.min("id").alias("component"))
+    known = linked_sets(texts, sets, tied, Estimates(percent), lambda: ShingleSets(words), percent)
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return (sketched.select("id", "n", "d1", "d2").join(known.join(smallest, "group").select("d1", "d2", "component"), ["d1", "d2"], "left")
+    return (sketched.select("id", "n", "d1", "d2").join(known, ["d1", "d2"], "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"),
                     F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
 

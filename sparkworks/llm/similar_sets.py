@@ -3,8 +3,9 @@
 The join is aware of sizes. A small set is listed under all subsets that a partner
 could share with it; a large one is cut into more blocks than a partner may differ
 in, and listed under each block. The boundary is where subsets begin to cost more
-than lists. Sets that share a list form families, and within a family the inverted
-lists of single shingles are scanned, which counts every overlap exactly.
+than lists. Sets that share a list are compared by sketches that rule out most unlike
+ones and no others. For what is left, the inverted lists of single shingles are scanned,
+which counts every overlap exactly.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import Remembered, likely_among, map_texts, stored
-from sparkworks.llm.components import connected_components
+from sparkworks.llm.common import Remembered, map_texts, stored
+from sparkworks.llm.set_links import linked_sets, ties
 from sparkworks.session import ship_package
 from sparkworks.sources.tables import read_table
 
@@ -32,8 +33,8 @@ _ODD = [U(0x9E3779B97F4A7C15), U(0xC2B2AE3D27D4EB4F), U(0x165667B19E3779F9), U(0
 LIST_COST = 4
 #: Ways to cut a set into blocks that are tried before empty blocks count.
 CUTS = 6
-#: Shingles that a task compares with as many others.
-BLOCK_SHINGLES = 2_000_000
+#: Cells of a sketch.
+CELLS = 2048
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -131,68 +132,45 @@ class Lists:
         return np.concatenate(keys) if keys else shingles[:0]
 
 
-def batch_entries(sets: list[np.ndarray], names: np.ndarray, lists: Lists) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of a batch of different sets, and a name for each list.
+class OddSketches:
+    """Sketches that rule out sets less alike than ``percent``, and never others.
 
-    Sets that share a list are one family, so a list is given once, under the name of
-    the family's first set. Every other set is tied to that one by a list of the two.
-    However many copies a batch holds, a list gets one entry from it."""
+    A sketch holds the size of a set, and for each of many cells whether an odd number of
+    shingles falls into it. Cells in which two sketches differ are at most as many as the
+    shingles that only one of the sets has."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+
+    def __call__(self, shingles: np.ndarray) -> np.ndarray:
+        odd = np.bincount((_mix(shingles ^ _ODD[1]) % U(CELLS)).astype(np.int64), minlength=CELLS) & 1
+        return np.append(len(shingles), np.packbits(odd.astype(np.uint8)).view(np.int64))
+
+    def _possible(self, size, other, differ):
+        return (100 + self.percent) * differ <= (100 - self.percent) * (size + other)
+
+    def columns(self, a: Column, b: Column) -> Column:
+        differ = F.abs(a[0] - b[0])
+        cells = sum((F.bit_count(a[w].bitwiseXOR(b[w])) for w in range(1, CELLS // 64 + 1)), F.lit(0))
+        return self._possible(a[0], b[0], F.greatest(differ, cells))
+
+    def rows(self, one: np.ndarray, others: np.ndarray) -> np.ndarray:
+        cells = np.bitwise_count((others[:, 1:] ^ one[1:]).view(U)).sum(axis=1, dtype=np.int64)
+        return self._possible(others[:, 0], one[0], np.maximum(cells, np.abs(others[:, 0] - one[0])))
+
+
+def batch_entries(sets: list[np.ndarray], names: np.ndarray, lists: Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lists of a batch of different sets, the name of a set in each, and the least other
+    name that the batch has in that list, or 0 for the set that has the least name itself.
+    So a list that many copies share has one open end in a batch."""
     own = [np.unique(lists(s)) for s in sets]
-    owner = np.repeat(np.arange(len(sets)), [len(o) for o in own])
-    found, at = np.unique(np.concatenate(own), return_inverse=True)
-    root, before = np.arange(len(sets)), None
-    while not np.array_equal(root, before):
-        before, least = root, np.full(len(found), len(sets))
-        np.minimum.at(least, at, root[owner])
-        root = root.copy()
-        np.minimum.at(root, owner, least[at])
-        root = root[root]
-    other = np.flatnonzero(root != np.arange(len(sets)))
-    ties = _mix(_mix(names[other]) + names[root[other]])
-    return np.concatenate([found, ties, ties]), np.concatenate([names[least], names[other], names[root[other]]])
-
-
-def ties_within_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From entries sorted by list, a link from each name to the first one of its list."""
-    last = first = None
-    for batch in batches:
-        lists, names = (c.to_numpy() for c in batch.columns)
-        if not len(lists):
-            continue
-        starts = np.flatnonzero(np.append(lists[0] != last, lists[1:] != lists[:-1]))
-        firsts = np.full(len(lists), names[0] if first is None else first)
-        if len(starts):
-            firsts[starts[0]:] = np.repeat(names[starts], np.diff(np.append(starts, len(lists))))
-        last, first = lists[-1], firsts[-1]
-        apart = names != firsts
-        yield pa.RecordBatch.from_arrays([pa.array(names[apart]), pa.array(firsts[apart])], names=["a", "b"])
-
-
-def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The first member of each set's component under links of at least ``percent``.
-
-    Scanning a set's inverted lists counts its overlap with all others at once. A
-    scan is needed only while sets not scanned yet lie in different components, so a
-    family of copies takes few."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(shingle, kind="stable")
-    lists, first = owner[order], np.searchsorted(shingle[order], np.arange(shingle.max() + 2))
-    begins = np.append(0, np.cumsum(sizes))
-    root, waiting = np.arange(len(sets)), np.ones(len(sets), bool)
-    while len(left := np.unique(root[waiting])) > 1:
-        members = np.bincount(root[waiting], minlength=len(sets))
-        part = left[members[left].argmin()]
-        one = np.flatnonzero(waiting & (root == part))[0]
-        waiting[one] = False
-        own = shingle[begins[one]:begins[one + 1]]
-        lengths = first[own + 1] - first[own]
-        at = np.repeat(first[own] - np.append(0, np.cumsum(lengths)[:-1]), lengths) + np.arange(lengths.sum())
-        overlap = np.bincount(lists[at], minlength=len(sets))
-        near = np.unique(root[100 * overlap >= percent * (sizes + sizes[one] - overlap)])
-        root[np.isin(root, near)] = near[0]
-    return root
+    found, owner = np.concatenate(own), np.repeat(names, [len(o) for o in own])
+    order = np.lexsort((owner, found))
+    found, owner = found[order], owner[order]
+    starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    first = np.repeat(owner[starts], np.diff(np.append(starts, len(found))))
+    first[starts] = 0
+    return found, owner, first
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5,
@@ -202,74 +180,49 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     Keys are whole numbers. Null and texts without words have no shingles and stay
     alone, as do rows with a null key; a repeated key gives a row each. Equal sets are joined first, so copies
-    cost nothing more, and no pair is lost: families larger than a task can hold are
+    cost nothing more, and no pair is lost: groups larger than a task can hold are
     compared block by block.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    lists = Lists(percent)
+    lists, sketches = Lists(percent), OddSketches(percent)
+    long, longs = T.LongType(), T.ArrayType(T.LongType())
 
     def work():
         shingler = Shingler(words)
 
         def each(texts: list[str]) -> list[list]:
-            mixed = [_mix(shingler(t)) for t in texts]
-            return [[len(m) for m in mixed], [m.sum().astype(np.int64) for m in mixed],
-                    [_mix(m + _ODD[2]).sum().astype(np.int64) for m in mixed]]
+            sets = [shingler(t) for t in texts]
+            mixed = [_mix(s) for s in sets]
+            return [[len(s) for s in sets], [m.sum().astype(np.int64) for m in mixed],
+                    [_mix(m + _ODD[2]).sum().astype(np.int64) for m in mixed], [sketches(s) if len(s) else None for s in sets]]
         return each
 
-    long = T.LongType()
-    sets = stored(map_texts(docs, text, [key], T.StructType([
-        T.StructField("n", long), T.StructField("d1", long), T.StructField("d2", long)]), work)
-        .select(F.col(f"row.{key}").cast("bigint").alias("id"), "n", "d1", "d2"), "shingle-sets")
-    known = sets.where("id IS NOT NULL AND n > 0")
-    firsts = stored(known.groupBy("d1", "d2").agg(F.min("id").alias("first"), F.first("n").alias("n")), "distinct-sets")
+    texts = docs.select(F.col(f"`{key}`").cast("bigint").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    texts = texts.withColumn("t", F.xxhash64("text"))
+    described = stored(map_texts(texts, "text", ["id", "t"], T.StructType([
+        T.StructField("n", long), T.StructField("d1", long), T.StructField("d2", long), T.StructField("bits", longs)]), work)
+        .select("row.id", "row.t", "n", "d1", "d2", "bits"), "shingle-sets")
+    sets = stored(described.where("id IS NOT NULL AND n > 0").groupBy("d1", "d2").agg(
+        F.min(F.struct("id", "t")).alias("at"), F.first("n").alias("n"), F.first("bits").alias("bits"))
+        .select(F.col("d1").alias("name"), "d2", "at.id", "at.t", "n", "bits"), "distinct-sets")
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
-            found = {_mix(s).sum(): s for s in map(shingler, batch.column(0).to_pylist()) if len(s)}
+            found = {_mix(s).sum().astype(np.int64): s for s in map(shingler, batch.column(0).to_pylist()) if len(s)}
             if found:
-                entries = batch_entries(list(found.values()), np.array(list(found), U), lists)
-                yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in entries], names=["list", "name"])
-
-    texts = docs.where(F.col(key).cast("bigint").isNotNull()).select(
-        F.col(key).cast("bigint").alias("first"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    entries = texts.select("text").mapInArrow(enter, "list bigint, name bigint")
-    families = connected_components(entries.repartition("list").sortWithinPartitions("list").mapInArrow(
-        ties_within_lists, "a bigint, b bigint"))
-    members = stored(firsts.join(families.select(F.col("node").alias("d1"), F.col("root").alias("family")).unionByName(
-        families.select(F.col("root").alias("d1"), F.col("root").alias("family")).distinct()), "d1")
-        .select("first", "d1", "n", "family"), "families")
-    blocks = members.groupBy("family").agg(F.expr(f"1 + sum(n) div {BLOCK_SHINGLES}").alias("blocks"))
-    own = F.pmod(F.xxhash64("d1"), F.col("blocks"))
-    spread = stored(members.join(blocks, "family").select(
-        "first", "d1", "family", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
-        .select("first", "d1", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), "family-blocks")
-
-    def link(table: pa.Table) -> pa.Table:
-        """Links between sets, each named by its smallest key and its digest. A key that
-        has several texts brings them all; each set takes the text with its digest."""
-        shingler, found = Shingler(words), {}
-        for first, digest, body in zip(*(table[c] for c in ("first", "d1", "text"))):
-            if (name := (first.as_py(), digest.as_py())) not in found:
-                shingles = shingler(body.as_py())
-                if _mix(shingles).sum().astype(np.int64) == name[1] and len(shingles):
-                    found[name] = shingles
-        names = sorted(found)
-        root = linked_roots([found[n] for n in names], percent)
-        ends = np.array(names, np.int64), np.array(names, np.int64)[root]
-        return pa.table([pa.array(e[:, i]) for e in ends for i in (0, 1)], names=["a", "a1", "b", "b1"])
-
-    links = (spread.join(likely_among(texts, "first", spread), "first").groupBy("family", "i", "j")
-             .applyInArrow(link, "a bigint, a1 bigint, b bigint, b1 bigint")
-             .select(F.struct(F.col("a").alias("first"), F.col("a1").alias("d1")).alias("a"),
-                     F.struct(F.col("b").alias("first"), F.col("b1").alias("d1")).alias("b")))
-    groups = stored(connected_components(links).select("node.first", "node.d1", F.col("root.first").alias("root")), "near-duplicates")
-    first_of = stored(firsts.join(groups, ["first", "d1"], "left")
-                      .select("d1", "d2", F.coalesce("root", "first").alias("component")), "components")
-    return (sets.select("id", "n", *[F.when(F.col("n") > 0, F.col(d)).alias(d) for d in ("d1", "d2")])
-            .join(first_of, ["d1", "d2"], "left")
+                band, name, first = batch_entries(list(found.values()), np.array(list(found), np.int64), lists)
+                yield pa.RecordBatch.from_arrays([pa.array(band.view(np.int64)), pa.array(name), pa.array(first, mask=first == 0)],
+                                                 names=["band", "name", "first"])
+
+    entry = "band bigint, name bigint, first bigint"
+    entries = texts.where("id IS NOT NULL").select("text").mapInArrow(enter, entry)
+    # Only the open ends of a list must meet; the other entries go anywhere.
+    tied = stored(entries.repartition("band", F.when(F.col("first").isNotNull(), F.col("name")))
+                  .sortWithinPartitions("band").mapInArrow(ties, entry), "list-ties")
+    linked = linked_sets(texts, sets, tied, sketches, lambda: Shingler(words), percent)
+    return (described.select("id", "n", "d1", "d2").join(linked, ["d1", "d2"], "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")))
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkworks.llm import (bpe, fuzzy_hash, line_dedup, neighbours, packing, personal_data, repeated_passages,
-                            sharding, similar_sets, toxicity)
+                            set_links, sharding, similar_sets, toxicity)
 
 SCHEMA = ("doc_id bigint, text string, score double, row string, id bigint, part int, place int, size string, "
           "lists string, kept string, shard string")  # names that the operators use themselves
@@ -257,7 +257,8 @@ def test_each_document_is_compared_with_the_next(spark, small_dir):
 
 @pytest.mark.parametrize("words,percent,block", [(3, 90, 2_000_000), (2, 80, 300)])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, words, percent, block):
-    monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(set_links, "SHINGLES", block)
+    monkeypatch.setattr(set_links, "SKETCHES", block // 100)
     texts = made_up(120, words=45)
     sets = []
     for text in texts:

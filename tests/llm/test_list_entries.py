@@ -6,27 +6,46 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sparkworks.llm.common import likely_among
-from sparkworks.llm.similar_sets import Lists, batch_entries, ties_within_lists
+from sparkworks.llm.set_links import ties
+from sparkworks.llm.similar_sets import Lists, OddSketches, batch_entries
 
 
-def test_a_batch_gives_each_list_once_and_ties_its_sets():
+def test_a_batch_leaves_one_open_end_in_each_list():
     base = np.unique(np.random.default_rng(5).integers(1, 1 << 63, 200).astype(np.uint64))
     sets = [base, base[1:], base[2:], np.unique(base * np.uint64(3))]
-    names = np.array([40, 30, 20, 10], np.uint64)
-    found, named = batch_entries(sets, names, Lists(90))
-    own = {int(x) for s in sets for x in Lists(90)(s)}
-    assert own <= set(found.tolist())
-    ends = [x for x in found.tolist() if x not in own]
-    assert len(found) == len(own) + len(ends)
-    together = {frozenset(named[found == x].tolist()) for x in ends}
-    assert together == {frozenset({40, 30}), frozenset({40, 20})}
+    names = np.array([40, 30, 20, 10])
+    entries = list(zip(*(c.tolist() for c in batch_entries(sets, names, Lists(90)))))
+    for one, name in zip(sets, names):
+        assert {x for x, n, _ in entries if n == name} == set(np.unique(Lists(90)(one)).tolist())
+    for found in {x for x, _, _ in entries}:
+        held = [(n, first) for x, n, first in entries if x == found]
+        least = min(n for n, _ in held)
+        assert sorted(held) == [(n, 0 if n == least else least) for n, _ in sorted(held)]
 
 
 def test_a_list_that_spans_batches_keeps_its_first_name():
-    batch = lambda lists, names: pa.RecordBatch.from_arrays([pa.array(lists, pa.int64()), pa.array(names, pa.int64())], names=["list", "name"])
-    batches = [batch([1, 2, 2], [5, 6, 7]), batch([], []), batch([2, 2], [8, 6]), batch([2, 3, 3], [9, 1, 2])]
-    links = [tuple(r.values()) for b in ties_within_lists(iter(batches)) for r in b.to_pylist()]
-    assert links == [(7, 6), (8, 6), (9, 6), (2, 1)]
+    batch = lambda lists, names, firsts: pa.RecordBatch.from_arrays(
+        [pa.array(c, pa.int64()) for c in (lists, names, firsts)], names=["band", "name", "first"])
+    none = [None] * 3
+    batches = [batch([1, 2, 2], [5, 6, 7], none), batch([], [], []), batch([2, 2, 2], [8, 4, 6], [None, 3, None]),
+               batch([2, 3, 3], [9, 1, 2], none)]
+    links = [tuple(r.values()) for b in ties(iter(batches)) for r in b.to_pylist()]
+    assert links == [(2, 7, 6), (2, 4, 3), (2, 8, 6), (2, 9, 6), (3, 2, 1)]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sketches_rule_out_unlike_sets_only(percent):
+    random, sketches = np.random.default_rng(8), OddSketches(percent)
+    ruled_out = 0
+    for n in (1, 5, 50, 300, 2000, 20000):
+        for both in (n, n * percent // 100, n * 2 * percent // (100 + percent) + 1, n // 10):
+            pool = random.integers(0, 1 << 63, 2 * n).astype(np.uint64)
+            a, b = pool[:n], pool[n - min(both, n):2 * n - min(both, n)]
+            possible = sketches.rows(sketches(a), sketches(b)[None])[0]
+            same = len(np.intersect1d(a, b))
+            assert possible or 100 * same < percent * (2 * n - same)
+            ruled_out += not possible
+    assert ruled_out >= 5
 
 
 def test_the_filter_keeps_every_wanted_row_and_few_others(spark):

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from sparkworks.llm import minhash
+from sparkworks.llm import minhash, set_links
 
 SCHEMA = "doc_id bigint, text string, name string, band int, id int, t string, bits int, n string"
 
@@ -86,5 +86,5 @@ def test_groups_are_joined_by_scanned_sets_only():
     pool = np.arange(100, dtype=np.uint64)
     sets = [pool[:90], pool[:85], pool[5:90], pool[50:]]
     groups = np.array([7, 3, 7, 9])
-    assert minhash.joined_groups(sets, groups, np.array([False, True, False, True]), 80).tolist() == [3, 3, 3, 9]
-    assert minhash.joined_groups(sets, groups, np.zeros(4, bool), 80).tolist() == [7, 3, 7, 9]
+    assert set_links.joined_groups(sets, groups, np.array([False, True, False, True]), 80).tolist() == [3, 3, 3, 9]
+    assert set_links.joined_groups(sets, groups, np.zeros(4, bool), 80).tolist() == [7, 3, 7, 9]
