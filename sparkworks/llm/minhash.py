@@ -122,8 +122,8 @@ class Estimates:
     def columns(self, a: Column, b: Column) -> Column:
         return estimate(a, b) >= self.least
 
-    def rows(self, one: np.ndarray, others: np.ndarray) -> np.ndarray:
-        differ = np.bitwise_or.reduce((others ^ one).view(U).reshape(-1, BITS, WORDS), axis=1)
+    def rows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_or.reduce((a ^ b).view(U).reshape(-1, BITS, WORDS), axis=1)
         return corrected(np.bitwise_count(~differ).sum(axis=1)) >= self.least
 
 

@@ -33,8 +33,8 @@ class Sketches(Protocol):
     def columns(self, a: Column, b: Column) -> Column:
         """For two columns of sketches."""
 
-    def rows(self, one: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """For one sketch and each row of others."""
+    def rows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For rows of sketches, pair by pair."""
 
 
 def ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,23 +58,39 @@ def ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[apart]) for c in (bands, names, firsts)], names=["band", "name", "first"])
 
 
-def _grouped(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Tables of the rows that agree in the first ``keys`` columns and come together."""
-    held, last = [], None
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups, with a number for the group of each row. Rows that agree in
+    the first ``keys`` columns are a group and come together."""
+    held = []
     for batch in batches:
-        if not len(batch):
-            continue
-        by = [c.to_numpy() for c in batch.columns[:keys]]
-        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in by], axis=0)) + 1
-        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
-            now = tuple(c[start] for c in by)
-            if now != last and held:
-                yield pa.Table.from_batches(held)
+        if len(batch):
+            by = [c.to_numpy() for c in batch.columns[:keys]]
+            same = np.all([c == c[-1] for c in by], axis=0)
+            start = len(batch) - int(np.argmin(same[::-1])) if not same.all() else 0
+            if start or (held and any(c[0] != h[-1].as_py() for c, h in zip(by, held[-1].columns))):
+                yield _numbered([*held, batch.slice(0, start)], keys)
                 held = []
-            last = now
-            held.append(batch.slice(start, end - start))
+            held.append(batch.slice(start))
     if held:
-        yield pa.Table.from_batches(held)
+        yield _numbered(held, keys)
+
+
+def _numbered(batches: list[pa.RecordBatch], keys: int) -> tuple[pa.Table, np.ndarray]:
+    table = pa.Table.from_batches(batches)
+    new = np.any([np.diff(table.column(k).to_numpy()) != 0 for k in range(keys)], axis=0)
+    return table, np.append(0, np.cumsum(new))
+
+
+def least_connected(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least of the numbers below ``n`` that each one is connected with by ``a`` and ``b``."""
+    root, before = np.arange(n), None
+    while not np.array_equal(root, before):
+        before = root.copy()
+        low = np.minimum(before[a], before[b])
+        np.minimum.at(root, before[a], low)
+        np.minimum.at(root, before[b], low)
+        root = root[root]
+    return root
 
 
 def _merge(root: np.ndarray, members: np.ndarray) -> None:
@@ -89,16 +105,22 @@ def _alike_across_groups(alike: Sketches):
     the first of those that it hangs together with."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _grouped(batches, 3):
+        for table, lists in _whole_groups(batches, 3):
             names, groups = table["name"].to_numpy(), table["group"].to_numpy()
             sketches = table["bits"].combine_chunks().flatten().to_numpy().reshape(len(names), -1)
-            root, found = np.arange(len(names)), np.zeros(len(names), bool)
-            for i in range(len(names) - 1):
-                near = i + 1 + np.flatnonzero(alike.rows(sketches[i], sketches[i + 1:]) & (groups[i + 1:] != groups[i]))
-                if len(near):
-                    near = np.append(near, i)
-                    found[near] = True
-                    _merge(root, near)
+            a = b = np.empty(0, int)
+            apart, left = 1, np.arange(len(names) - 1)  # rows with another of their list so far below
+            while len(left := left[left + apart < len(names)]) and len(left := left[lists[left] == lists[left + apart]]):
+                other = left[groups[left] != groups[left + apart]]
+                near = other[alike.rows(sketches[other], sketches[other + apart])]
+                a, b = np.append(a, near), np.append(b, near + apart)
+                if len(a) > 4 * len(names):
+                    root = least_connected(len(names), a, b)
+                    a = np.flatnonzero(root != np.arange(len(names)))
+                    b = root[a]
+                apart += 1
+            root = least_connected(len(names), a, b)
+            found = np.union1d(a, b)
             yield pa.RecordBatch.from_arrays([pa.array(names[found]), pa.array(names[root[found]])], names=["a", "b"])
 
     return run

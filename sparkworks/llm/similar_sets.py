@@ -154,9 +154,9 @@ class OddSketches:
         cells = sum((F.bit_count(a[w].bitwiseXOR(b[w])) for w in range(1, CELLS // 64 + 1)), F.lit(0))
         return self._possible(a[0], b[0], F.greatest(differ, cells))
 
-    def rows(self, one: np.ndarray, others: np.ndarray) -> np.ndarray:
-        cells = np.bitwise_count((others[:, 1:] ^ one[1:]).view(U)).sum(axis=1, dtype=np.int64)
-        return self._possible(others[:, 0], one[0], np.maximum(cells, np.abs(others[:, 0] - one[0])))
+    def rows(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        cells = np.bitwise_count((a[:, 1:] ^ b[:, 1:]).view(U)).sum(axis=1, dtype=np.int64)
+        return self._possible(a[:, 0], b[:, 0], np.maximum(cells, np.abs(a[:, 0] - b[:, 0])))
 
 
 def batch_entries(sets: list[np.ndarray], names: np.ndarray, lists: Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,7 +170,8 @@ def batch_entries(sets: list[np.ndarray], names: np.ndarray, lists: Lists) -> tu
     starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
     first = np.repeat(owner[starts], np.diff(np.append(starts, len(found))))
     first[starts] = 0
-    return found, owner, first
+    together = np.argsort(owner, kind="stable")  # names that repeat in a row take little room when shuffled
+    return found[together], owner[together], first[together]
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5,

@@ -5,6 +5,7 @@ import pytest
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from sparkworks.llm import set_links
 from sparkworks.llm.common import likely_among
 from sparkworks.llm.set_links import ties
 from sparkworks.llm.similar_sets import Lists, OddSketches, batch_entries
@@ -33,6 +34,26 @@ def test_a_list_that_spans_batches_keeps_its_first_name():
     assert links == [(2, 7, 6), (2, 4, 3), (2, 8, 6), (2, 9, 6), (3, 2, 1)]
 
 
+def test_sets_alike_are_found_in_lists_that_span_batches():
+    """Against comparing all pairs of each list, whatever the batches are."""
+    class SameTens:
+        rows = staticmethod(lambda a, b: a[:, 0] // 10 == b[:, 0] // 10)
+
+    random = np.random.default_rng(2)
+    rows = sorted((int(band), 0, 0, int(name)) for band, name in {(b, n) for b, n in random.integers(0, [40, 90], (600, 2))})
+    want = {(a[3], b[3]) for a in rows for b in rows if a[0] == b[0] and a[3] < b[3] and a[3] % 3 != b[3] % 3 and a[3] // 10 == b[3] // 10}
+    least = set_links.least_connected(90, *np.array(sorted(want)).T)
+    for size in (1, 7, 100, 1000):
+        batches = []
+        for at in range(0, len(rows), size):
+            band, i, j, name = (list(c) for c in zip(*rows[at:at + size]))
+            batches.append(pa.RecordBatch.from_arrays([pa.array(band), pa.array(i), pa.array(j), pa.array(name), pa.array([n % 3 for n in name]),
+                                                       pa.array([[n] for n in name])], names=["band", "i", "j", "name", "group", "bits"]))
+        links = np.array([tuple(r.values()) for b in set_links._alike_across_groups(SameTens)(iter(batches)) for r in b.to_pylist()])
+        assert set(links.ravel().tolist()) == {n for pair in want for n in pair}
+        assert np.array_equal(set_links.least_connected(90, *links.T), least)
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_sketches_rule_out_unlike_sets_only(percent):
     random, sketches = np.random.default_rng(8), OddSketches(percent)
@@ -41,7 +62,7 @@ def test_sketches_rule_out_unlike_sets_only(percent):
         for both in (n, n * percent // 100, n * 2 * percent // (100 + percent) + 1, n // 10):
             pool = random.integers(0, 1 << 63, 2 * n).astype(np.uint64)
             a, b = pool[:n], pool[n - min(both, n):2 * n - min(both, n)]
-            possible = sketches.rows(sketches(a), sketches(b)[None])[0]
+            possible = sketches.rows(sketches(a)[None], sketches(b)[None])[0]
             same = len(np.intersect1d(a, b))
             assert possible or 100 * same < percent * (2 * n - same)
             ruled_out += not possible
