@@ -33,6 +33,8 @@ _ODD = [U(0x9E3779B97F4A7C15), U(0xC2B2AE3D27D4EB4F), U(0x165667B19E3779F9), U(0
 LIST_COST = 4
 #: Ways to cut a set into blocks that are tried before empty blocks count.
 CUTS = 6
+#: Texts whose list entries a task holds at a time.
+ENTERED = 1000
 #: Cells of a sketch.
 CELLS = 2048
 
@@ -210,8 +212,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
-        for batch in batches:
-            found = {_mix(s).sum().astype(np.int64): s for s in map(shingler, batch.column(0).to_pylist()) if len(s)}
+        for texts in (b.column(0).slice(at, ENTERED) for b in batches for at in range(0, len(b), ENTERED)):
+            found = {_mix(s).sum().astype(np.int64): s for s in map(shingler, texts.to_pylist()) if len(s)}
             if found:
                 band, name, first = batch_entries(list(found.values()), np.array(list(found), np.int64), lists)
                 yield pa.RecordBatch.from_arrays([pa.array(band.view(np.int64)), pa.array(name), pa.array(first, mask=first == 0)],
