@@ -50,6 +50,12 @@ def parse_dmy_date(text) -> Column:
                   F.try_to_date(t, "dd-MM-yyyy"))
 
 
+def parse_ymd_date(text) -> Column:
+    """A ``yyyy-MM-dd`` text as a date; null when malformed or not a real date."""
+    t = as_col(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
+
+
 def parse_timestamp_exact(text, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` text as a zone-less timestamp; anything else is null.
 
