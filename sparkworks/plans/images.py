@@ -88,6 +88,30 @@ def model_metrics(top: DataFrame) -> DataFrame:
     return classification_metrics(rows, "truth", "predicted", ["model_name"])
 
 
+def label_suspects(scores: DataFrame, classes: DataFrame, root: str = IMAGE_ROOT) -> DataFrame:
+    """``(path, label, predicted, p_predicted, p_label, n_scores)`` of images that the models together
+    take for something else than their folder says.
+
+    Scores become probabilities within each output, those of classes with one word (the description up to its
+    first comma) are added, and an image's outputs are averaged. The likeliest word is
+    ``predicted``; probabilities that agree to 12 digits tie, and the smallest word wins.
+    """
+    rows = scores.where(F.col("scores").isNotNull()).withColumn("label", label_below("path", root)).where("label <> ''")
+    shifted = rows.select("path", "label", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))).alias("e"))
+    total = F.aggregate("e", F.lit(0.0), lambda a, x: a + x)
+    each = shifted.select("path", "label", total.alias("total"), F.posexplode("e").alias("class_index", "e"))
+    words = classes.select("class_index", predicted_label("description").alias("word"))
+    per_word = each.join(words, "class_index", "left").groupBy("path", "label", "word").agg(
+        F.sum(F.col("e") / F.col("total")).alias("p"), F.count_if(F.col("class_index") == 0).alias("outputs"))
+    order = F.when(F.col("word").isNotNull(), F.struct((-F.round("p", 12)).alias("p"), "word"))
+    best = per_word.groupBy("path", "label").agg(
+        F.min_by(F.struct("word", "p"), order).alias("best"), F.sum("outputs").alias("n_scores"),
+        F.coalesce(F.max(F.when(F.col("word") == F.col("label"), F.col("p"))), F.lit(0.0)).alias("p_label"))
+    return best.where(F.col("best.word") != F.col("label")).select(
+        "path", "label", F.col("best.word").alias("predicted"), (F.col("best.p") / F.col("n_scores")).alias("p_predicted"),
+        (F.col("p_label") / F.col("n_scores")).alias("p_label"), "n_scores")
+
+
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog(read_table(spark, data_dir, "image_files"))
 
@@ -111,6 +135,11 @@ def image_top_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return _top(spark, data_dir)
 
 
+def image_label_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Images that probably lie in the wrong label folder."""
+    return label_suspects(read_table(spark, data_dir, "model_scores"), read_table(spark, data_dir, "model_classes"))
+
+
 def image_modal_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent prediction per true label and model."""
     return modal_prediction(_top(spark, data_dir))
@@ -267,3 +296,18 @@ TENSOR_WRITE_BY_LABEL_SQL = _TENSORS_CTE + f"""
 SELECT tensor_id, batch_name, label, 'class_' || CAST(label AS VARCHAR) AS label_name, {_CHANNELS_LAST} AS pixels
 FROM t WHERE label BETWEEN 0 AND 9
 """
+
+IMAGE_LABEL_SUSPECTS_SQL = """
+WITH outputs AS (
+    SELECT score_id, path, regexp_extract(path, 'images/train/([^/]+)/', 1) AS label,
+           unnest(scores)::DOUBLE AS score, unnest(range(len(scores))) AS class_index
+    FROM model_scores WHERE scores IS NOT NULL),
+shares AS (
+    SELECT *, exp(score) / sum(exp(score)) OVER (PARTITION BY score_id) AS p FROM outputs WHERE label <> ''),
+words AS (
+    SELECT path, label, split_part(description, ',', 1) AS word, sum(p) / count(DISTINCT score_id) AS p, count(DISTINCT score_id) AS n
+    FROM shares JOIN model_classes USING (class_index) GROUP BY ALL)
+SELECT path, label, arg_min(word, (-round(p, 12), word)) AS predicted, max(p) AS p_predicted,
+       coalesce(max(p) FILTER (word = label), 0) AS p_label, max(n) AS n_scores
+FROM words GROUP BY path, label HAVING predicted <> label
+"""

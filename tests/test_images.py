@@ -85,3 +85,20 @@ def test_running_model_metrics_restart(spark, sf_dir, tmp_path):
             for r in im.model_metrics(im.top_class(scores, classes)).collect()}
     assert got == want
     assert spark.read.parquet(f"{out}/metrics").select("batch_id").distinct().count() == 3
+
+
+def test_label_suspects_match_sql(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        assert_same_rows(im.image_label_suspects(spark, folder), duck_for(folder), im.IMAGE_LABEL_SUSPECTS_SQL)
+
+
+def test_label_suspects_weigh_every_output(spark):
+    classes = spark.createDataFrame([(0, "x0", "cat, tabby"), (1, "x1", "dog"), (2, "x2", "cat, tiger")],
+                                    "class_index int, class_name string, description string")
+    rows = [("images/train/dog/a.png", [1.0, 1.5, 1.0]),  # both kinds of cat together outweigh the dog
+            ("images/train/cat/b.png", [1.0, 1.5, 1.0]), ("images/train/dog/c.png", None), ("images/train/d.png", [9.0, 0.0, 0.0]),
+            ("images/train/fox/e.png", [800.0, 800.0, -800.0]), ("images/train/fox/e.png", [0.0, 0.0, -1600.0])]  # a tie
+    scores = spark.createDataFrame(rows, "path string, scores array<float>")
+    got = {r["path"][-5:]: r for r in im.label_suspects(scores, classes).collect()}
+    assert {k: (r["predicted"], r["n_scores"]) for k, r in got.items()} == {"a.png": ("cat", 1), "e.png": ("cat", 2)}
+    assert abs(got["a.png"]["p_predicted"] + got["a.png"]["p_label"] - 1) < 1e-12 and got["e.png"]["p_label"] == 0
