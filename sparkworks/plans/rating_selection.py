@@ -7,6 +7,8 @@ of terms. The one with the best weighted F1 is fitted again on all training revi
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover, VectorAssembler
@@ -24,8 +26,8 @@ TERM_BUCKETS = 1 << 12
 
 # All take the rating itself, a whole number from 0 to 5, as the label.
 CANDIDATES = {
-    "decision_tree": lambda: DecisionTreeClassifier(labelCol="rating", maxDepth=5, seed=0),
-    "logistic_regression": lambda: LogisticRegression(labelCol="rating", family="multinomial", maxIter=30, regParam=0.01),
+    "decision_tree": lambda: DecisionTreeClassifier(labelCol="rating", maxDepth=5, maxBins=16, seed=0),
+    "logistic_regression": lambda: LogisticRegression(labelCol="rating", family="multinomial", maxIter=50, regParam=0.001),
     "naive_bayes": lambda: NaiveBayes(labelCol="rating", smoothing=1.0, modelType="multinomial"),
 }
 
@@ -81,9 +83,10 @@ def select_classifier(typed: DataFrame, out_dir: str, folds: int = 3) -> DataFra
             continue
         _, rows = _featurised(others, train, f"{out_dir}/fold-{fold}")
         fit, check = rows.where(fold_of(folds=folds) != fold), rows.where(fold_of(folds=folds) == fold)
-        for name, candidate in CANDIDATES.items():
-            for found in classification_metrics(_scored(candidate().fit(fit), check), "rating", "prediction").collect():
-                measured.append((name, found["accuracy"], found["weighted_f1"]))
+        measure = lambda name: [(name, m["accuracy"], m["weighted_f1"]) for m in classification_metrics(
+            _scored(CANDIDATES[name]().fit(fit), check), "rating", "prediction").collect()]
+        with ThreadPoolExecutor(len(CANDIDATES)) as pool:  # jobs of one fit fill the gaps of another's
+            measured += [m for found in pool.map(measure, CANDIDATES) for m in found]
     means = {name: [sum(m[i] for m in measured if m[0] == name) / n if n else None for i in (1, 2)]
              for name in CANDIDATES for n in [sum(m[0] == name for m in measured)]}
     best = min(means, key=lambda name: (-means[name][1], name)) if measured else None
