@@ -3,7 +3,9 @@
 Unit vectors are split in two halves and each half is quantised with its own
 centroids, so 64 centroids a side give 4,096 cells. A query visits the cells in
 order of the summed distance of their two centroids, with a heap, until they
-hold the wanted share of all vectors; what they hold is ranked exactly.
+hold the wanted share of all vectors; what they hold is ranked exactly. That share
+is the least one that finds enough of the true neighbours within a sample, so
+clustered vectors need few cells.
 """
 
 from __future__ import annotations
@@ -72,7 +74,23 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    """Vectors of length 1. Those of one component get a second one, 0, to have two halves."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return units if units.shape[1] > 1 else np.hstack([units, np.zeros_like(units)])
+
+
+def share_to_visit(index: MultiIndex, units: np.ndarray, k: int, recall: float, asked: int = 400) -> float:
+    """The share of all vectors that a query must rank to find ``recall`` of its ``k`` nearest, measured for the
+    first ``asked`` of the sampled ``units``. Neighbours are farther apart in a sample than among
+    all vectors, so the share is rather too large than too small."""
+    near, far = index.distances(units)
+    a, b, needed = near.argmin(1), far.argmin(1), []
+    for i in range(min(asked, len(units))):
+        likeness, reach = units @ units[i], near[i, a] + far[i, b]
+        likeness[i] = -np.inf
+        best = np.argsort(-likeness, kind="stable")[:min(k, len(units) - 1)]
+        needed.extend(np.searchsorted(np.sort(reach), reach[best], "right") / len(units))
+    return float(np.quantile(needed, recall, method="higher")) if needed else 1.0
 
 
 def _usable(vector: str) -> Column:
@@ -82,14 +100,14 @@ def _usable(vector: str) -> Column:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
-            centroids: int = 64, sample: int = 20_000, probe_share: float = 0.5) -> DataFrame:
+            centroids: int = 64, sample: int = 20_000, recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest found for each row that satisfies ``is_query``: ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score`` (cosine); ties go to the smaller id.
 
     Centroids are fitted on at most ``sample`` vectors, chosen by a hash of the id;
-    every vector is indexed. ``probe_share`` of all vectors, and at least ``k`` if there
-    are so many, are ranked for a query: without clusters in the data, half of them give a recall of about 0.95. Vectors
-    that are null, zero, of another length than the first sampled one, or hold
+    every vector is indexed. A query ranks as many vectors as it takes to find ``recall`` of all neighbours in
+    the sample, and at least ``k`` if there are so many. Vectors that are null, zero, of
+    another length than most (of two equally common lengths the shorter counts), or hold
     null or non-finite components take no part, nor do null ids. A repeated id stands
     for the smallest of its vectors. No task compares more than a block of vectors
     with a block of queries, however full a cell is.
@@ -98,13 +116,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     ship_package(spark)
     rows = (vectors.where(F.col(key).isNotNull() & _usable(vector)).groupBy(F.col(key).cast("bigint").alias("id"))
             .agg(F.min(F.col(vector).cast("array<double>")).alias("v"), F.max(is_query).alias("asks")))
-    few = rows.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()["v"].tolist()
     schema = "query_id bigint, vec_id bigint, score double"
-    width = len(few[0]) if few else 0
-    if width < 2:
+    common = rows.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    if common is None:
         return spark.createDataFrame([], schema).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
-    units = _units(np.array([v for v in few if len(v) == width]))
-    index = MultiIndex(_centroids(units[:, :width // 2], centroids), _centroids(units[:, width // 2:], centroids))
+    rows = rows.where(F.size("v") == common["width"])
+    few = rows.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()["v"].tolist()
+    units = _units(np.array(few))
+    half = units.shape[1] // 2
+    index = MultiIndex(_centroids(units[:, :half], centroids), _centroids(units[:, half:], centroids))
+    visited_share = share_to_visit(index, units, k, recall)
     sent = spark.sparkContext.broadcast(index)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,12 +135,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
                                               pa.array(far.argmin(1).astype(np.int32))],
                                              names=["id", "v", "asks", "a", "b"])
 
-    indexed = stored(rows.where(F.size("v") == width).mapInArrow(
+    indexed = stored(rows.mapInArrow(
         assign, "id bigint, v array<double>, asks boolean, a int, b int"), "vector-index")
     cells = indexed.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("q")).toPandas()
     share = np.zeros((len(index.first), len(index.second)))
     share[cells["a"], cells["b"]] = cells["n"] / cells["n"].sum()
-    wanted = max(probe_share, (k + 1) / max(1, int(cells["n"].sum())))  # the query itself is among them
+    wanted = max(visited_share, (k + 1) / max(1, int(cells["n"].sum())))  # the query itself is among them
     chunks = [max(1, -(-int(n) // BLOCK_VECTORS)) for n in share.sum(1) * cells["n"].sum()]
     teams = max(1, -(-int(cells["q"].sum()) // BLOCK_QUERIES))
     full = spark.sparkContext.broadcast(MultiIndex(index.first, index.second, share))
