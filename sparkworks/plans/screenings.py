@@ -10,17 +10,21 @@ model sees the same split on any run or partitioning.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import Normalizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkworks.functions.parsing import parse_decimal, parse_int_truncated
 from sparkworks.operators import stats
+from sparkworks.session import fresh_dir
 from sparkworks.sources.tables import read_table
 
 MEASUREMENTS = ["pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi", "pedigree", "age"]
@@ -218,6 +222,68 @@ def risk_scores(typed: DataFrame, partitions: int = 16) -> DataFrame:
     return model.transform(rows).select("screening_id", "outcome", risk.alias("risk"))
 
 
+#: Measurements in which 0 stands for "not measured".
+ZERO_IS_MISSING = ["glucose", "blood_pressure", "skin_thickness", "insulin", "bmi"]
+#: A fit that has a maximum is found in far fewer steps; without one, weights grow with every step.
+FIT_STEPS = 25
+
+
+def rank_shares(rows: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` and ``columns``, each value replaced by its mean rank among all rows, divided by their number.
+
+    Only the distinct values of a column are ordered. They are few for measurements of limited
+    precision, so each lookup is a join with a small stored table.
+    """
+    spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, "rank-shares")
+    values = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                                             for c in columns])).alias("v")).groupBy("v.column", "v.value").count()
+    column = Window.partitionBy("column")
+    upto = F.sum("count").over(column.orderBy("value"))
+    values.select("column", "value", ((upto - (F.col("count") - 1) / 2) / F.sum("count").over(column)).alias("share")).write.parquet(path)
+    shares = spark.read.parquet(path)
+    for c in columns:
+        rows = rows.withColumn(c, F.col(c).cast("double")).join(
+            shares.where(F.col("column") == c).select(F.col("value").alias(c), F.col("share").alias(f"_{c}")), c)
+    return rows.select(*keep, *[F.col(f"_{c}").alias(c) for c in columns])
+
+
+def risk_factors(typed: DataFrame) -> DataFrame:
+    """``(measurement, n_rows, odds_ratio, ci_low, ci_high)``: by how much the odds of a positive outcome
+    grow from the lowest to the highest value of a measurement, all others held equal, with 95% limits.
+
+    Rows with a missing measurement are left out. Measurements enter a logistic model without penalty by the share of their
+    rank, so their unit has no influence. Where no unique finite fit exists, the last three are null.
+    """
+    spark, path = typed.sparkSession, fresh_dir(typed.sparkSession, "risk-factors")
+    measured = usable(typed)
+    for c in ZERO_IS_MISSING:
+        measured = measured.where(F.col(c) != 0)
+    rank_shares(measured, MEASUREMENTS, ["outcome"]).write.parquet(path)
+    rows = VectorAssembler(inputCols=MEASUREMENTS, outputCol="features").transform(
+        spark.read.parquet(path).withColumn("outcome", F.col("outcome").cast("double")))
+    n, varied = rows.count(), all(rows.agg(*[F.min(c) < F.max(c) for c in [*MEASUREMENTS, "outcome"]]).first())
+    found = [(None, None, None)] * len(MEASUREMENTS)
+    if varied:
+        model = GeneralizedLinearRegression(family="binomial", link="logit", labelCol="outcome", maxIter=FIT_STEPS, tol=1e-10).fit(rows)
+        if model.summary.numIterations < FIT_STEPS and (errors := _standard_errors(model)):
+            found = [tuple(math.exp(w + z * e) for z in (0, -1.96, 1.96)) for w, e in zip(model.coefficients.tolist(), errors)]
+    return spark.createDataFrame([(c, n, *f) for c, f in zip(MEASUREMENTS, found)],
+                                 "measurement string, n_rows bigint, odds_ratio double, ci_low double, ci_high double")
+
+
+def _standard_errors(model) -> list[float] | None:
+    """Standard errors of the weights; none where measurements determine each other, so that many fits are equally good."""
+    try:
+        return model.summary.coefficientStandardErrors
+    except UnsupportedOperationException:
+        return None
+
+
+def screening_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measurements go with a positive outcome when all others are held equal."""
+    return risk_factors(_typed(spark, data_dir))
+
+
 def risk_scores_of_file(spark: SparkSession, path: str) -> DataFrame:
     """The risk of a positive outcome for every complete screening of a CSV file."""
     return risk_scores(type_screenings(read_screenings_csv(spark, path)))
