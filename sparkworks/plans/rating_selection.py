@@ -76,17 +76,18 @@ def select_classifier(typed: DataFrame, out_dir: str, folds: int = 3) -> DataFra
     """
     spark = typed.sparkSession
     train = typed.where(split_part() == "train")
-    measured = []
-    for fold in range(folds):
+
+    def measure(fold: int) -> list[tuple]:
         others = train.where(fold_of(folds=folds) != fold)
         if others.isEmpty() or train.where(fold_of(folds=folds) == fold).isEmpty():
-            continue
+            return []
         _, rows = _featurised(others, train, f"{out_dir}/fold-{fold}")
         fit, check = rows.where(fold_of(folds=folds) != fold), rows.where(fold_of(folds=folds) == fold)
-        measure = lambda name: [(name, m["accuracy"], m["weighted_f1"]) for m in classification_metrics(
-            _scored(CANDIDATES[name]().fit(fit), check), "rating", "prediction").collect()]
-        with ThreadPoolExecutor(len(CANDIDATES)) as pool:  # jobs of one fit fill the gaps of another's
-            measured += [m for found in pool.map(measure, CANDIDATES) for m in found]
+        return [(name, m["accuracy"], m["weighted_f1"]) for name, candidate in CANDIDATES.items()
+                for m in classification_metrics(_scored(candidate().fit(fit), check), "rating", "prediction").collect()]
+
+    with ThreadPoolExecutor(folds) as pool:  # jobs of one fold fill the gaps of another's
+        measured = [m for found in pool.map(measure, range(folds)) for m in found]
     means = {name: [sum(m[i] for m in measured if m[0] == name) / n if n else None for i in (1, 2)]
              for name in CANDIDATES for n in [sum(m[0] == name for m in measured)]}
     best = min(means, key=lambda name: (-means[name][1], name)) if measured else None
