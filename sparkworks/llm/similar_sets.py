@@ -5,12 +5,17 @@ could share with it; a large one is cut into more blocks than a partner may diff
 in, and listed under each block. The boundary is where subsets begin to cost more
 than lists. Sets that share a list form families, and within a family the inverted
 lists of single shingles are scanned, which counts every overlap exactly.
+
+A common shingle that makes up a block by itself can chain unlike sets into one large
+family. Such a family is formed anew by the rarest shingles of its sets: two similar
+sets share one of these whatever the order, and unlike sets seldom do.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -34,6 +39,9 @@ LIST_COST = 4
 CUTS = 6
 #: Shingles that a task compares with as many others.
 BLOCK_SHINGLES = 2_000_000
+#: Counters for shingles of large families, and how many of them are added up together.
+#: Shingles that meet in a counter only look less rare.
+COUNTERS, COUNTER_SLICE = 1 << 26, 1 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -152,6 +160,44 @@ def batch_entries(sets: list[np.ndarray], names: np.ndarray, lists: Lists) -> tu
     return np.concatenate([found, ties, ties]), np.concatenate([names[least], names[other], names[root[other]]])
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> U(32)).astype(np.int64) % COUNTERS
+
+
+def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """How many of the ``text`` s hold the shingles of each counter, up to 255."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, total = Shingler(words), np.zeros(COUNTERS, np.uint8)
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                found = [shingler(t) for t in batch.column(0)[start:start + 1000].to_pylist()]
+                at, n = np.unique(_counter(np.concatenate(found)), return_counts=True)
+                total[at] = np.minimum(total[at] + n, 255)
+        parts = total.reshape(-1, COUNTER_SLICE)
+        for i in np.flatnonzero(parts.any(axis=1)):
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([zlib.compress(parts[i], 1)])], names=["part", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(COUNTER_SLICE, np.int64)
+        for counts in table["counts"]:
+            total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint8)
+        return pa.table([table["part"][:1], pa.array([zlib.compress(np.minimum(total, 255).astype(np.uint8), 1)])], names=["part", "counts"])
+
+    schema, counts = "part int, counts binary", np.zeros((COUNTERS // COUNTER_SLICE, COUNTER_SLICE), np.uint8)
+    for part, found in texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toLocalIterator():
+        counts[part] = np.frombuffer(zlib.decompress(found), np.uint8)
+    return counts.reshape(-1)
+
+
+def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest shingles that each set similar by ``percent`` has one of
+    them among its own, but for those that no other set holds."""
+    held = counts[_counter(shingles)]
+    few = np.lexsort((shingles, held))[:len(shingles) * (100 - percent) // 100 + 1]
+    return shingles[few[held[few] > 1]]
+
+
 def ties_within_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From entries sorted by list, a link from each name to the first one of its list."""
     last = first = None
@@ -195,6 +241,44 @@ def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return root
 
 
+def _families(texts: DataFrame, words: int, make_lists: Callable[[], Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+    """``d1``, the name of a set, and ``family``, for all sets of the ``text`` s that share a
+    list with another, directly or over others. ``make_lists`` is called once per task."""
+
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, lists = Shingler(words), make_lists()
+        for batch in batches:
+            found = {_mix(s).sum(): s for s in map(shingler, batch.column(0).to_pylist()) if len(s)}
+            if found:
+                entries = batch_entries(list(found.values()), np.array(list(found), U), lists)
+                yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in entries], names=["list", "name"])
+
+    entries = texts.select("text").mapInArrow(enter, "list bigint, name bigint")
+    tied = connected_components(entries.repartition("list").sortWithinPartitions("list").mapInArrow(
+        ties_within_lists, "a bigint, b bigint"))
+    return tied.select(F.col("node").alias("d1"), F.col("root").alias("family")).unionByName(
+        tied.select(F.col("root").alias("d1"), F.col("root").alias("family")).distinct())
+
+
+def split_large_families(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``members`` (``first``, ``d1``, ``n``, ``family``) with new families for the sets of those that
+    one task cannot hold. Similar sets stay together. This is repeated while it helps,
+    since with fewer sets the rare shingles stand out more."""
+    before = None
+    while True:
+        large = stored(members.groupBy("family").agg(F.sum("n").alias("held")).where(F.col("held") >= BLOCK_SHINGLES), "large-families")
+        held = large.agg(F.sum("held")).first()[0]
+        if not held or before and held > 0.9 * before:
+            return members
+        before = held
+        inside = stored(members.join(large.select("family"), "family", "left_semi"), "large-family-sets")
+        some = likely_among(texts, "first", inside)
+        counts = texts.sparkSession.sparkContext.broadcast(count_shingles(some, words))
+        families = _families(some, words, lambda: lambda shingles: rarest_shingles(shingles, counts.value, percent))
+        members = stored(members.join(large.select("family"), "family", "left_anti").select("first", "d1", "n", "family").unionByName(
+            inside.drop("family").join(families, "d1").select("first", "d1", "n", "family")), "families")
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5,
                           percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key that can be reached
@@ -225,22 +309,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
     known = sets.where("id IS NOT NULL AND n > 0")
     firsts = stored(known.groupBy("d1", "d2").agg(F.min("id").alias("first"), F.first("n").alias("n")), "distinct-sets")
 
-    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(words)
-        for batch in batches:
-            found = {_mix(s).sum(): s for s in map(shingler, batch.column(0).to_pylist()) if len(s)}
-            if found:
-                entries = batch_entries(list(found.values()), np.array(list(found), U), lists)
-                yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in entries], names=["list", "name"])
-
     texts = docs.where(F.col(key).cast("bigint").isNotNull()).select(
         F.col(key).cast("bigint").alias("first"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    entries = texts.select("text").mapInArrow(enter, "list bigint, name bigint")
-    families = connected_components(entries.repartition("list").sortWithinPartitions("list").mapInArrow(
-        ties_within_lists, "a bigint, b bigint"))
-    members = stored(firsts.join(families.select(F.col("node").alias("d1"), F.col("root").alias("family")).unionByName(
-        families.select(F.col("root").alias("d1"), F.col("root").alias("family")).distinct()), "d1")
-        .select("first", "d1", "n", "family"), "families")
+    members = stored(firsts.join(_families(texts, words, lambda: lists), "d1").select("first", "d1", "n", "family"), "families")
+    members = split_large_families(members, texts, words, percent)
     blocks = members.groupBy("family").agg(F.expr(f"1 + sum(n) div {BLOCK_SHINGLES}").alias("blocks"))
     own = F.pmod(F.xxhash64("d1"), F.col("blocks"))
     spread = stored(members.join(blocks, "family").select(
