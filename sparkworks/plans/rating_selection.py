@@ -24,6 +24,9 @@ from sparkworks.sources.tables import read_table
 #: Terms are counted in this many hash buckets. A tree keeps statistics of each, so there are fewer than a single linear model could take.
 TERM_BUCKETS = 1 << 12
 
+#: Reviews that a task fits on. A tree holds a number for each feature of each of them, 16 KB a review.
+TASK_REVIEWS = 8192
+
 # All take the rating itself, a whole number from 0 to 5, as the label.
 CANDIDATES = {
     "decision_tree": lambda: DecisionTreeClassifier(labelCol="rating", maxDepth=5, maxBins=16, seed=0),
@@ -61,6 +64,13 @@ def _featurised(fitted_on: DataFrame, typed: DataFrame, path: str) -> tuple[Pipe
     return features, typed.sparkSession.read.parquet(f"{path}/features")
 
 
+def in_even_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` in so many parts that each holds about ``TASK_REVIEWS`` at most. A stored table is
+    read in parts of so many bytes, and sparse features take few."""
+    parts = -(-rows.count() // TASK_REVIEWS)
+    return rows if parts <= rows.rdd.getNumPartitions() else rows.repartition(parts, "_c0").sortWithinPartitions("_c0")
+
+
 def _scored(model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select("rating", F.col("prediction").cast("int").alias("prediction"))
 
@@ -82,7 +92,7 @@ def select_classifier(typed: DataFrame, out_dir: str, folds: int = 3) -> DataFra
         if others.isEmpty() or train.where(fold_of(folds=folds) == fold).isEmpty():
             return []
         _, rows = _featurised(others, train, f"{out_dir}/fold-{fold}")
-        fit, check = rows.where(fold_of(folds=folds) != fold), rows.where(fold_of(folds=folds) == fold)
+        fit, check = in_even_parts(rows.where(fold_of(folds=folds) != fold)), rows.where(fold_of(folds=folds) == fold)
         return [(name, m["accuracy"], m["weighted_f1"]) for name, candidate in CANDIDATES.items()
                 for m in classification_metrics(_scored(candidate().fit(fit), check), "rating", "prediction").collect()]
 
@@ -93,7 +103,7 @@ def select_classifier(typed: DataFrame, out_dir: str, folds: int = 3) -> DataFra
     best = min(means, key=lambda name: (-means[name][1], name)) if measured else None
     if best:
         _, rows = _featurised(train, typed, f"{out_dir}/best")
-        model = CANDIDATES[best]().fit(rows.where(split_part() == "train"))
+        model = CANDIDATES[best]().fit(in_even_parts(rows.where(split_part() == "train")))
         model.write().save(f"{out_dir}/best/{best}")
         classification_metrics(_scored(model, rows.where(split_part() == "test")), "rating", "prediction").write.parquet(f"{out_dir}/best/held-out-metrics")
     return spark.createDataFrame([(name, *means[name], name == best) for name in sorted(means)],

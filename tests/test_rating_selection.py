@@ -35,3 +35,11 @@ def test_held_out_text_has_no_influence_and_winner_is_saved(spark, sf_dir, tmp_p
 def test_nothing_to_learn_from(spark, sf_dir, tmp_path):
     typed = rv.type_reviews(spark.read.parquet(f"{sf_dir}/reviews_raw.parquet").limit(0))
     assert rows_of_spark(rs.select_classifier(typed, str(tmp_path))) == [(name, None, None, False) for name in sorted(MODELS)]
+
+
+def test_no_task_fits_on_many_more_reviews_than_it_should(spark, monkeypatch):
+    monkeypatch.setattr(rs, "TASK_REVIEWS", 100)
+    rows = spark.range(1000).selectExpr("cast(id AS string) AS _c0", "1 AS rating").coalesce(1)
+    parts = rs.in_even_parts(rows).groupBy(F.spark_partition_id().alias("part")).count().collect()
+    assert sum(p["count"] for p in parts) == 1000 and max(p["count"] for p in parts) < 200
+    assert rs.in_even_parts(rows.limit(0)).count() == 0
