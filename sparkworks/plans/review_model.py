@@ -93,7 +93,8 @@ def train_rating_model(spark: SparkSession, data_dir: str, model_dir: str) -> Da
     """Fit preparation, split, train and save everything under ``model_dir``;
     write held-out predictions and their metrics there too. Returns the
     held-out predictions as stored."""
-    typed = rv.type_reviews(read_table(spark, data_dir, "reviews_raw"))
+    # Reading numbers and times from text is dear, and several passes need them.
+    typed = rv.type_reviews(read_table(spark, data_dir, "reviews_raw")).drop("_c4", "_c8").persist()
     index, fills = rv.fit_preparation(typed)
     rv.save_preparation(index, fills, f"{model_dir}/preparation")
     index, fills = rv.load_preparation(spark, f"{model_dir}/preparation")
@@ -103,6 +104,7 @@ def train_rating_model(spark: SparkSession, data_dir: str, model_dir: str) -> Da
     held_out = predict(rows.where(F.col("part") == "test"), features, classifier)
     held_out.write.mode("errorifexists").parquet(f"{model_dir}/held_out_predictions")
     rows.unpersist()
+    typed.unpersist()
     stored = spark.read.parquet(f"{model_dir}/held_out_predictions")
     classification_metrics(stored, "rating", "prediction").write.mode("errorifexists").parquet(
         f"{model_dir}/held_out_metrics")

@@ -81,3 +81,12 @@ def test_table_state_follows_the_files(spark, tmp_path):
     assert rm._table_state(spark.read.parquet(path)) == before
     spark.range(5).write.mode("append").parquet(path)
     assert rm._table_state(spark.read.parquet(path)) != before
+
+
+def test_raw_fields_are_parsed_once_for_training(spark, sf_dir, tmp_path, monkeypatch):
+    kept, fit = [], rv.fit_preparation
+    monkeypatch.setattr(rv, "fit_preparation", lambda typed: kept.append((typed, typed.storageLevel)) or fit(typed))
+    rm.train_rating_model(spark, sf_dir, str(tmp_path / "model"))
+    (typed, during), = kept
+    assert during.useMemory and during.useDisk
+    assert not typed.storageLevel.useMemory
