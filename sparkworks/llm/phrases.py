@@ -4,8 +4,9 @@ Items (words, later phrases) get ids by falling frequency, so common ones have s
 ids. A phrase one word longer is a pair of overlapping items, that is a cell of a
 matrix addressed by two ids. The matrix is cut into square tiles. Tasks count the
 cells of a tile with ``bincount`` where it is well filled and as sorted coordinates
-where it is not; tiles are then added up across tasks. Frequent cells are the items
-of the next length, get ids by frequency in turn, and so on.
+where it is not. The counted cells are dealt by hash into parts and added up across
+tasks, so a task hands on a row for each part however many tiles there are. Frequent
+cells are the items of the next length, get ids by frequency in turn, and so on.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SIDE = 512
 DENSE = SIDE * SIDE // 16
 #: Pairs that a task counts before it hands them on, and words that it names at once.
 HELD, NAMED = 750_000, 100_000
+#: Cells that are collected before those of one address are added up.
+COLLECTED = 1_000_000
 #: Most frequent items that get an id. Rarer ones are counted by hash instead.
 DICTIONARY = 1 << 20
 #: Bits of the map that tells frequent items without an id from rare ones.
@@ -109,62 +112,58 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows()
 
 
-def _cells(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Different cells of one tile and how often each occurs."""
-    if len(codes) >= DENSE:
-        dense = np.bincount(codes, counts, SIDE * SIDE)
-        cells = np.flatnonzero(dense)
-        return cells, dense[cells].astype(np.int64)
-    order = np.argsort(codes, kind="stable")
-    codes = codes[order]
-    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])) if len(codes) else codes
-    counts = np.ones(len(codes), np.int64) if counts is None else counts[order]
-    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
-_TILE = "tile bigint, share int, cells binary, counts binary, left bigint, right bigint, n bigint"
-
-
-def _tile_row(tile, share, cells, counts) -> dict:
-    return {"tile": int(tile), "share": int(share), "cells": cells.astype(np.uint32).tobytes(),
-            "counts": counts.astype(np.int64 if counts.max(initial=0) >> 32 else np.uint32).tobytes()}
-
-
-def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, schema=schema)
-
-
-_TILE_ARROW = pa.schema([("tile", pa.int64()), ("share", pa.int32()), ("cells", pa.binary()), ("counts", pa.binary()),
-                         ("left", pa.int64()), ("right", pa.int64()), ("n", pa.int64())])
-
-
-def _count_pairs(levels: list[Ids], shares: int):
-    """Counts pairs of adjacent items of the last level, tile by tile. Well-filled tiles
-    are dealt over ``shares`` parts, since most tasks have some of them."""
-
-    def tiles(pairs: np.ndarray, rest: np.ndarray) -> Iterator[pa.RecordBatch]:
-        left, right = pairs
-        tile = (left // SIDE << 32) | right // SIDE
-        order = np.argsort(tile, kind="stable")
-        tile, codes = tile[order], (left % SIDE * SIDE + right % SIDE)[order]
-        ends = np.append(np.flatnonzero(tile[1:] != tile[:-1]) + 1, len(tile)) if len(tile) else []
-        rows, start = [], 0
-        for end in ends:
-            cells, counts = _cells(codes[start:end])
-            share = 1 + int(codes[start:end].sum()) % shares if end - start >= DENSE else 0
-            rows.append(_tile_row(tile[start], share, cells, counts))
-            start = end
-            if len(rows) == 200:
-                yield _batch(rows, _TILE_ARROW)
-                rows = []
+def _cells(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Addresses of the different pairs of ids, the left id in the upper half, and how
+    often each occurs."""
+    tile = (left // SIDE << 32) | right // SIDE
+    order = np.argsort(tile)
+    left, right, tile = left[order], right[order], tile[order]
+    starts = np.flatnonzero(np.append(True, tile[1:] != tile[:-1])) if len(tile) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(starts, len(tile)))
+    full, found = sizes >= DENSE, []
+    for start, size in zip(starts[full], sizes[full]):
+        row, column = left[start] // SIDE * SIDE, right[start] // SIDE * SIDE
+        here = slice(start, start + size)
+        dense = np.bincount((left[here] - row) * SIDE + right[here] - column, minlength=SIDE * SIDE)
+        at = np.flatnonzero(dense)
+        found.append(((row + at // SIDE << 32) | (column + at % SIDE), dense[at]))
+    thin = ~np.repeat(full, sizes)
+    found.append(np.unique((left[thin] << 32) | right[thin], return_counts=True))
+    cells, counts = zip(*found)
+    return np.concatenate(cells), np.concatenate(counts)
+
+
+_COUNTED = "part int, cells binary, counts binary, left bigint, right bigint, n bigint"
+_COUNTED_ARROW = pa.schema([("part", pa.int32()), ("cells", pa.binary()), ("counts", pa.binary()),
+                            ("left", pa.int64()), ("right", pa.int64()), ("n", pa.int64())])
+
+
+def _dealt(cells: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A row for each part that has cells. An address always goes to the same part."""
+    part = (_pair_key(cells.view(U), cells.view(U)) % U(parts)).astype(np.int32)
+    order = np.argsort(part)
+    part, cells, counts = part[order], cells[order], counts[order].astype(np.uint32)
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
+    ends = np.append(starts[1:], len(part))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part[starts]), *[pa.array([x[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()) for x in (cells, counts)],
+         *[pa.nulls(len(starts), pa.int64())] * 3], schema=_COUNTED_ARROW)
+
+
+def _count_pairs(levels: list[Ids], parts: int):
+    """Counts pairs of adjacent items of the last level. Cells are dealt into ``parts``;
+    pairs with an item that has no id go on by name."""
+
+    def counted(pairs: list[np.ndarray], rest: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield _dealt(*_cells(*np.concatenate(pairs, axis=1)), parts)
+        rest = np.concatenate(rest, axis=1)
         if rest.shape[1]:
             found, counts = np.unique(rest, axis=1, return_counts=True)
             ends = found.view(np.int64)
             none = pa.nulls(len(counts))
             yield pa.RecordBatch.from_arrays(
-                [none.cast(t) for t in _TILE_ARROW.types[:4]] + [pa.array(ends[0]), pa.array(ends[1]), pa.array(counts)],
-                schema=_TILE_ARROW)
-        yield _batch(rows, _TILE_ARROW)
+                [none.cast(t) for t in _COUNTED_ARROW.types[:3]] + [pa.array(ends[0]), pa.array(ends[1]), pa.array(counts)],
+                schema=_COUNTED_ARROW)
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """Names of the words of some texts at a time; 0 ends a piece."""
@@ -201,41 +200,56 @@ def _count_pairs(levels: list[Ids], shares: int):
             rest.append(np.stack([before[:-1][both & ~known], before[1:][both & ~known]]))
             held += int(both.sum())
             if held > HELD:
-                yield from tiles(np.concatenate(pairs, axis=1), np.concatenate(rest, axis=1))
+                yield from counted(pairs, rest)
                 pairs, rest, held = [], [], 0
         if pairs:
-            yield from tiles(np.concatenate(pairs, axis=1), np.concatenate(rest, axis=1))
+            yield from counted(pairs, rest)
 
     return run
 
 
-def _add_tiles(give):
-    """Adds up the parts of each tile, which come one after the other, and hands its
-    cells to ``give``. A task holds one tile."""
+_NAMED_PAIRS = "left bigint, right bigint, n bigint, key bigint"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, parts, held = None, [], 0
 
-        def total():
-            return _cells(*(np.concatenate(p) for p in zip(*parts)))
+def _named_pairs(left: np.ndarray, right: np.ndarray, n) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(left.view(np.int64)), pa.array(right.view(np.int64)), pa.array(n), pa.array(_pair_key(left, right).view(np.int64))],
+        names=["left", "right", "n", "key"])
+
 
+def _frequent_cells(by_id: np.ndarray, min_count: int):
+    """Adds up the cells of each part, whose rows come one after the other, and names
+    those that occur at least ``min_count`` times. A task holds the different cells of one part."""
+
+    def total(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        cells, counts = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(cells)
+        cells = cells[order]
+        first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+        return cells[first], np.add.reduceat(counts[order], first)
+
+    def frequent(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        cells, counts = total(held)
+        often = counts >= min_count
+        cells = cells[often]
+        return _named_pairs(by_id[cells >> 32], by_id[cells & 0xFFFFFFFF], counts[often])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, held, size, most = None, [], 0, COLLECTED
         for batch in batches:
-            tile, share, cells, counts = batch.columns[:4]
-            for i in range(len(batch)):
-                here = (tile[i].as_py(), share[i].as_py())
-                if here != name:
-                    if parts:
-                        yield from give(*name, *total())
-                    name, parts, held = here, [], 0
-                at = np.frombuffer(cells[i].as_buffer(), np.uint32).astype(np.int64)
-                wide = np.int64 if counts[i].as_buffer().size == 8 * len(at) else np.uint32
-                parts.append((at, np.frombuffer(counts[i].as_buffer(), wide).astype(np.int64)))
-                held += len(parts[-1][0])
-                if held > 2 * SIDE * SIDE:
-                    parts = [total()]
-                    held = len(parts[0][0])
-        if parts:
-            yield from give(*name, *total())
+            for part, cells, counts in zip(*batch.columns[:3]):
+                if part.as_py() != now:
+                    if held:
+                        yield frequent(held)
+                    now, held, size, most = part.as_py(), [], 0, COLLECTED
+                held.append((np.frombuffer(cells.as_py(), np.int64), np.frombuffer(counts.as_py(), np.uint32).astype(np.int64)))
+                size += len(held[-1][0])
+                if size > most:
+                    held = [total(held)]
+                    size = len(held[0][0])
+                    most = max(COLLECTED, 2 * size)
+        if held:
+            yield frequent(held)
 
     return run
 
@@ -243,36 +257,18 @@ def _add_tiles(give):
 def _frequent_pairs(docs: DataFrame, levels: list[Ids], min_count: int) -> DataFrame:
     """``left``, ``right`` (names of items of the last level), ``key`` and ``n`` of all
     pairs that occur at least ``min_count`` times."""
-    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_id = levels[-1].by_id
-    parts = stored(docs.mapInArrow(_count_pairs(levels, shares), _TILE), "phrase-tiles")
-
-    def part(tile, share, cells, counts):
-        yield _batch([_tile_row(tile, 0, cells, counts)], _TILE_ARROW)
-
-    def frequent(tile, share, cells, counts):
-        often = counts >= min_count
-        cells = cells[often]
-        left, right = ((tile >> 32) * SIDE + cells // SIDE), (tile % (1 << 32)) * SIDE + cells % SIDE
-        yield pa.RecordBatch.from_arrays([pa.array(by_id[left].view(np.int64)), pa.array(by_id[right].view(np.int64)),
-                                          pa.array(counts[often])], names=["left", "right", "n"])
-
-    def together(rows: DataFrame) -> DataFrame:
-        return rows.repartition("tile", "share").sortWithinPartitions("tile", "share")
-
-    full = together(parts.where("share > 0")).mapInArrow(_add_tiles(part), _TILE)
-    tiled = together(full.unionByName(parts.where("share = 0"))).mapInArrow(
-        _add_tiles(frequent), "left bigint, right bigint, n bigint")
-    hashed = (parts.where("tile IS NULL").groupBy("left", "right").agg(F.sum("n").alias("n"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = stored(docs.mapInArrow(_count_pairs(levels, parts), _COUNTED), "phrase-cells")
+    cells = (counted.where("part IS NOT NULL").select("part", "cells", "counts").repartition("part").sortWithinPartitions("part")
+             .mapInArrow(_frequent_cells(levels[-1].by_id, min_count), _NAMED_PAIRS))
+    hashed = (counted.where("part IS NULL").groupBy("left", "right").agg(F.sum("n").alias("n"))
               .where(F.col("n") >= min_count))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (batch.column(i).to_numpy().view(U) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_pair_key(left, right).view(np.int64))],
-                                             names=["left", "right", "n", "key"])
+            yield _named_pairs(*(batch.column(i).to_numpy().view(U) for i in (0, 1)), batch.column(2))
 
-    return tiled.unionByName(hashed).mapInArrow(name, "left bigint, right bigint, n bigint, key bigint")
+    return cells.unionByName(hashed.mapInArrow(name, _NAMED_PAIRS))
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", max_words: int = 5,

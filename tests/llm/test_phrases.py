@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
+from sparkworks.llm import phrases
 from sparkworks.llm.phrases import collocations
 
 SCHEMA = "doc_id bigint, text string, lang string, phrase string, key string, n int, tile int"
@@ -63,3 +66,15 @@ def test_full_tiles_are_added_up(spark):
 def test_no_rows_and_no_phrases(spark):
     assert collocations(frame(spark, [])).count() == 0
     assert collocations(frame(spark, [("some words", "en")])).count() == 0
+
+
+def test_a_task_hands_on_a_row_for_each_part_however_many_tiles_there_are():
+    rng = np.random.default_rng(3)
+    left, right = (rng.integers(0, 200 * phrases.SIDE, 60_000) for _ in range(2))  # pairs in nearly all of 40,000 tiles
+    left[:30_000], right[:30_000] = left[:30_000] % 9, right[:30_000] % 9  # and one that is well filled
+    rows = phrases._dealt(*phrases._cells(left, right), 8)
+    assert rows["part"].to_pylist() == list(range(8))
+    got = Counter()
+    for cells, counts in zip(rows["cells"].to_pylist(), rows["counts"].to_pylist()):
+        got.update(dict(zip(np.frombuffer(cells, np.int64).tolist(), np.frombuffer(counts, np.uint32).tolist())))
+    assert got == Counter((left << 32 | right).tolist())
