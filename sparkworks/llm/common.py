@@ -21,6 +21,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 #: Distinct strings that a worker remembers results for before it starts anew.
 CACHE_ENTRIES = 400_000
+#: The same for words, of which rare ones are quickly worked out again: some 25 MB.
+CACHED_WORDS = 100_000
 
 #: Size of the bit map in ``likely_among``: 8 MB.
 FILTER_BITS = 1 << 26

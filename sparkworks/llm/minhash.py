@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import Remembered, likely_among, map_texts, stored
+from sparkworks.llm.common import CACHED_WORDS, Remembered, likely_among, map_texts, stored
 from sparkworks.llm.components import connected_components
 from sparkworks.session import ship_package
 from sparkworks.sources.tables import read_table
@@ -55,7 +55,7 @@ class ShingleSets:
     def __init__(self, words: int):
         import xxhash
 
-        self.words, self.hashes = words, Remembered(xxhash.xxh64_intdigest)
+        self.words, self.hashes = words, Remembered(xxhash.xxh64_intdigest, CACHED_WORDS)
 
     def __call__(self, text: str) -> np.ndarray:
         found = text.encode().lower().split()

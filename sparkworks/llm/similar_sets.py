@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import Remembered, likely_among, map_texts, stored
+from sparkworks.llm.common import CACHED_WORDS, Remembered, likely_among, map_texts, stored
 from sparkworks.llm.components import connected_components
 from sparkworks.session import ship_package
 from sparkworks.sources.tables import read_table
@@ -37,6 +37,8 @@ _ODD = [U(0x9E3779B97F4A7C15), U(0xC2B2AE3D27D4EB4F), U(0x165667B19E3779F9), U(0
 LIST_COST = 4
 #: Ways to cut a set into blocks that are tried before empty blocks count.
 CUTS = 6
+#: Different sets that a task makes list entries of at once. Each has some hundreds.
+ENTERED = 1000
 #: Shingles that a task compares with as many others.
 BLOCK_SHINGLES = 2_000_000
 #: Counters for shingles of large families, and how many of them are added up together.
@@ -56,7 +58,7 @@ class Shingler:
 
     def __init__(self, words: int):
         self.words = words
-        self.hashes = Remembered(xxhash.xxh64_intdigest)
+        self.hashes = Remembered(xxhash.xxh64_intdigest, CACHED_WORDS)
 
     def __call__(self, text: str) -> np.ndarray:
         found = text.encode().lower().split()
@@ -160,6 +162,15 @@ def batch_entries(sets: list[np.ndarray], names: np.ndarray, lists: Lists) -> tu
     return np.concatenate([found, ties, ties]), np.concatenate([names[least], names[other], names[root[other]]])
 
 
+def list_entries(found: dict[np.uint64, np.ndarray], lists) -> Iterator[pa.RecordBatch]:
+    """Entries of sets given by name, of ``ENTERED`` sets at a time, so that memory does not
+    grow with the batches that a task is given."""
+    sets, names = list(found.values()), np.array(list(found), U)
+    for start in range(0, len(sets), ENTERED):
+        entries = batch_entries(sets[start:start + ENTERED], names[start:start + ENTERED], lists)
+        yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in entries], names=["list", "name"])
+
+
 def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> U(32)).astype(np.int64) % COUNTERS
 
@@ -249,9 +260,7 @@ def _families(texts: DataFrame, words: int, make_lists: Callable[[], Callable[[n
         shingler, lists = Shingler(words), make_lists()
         for batch in batches:
             found = {_mix(s).sum(): s for s in map(shingler, batch.column(0).to_pylist()) if len(s)}
-            if found:
-                entries = batch_entries(list(found.values()), np.array(list(found), U), lists)
-                yield pa.RecordBatch.from_arrays([pa.array(e.view(np.int64)) for e in entries], names=["list", "name"])
+            yield from list_entries(found, lists)
 
     entries = texts.select("text").mapInArrow(enter, "list bigint, name bigint")
     tied = connected_components(entries.repartition("list").sortWithinPartitions("list").mapInArrow(

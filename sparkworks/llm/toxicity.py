@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import Remembered, map_texts, sample_by_key
+from sparkworks.llm.common import CACHED_WORDS, Remembered, map_texts, sample_by_key
 from sparkworks.sources.tables import read_table
 
 #: Word beginnings of these lengths are features beside the whole word.
@@ -49,7 +49,7 @@ class ToxicityModel:
         """A function from texts to their scores, one pass over each text's words."""
         weights = self.weights
         hits = Remembered(lambda chunk: frozenset(
-            f for w in chunk_words(chunk) for f in word_features(w) if f in weights))
+            f for w in chunk_words(chunk) for f in word_features(w) if f in weights), CACHED_WORDS)
 
         def score(texts: list[str]) -> list[list]:
             out = []
