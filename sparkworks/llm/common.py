@@ -7,6 +7,7 @@ without clashing with a result.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -67,6 +68,24 @@ def likely_among(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
             .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
 
 
+def give_back_memory() -> None:
+    """Return what Arrow and the C library keep for later use to the system."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)
+
+
+def giving_back(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run``, for ``mapInArrow``, giving memory back when a task ends. Python workers stay
+    for later tasks, and would keep it beside what the steps between need."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back_memory()
+
+    return task
+
+
 def map_texts(docs: DataFrame, text: str, keep: list[str], results: T.StructType,
               work: Callable[[], Callable[..., list[list]]], beside: tuple[str, ...] = ()) -> DataFrame:
     """``row`` (the columns in ``keep``) and ``results`` for every row of ``docs``.
@@ -89,7 +108,7 @@ def map_texts(docs: DataFrame, text: str, keep: list[str], results: T.StructType
                 [batch.column(0), *[pa.array(v, kind) for v, (_, kind) in zip(columns, fields)]],
                 names=["row", *[name for name, _ in fields]])
 
-    return rows.mapInArrow(run, T.StructType([rows.schema["row"], *results.fields]))
+    return rows.mapInArrow(giving_back(run), T.StructType([rows.schema["row"], *results.fields]))
 
 
 _ARROW = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),

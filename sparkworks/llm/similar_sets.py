@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkworks.llm.common import CACHED_WORDS, Remembered, likely_among, map_texts, stored
+from sparkworks.llm.common import CACHED_WORDS, Remembered, give_back_memory, giving_back, likely_among, map_texts, stored
 from sparkworks.llm.components import connected_components
 from sparkworks.session import ship_package
 from sparkworks.sources.tables import read_table
@@ -175,8 +175,9 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> U(32)).astype(np.int64) % COUNTERS
 
 
-def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
-    """How many of the ``text`` s hold the shingles of each counter, up to 255."""
+def count_shingles(texts: DataFrame, words: int) -> dict[int, bytes]:
+    """How many of the ``text`` s hold the shingles of each counter, up to 255, as
+    compressed slices that ``unpacked`` puts together."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, total = Shingler(words), np.zeros(COUNTERS, np.uint8)
@@ -195,10 +196,17 @@ def count_shingles(texts: DataFrame, words: int) -> np.ndarray:
             total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint8)
         return pa.table([table["part"][:1], pa.array([zlib.compress(np.minimum(total, 255).astype(np.uint8), 1)])], names=["part", "counts"])
 
-    schema, counts = "part int, counts binary", np.zeros((COUNTERS // COUNTER_SLICE, COUNTER_SLICE), np.uint8)
-    for part, found in texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toLocalIterator():
-        counts[part] = np.frombuffer(zlib.decompress(found), np.uint8)
-    return counts.reshape(-1)
+    schema = "part int, counts binary"
+    counted = texts.select("text").mapInArrow(giving_back(count), schema).groupBy("part").applyInArrow(add, schema)
+    return {part: bytes(counts) for part, counts in counted.toLocalIterator()}
+
+
+def unpacked(counts: dict[int, bytes]) -> np.ndarray:
+    """All counters, from their compressed slices."""
+    total = np.zeros((COUNTERS // COUNTER_SLICE, COUNTER_SLICE), np.uint8)
+    for part, found in counts.items():
+        total[part] = np.frombuffer(zlib.decompress(found), np.uint8)
+    return total.reshape(-1)
 
 
 def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
@@ -209,6 +217,13 @@ def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, percent: int) -> n
     return shingles[few[held[few] > 1]]
 
 
+def by_rarity(counts: dict[int, bytes], percent: int) -> Callable[[np.ndarray], np.ndarray]:
+    """``rarest_shingles`` by ``counts``, which are unpacked here, for one task: a worker keeps
+    what is broadcast after its task has ended."""
+    total = unpacked(counts)
+    return lambda shingles: rarest_shingles(shingles, total, percent)
+
+
 def ties_within_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From entries sorted by list, a link from each name to the first one of its list."""
     last = first = None
@@ -262,7 +277,7 @@ def _families(texts: DataFrame, words: int, make_lists: Callable[[], Callable[[n
             found = {_mix(s).sum(): s for s in map(shingler, batch.column(0).to_pylist()) if len(s)}
             yield from list_entries(found, lists)
 
-    entries = texts.select("text").mapInArrow(enter, "list bigint, name bigint")
+    entries = texts.select("text").mapInArrow(giving_back(enter), "list bigint, name bigint")
     tied = connected_components(entries.repartition("list").sortWithinPartitions("list").mapInArrow(
         ties_within_lists, "a bigint, b bigint"))
     return tied.select(F.col("node").alias("d1"), F.col("root").alias("family")).unionByName(
@@ -283,9 +298,10 @@ def split_large_families(members: DataFrame, texts: DataFrame, words: int, perce
         inside = stored(members.join(large.select("family"), "family", "left_semi"), "large-family-sets")
         some = likely_among(texts, "first", inside)
         counts = texts.sparkSession.sparkContext.broadcast(count_shingles(some, words))
-        families = _families(some, words, lambda: lambda shingles: rarest_shingles(shingles, counts.value, percent))
+        families = _families(some, words, lambda: by_rarity(counts.value, percent))
         members = stored(members.join(large.select("family"), "family", "left_anti").select("first", "d1", "n", "family").unionByName(
             inside.drop("family").join(families, "d1").select("first", "d1", "n", "family")), "families")
+        counts.destroy()
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = 5,
@@ -340,6 +356,9 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_i
         names = sorted(found)
         root = linked_roots([found[n] for n in names], percent)
         ends = np.array(names, np.int64), np.array(names, np.int64)[root]
+        if sum(map(len, found.values())) > BLOCK_SHINGLES // 10:
+            found.clear()
+            give_back_memory()
         return pa.table([pa.array(e[:, i]) for e in ends for i in (0, 1)], names=["a", "a1", "b", "b1"])
 
     links = (spread.join(likely_among(texts, "first", spread), "first").groupBy("family", "i", "j")

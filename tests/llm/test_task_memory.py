@@ -1,10 +1,13 @@
 """What a task holds does not grow with its batches or with the number of different words."""
 
+import pickle
+
 import numpy as np
 import pytest
 
+from sparkworks.llm import common
 from sparkworks.llm.minhash import ShingleSets
-from sparkworks.llm.similar_sets import Lists, Shingler, list_entries
+from sparkworks.llm.similar_sets import Lists, Shingler, count_shingles, list_entries, rarest_shingles, unpacked
 from sparkworks.llm.toxicity import ToxicityModel
 
 
@@ -33,3 +36,20 @@ def test_scores_do_not_depend_on_what_is_remembered():
     first = score(["a nasty word"])
     score([" ".join(f"w{i}" for i in range(start, start + 1000)) for start in range(0, 150_000, 1000)])
     assert score(["a nasty word"]) == first
+
+
+def test_tasks_give_memory_back_after_their_last_batch(monkeypatch):
+    steps = []
+    monkeypatch.setattr(common, "give_back_memory", lambda: steps.append("given back"))
+    for batch in common.giving_back(iter)(["first", "last"]):
+        steps.append(batch)
+    assert steps == ["first", "last", "given back"]
+
+
+def test_counts_of_shingles_are_small_to_keep(spark):
+    texts = ["a b c d", "a b c e", "a b c d"]
+    counts = count_shingles(spark.createDataFrame([(t,) for t in texts], "text string"), 3)
+    assert len(pickle.dumps(counts)) < 1 << 20
+    total = unpacked(counts)
+    assert total.sum() == 6 and total.max() == 3
+    assert len(rarest_shingles(Shingler(3)("a b c e"), total, 50)) == 1  # "b c e" is in no other text
